@@ -1,0 +1,13 @@
+"""Reference SQL (DuckDB dialect) stating what some reports return with their default
+parameters, over the raw tables registered as views under their own names."""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_HERE = Path(__file__).parent
+
+
+def oracle_queries() -> dict[str, str]:
+    """Report name -> SQL text, one ``<report>.sql`` file each."""
+    return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
