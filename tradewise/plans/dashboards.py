@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -103,26 +105,45 @@ def _sales_lines(t: TradeTables) -> DataFrame:
     return hdr.join(t.invoice_lines.select("invoice_id", "product_id"), "invoice_id")
 
 
+# Below this estimate a single register collision of the sketch can move the
+# count by more than the promised 5%, so such groups are recounted exactly.
+EXACT_BELOW = 2000
+
+
+def _estimate(df: DataFrame, keys: list, counted: dict, rsd: float) -> DataFrame:
+    """HyperLogLog++ estimates per group, made exact for groups with small counts.
+
+    The sketches merge map-side, so no group's rows meet in one task. Groups
+    whose estimate is small are recounted with exact distinct counts over a
+    semi-join to those groups; on large histories there are few or none (the
+    empty side is pruned at run time), and their number is bounded by the
+    calendar, so they are broadcast.
+    """
+    est = df.groupBy(*keys).agg(*[F.approx_count_distinct(c, rsd).alias(n) for n, c in counted.items()])
+    small = est.filter(reduce(lambda a, b: a | b, [F.col(n) < EXACT_BELOW for n in counted])).select(*keys)
+    exact = (df.join(F.broadcast(small), keys, "left_semi").groupBy(*keys)
+               .agg(*[F.count_distinct(c).alias(f"_x_{n}") for n, c in counted.items()]))
+    out = est.join(exact, keys, "left")
+    return out.select(*keys, *[F.coalesce(F.col(f"_x_{n}"), F.col(n)).cast("double").alias(n) for n in counted])
+
+
 def approx_monthly_kpis(t: TradeTables, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct sales invoices, customers and products per month (HyperLogLog++).
+    """Distinct sales invoices, customers and products per month, estimated.
 
-    With ``rsd=0.01`` the estimates stay well inside 5% of the exact counts;
-    the sketches merge map-side, so no month's rows meet in one task.
+    Estimates stay within 5% of the exact counts (see :func:`_estimate`).
     """
-    df = _sales_lines(t)
-    out = df.groupBy(F.year("invoice_date").alias("sales_year"),
-                     F.month("invoice_date").alias("sales_month")).agg(
-        F.approx_count_distinct("invoice_id", rsd).alias("invoices_est"),
-        F.approx_count_distinct("vendor_id", rsd).alias("customers_est"),
-        F.approx_count_distinct("product_id", rsd).alias("products_est"))
+    df = _sales_lines(t).select(F.year("invoice_date").alias("sales_year"),
+                                F.month("invoice_date").alias("sales_month"),
+                                "invoice_id", "vendor_id", "product_id")
+    out = _estimate(df, ["sales_year", "sales_month"],
+                    {"invoices_est": "invoice_id", "customers_est": "vendor_id", "products_est": "product_id"}, rsd)
     return conform(out, "sales_year int, sales_month int, invoices_est double, customers_est double, "
                         "products_est double")
 
 
 def approx_daily_products_sold(t: TradeTables, rsd: float = 0.01) -> DataFrame:
-    """Approximate number of distinct products on each day's sales invoices."""
-    df = _sales_lines(t).filter(F.col("product_id").isNotNull())
-    out = df.groupBy(F.to_date("invoice_date").alias("sales_day")).agg(
-        F.approx_count_distinct("product_id", rsd).alias("products_est"))
+    """Distinct products on each day's sales invoices, estimated within 5%."""
+    df = (_sales_lines(t).filter(F.col("product_id").isNotNull())
+          .select(F.to_date("invoice_date").alias("sales_day"), "product_id"))
+    out = _estimate(df, ["sales_day"], {"products_est": "product_id"}, rsd)
     return conform(out, "sales_day date, products_est double")
-
