@@ -105,26 +105,34 @@ def _sales_lines(t: TradeTables) -> DataFrame:
     return hdr.join(t.invoice_lines.select("invoice_id", "product_id"), "invoice_id")
 
 
-# Below this estimate a single register collision of the sketch can move the
-# count by more than the promised 5%, so such groups are recounted exactly.
-EXACT_BELOW = 2000
+# Groups with fewer distinct values than this are counted exactly: for small
+# groups a single register collision of a sketch can move the estimate by more
+# than the promised 5%, and up to this size an exact two-level count (partial
+# de-duplication map-side, then a count) is also cheaper than a fine sketch,
+# whose wide buffer is updated row by row without generated code.
+EXACT_BELOW = 100_000
+COARSE_RSD = 0.05
 
 
 def _estimate(df: DataFrame, keys: list, counted: dict, rsd: float) -> DataFrame:
-    """HyperLogLog++ estimates per group, made exact for groups with small counts.
-
-    The sketches merge map-side, so no group's rows meet in one task. Groups
-    whose estimate is small are recounted with exact distinct counts over a
-    semi-join to those groups; on large histories there are few or none (the
-    empty side is pruned at run time), and their number is bounded by the
-    calendar, so they are broadcast.
+    """Distinct counts per group: HyperLogLog++ for large groups, exact for small ones.
+
+    A coarse sketch (small buffers, cheap) first sorts the groups. Large
+    groups get a fine sketch (``rsd``), which merges map-side so no group's
+    rows meet in one task. Small groups are counted exactly, where the exact
+    count is cheap and a sketch could miss the 5% bound. Both group lists are
+    bounded by the calendar, so they are broadcast; an empty list is pruned
+    at run time.
     """
-    est = df.groupBy(*keys).agg(*[F.approx_count_distinct(c, rsd).alias(n) for n, c in counted.items()])
-    small = est.filter(reduce(lambda a, b: a | b, [F.col(n) < EXACT_BELOW for n in counted])).select(*keys)
-    exact = (df.join(F.broadcast(small), keys, "left_semi").groupBy(*keys)
-               .agg(*[F.count_distinct(c).alias(f"_x_{n}") for n, c in counted.items()]))
-    out = est.join(exact, keys, "left")
-    return out.select(*keys, *[F.coalesce(F.col(f"_x_{n}"), F.col(n)).cast("double").alias(n) for n in counted])
+    coarse = df.groupBy(*keys).agg(*[F.approx_count_distinct(c, COARSE_RSD).alias(n) for n, c in counted.items()])
+    small_cond = reduce(lambda a, b: a | b, [F.col(n) < EXACT_BELOW for n in counted])
+    small = F.broadcast(coarse.filter(small_cond).select(*keys))
+    large = F.broadcast(coarse.filter(~small_cond).select(*keys))
+    exact = (df.join(small, keys, "left_semi").groupBy(*keys)
+               .agg(*[F.count_distinct(c).cast("double").alias(n) for n, c in counted.items()]))
+    fine = (df.join(large, keys, "left_semi").groupBy(*keys)
+              .agg(*[F.approx_count_distinct(c, rsd).cast("double").alias(n) for n, c in counted.items()]))
+    return exact.unionByName(fine)
 
 
 def approx_monthly_kpis(t: TradeTables, rsd: float = 0.01) -> DataFrame:
