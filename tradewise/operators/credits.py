@@ -60,16 +60,20 @@ def zero_if_null(col: str):
     return F.coalesce(F.col(col), F.lit(0).cast("decimal(18,2)"))
 
 
-def first_pair_per_invoice(df: DataFrame, keep: list[str]) -> DataFrame:
+def first_pair_per_invoice(df: DataFrame, keep: list[str], per_invoice: list[str] | None = None) -> DataFrame:
     """Keep each invoice's first line-and-credit pair.
 
     The first pair has the lowest line id, then the lowest crediting line id,
     an uncredited line first. Done as a ``min_by`` aggregate, so it combines
     map-side and no invoice's rows need to meet in one sorted partition.
+    ``per_invoice`` names columns that are the same on every row of an invoice
+    (party, currency); they are grouped on rather than carried, which keeps the
+    carried struct small.
     """
+    per_invoice = [c for c in (per_invoice or []) if c != "invoice_id"]
     order = F.struct(F.col("invoice_detail_id"), F.col("credit_line_id").isNotNull(),
                      F.col("credit_line_id"))
-    payload = F.struct(*[F.col(c) for c in keep if c != "invoice_id"])
-    return (df.groupBy("invoice_id")
+    payload = F.struct(*[F.col(c) for c in keep if c != "invoice_id" and c not in per_invoice])
+    return (df.groupBy("invoice_id", *per_invoice)
               .agg(F.min_by(payload, order).alias("_first"))
-              .select("invoice_id", "_first.*"))
+              .select("invoice_id", *per_invoice, "_first.*"))

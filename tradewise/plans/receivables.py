@@ -54,14 +54,19 @@ FILTERED_TOTAL_ROWS = ("total_invoices bigint, total_net_amount decimal(29,2), "
 
 def _star_lines(t: TradeTables, window, extra_dims: bool = True) -> DataFrame:
     """Active sales invoices in ``window`` with their distinct lines, party,
-    product, segment and currency (inner joins drop orphans)."""
+    product, segment and currency (inner joins drop orphans).
+
+    Party and currency are joined to the headers before the lines, so the
+    party join shuffles headers rather than line rows.
+    """
     hdr = docs.headers(t, "SI", active=True, where=window)
+    hdr = (hdr.join(docs.parties(t).select("vendor_id", "vendor_name"), "vendor_id")
+              .join(docs.currencies(t), "currency_id"))
     df = docs.header_lines(hdr, t, line_cols=("invoice_detail_id", "product_id", "segment_id"))
-    df = df.join(docs.parties(t).select("vendor_id", "vendor_name"), "vendor_id")
     if extra_dims:
         df = (df.join(t.products.select("product_id"), "product_id")
                 .join(docs.segments(t).select("segment_id"), "segment_id"))
-    return df.join(docs.currencies(t), "currency_id")
+    return df
 
 
 def _netted_invoice_rows(df: DataFrame, paid_null_as_zero: bool) -> DataFrame:
@@ -129,8 +134,8 @@ _PAIR_KEEP = ["invoice_detail_id", "credit_line_id", "vendor_id", "vendor_name",
 
 def _first_pairs(df: DataFrame, t: TradeTables, keep: list[str]) -> DataFrame:
     paired = with_credits(df, t, cols=["credit_line_id", "note_total", "note_tax", "note_net", "note_paid"])
-    firsts = first_pair_per_invoice(paired, [c for c in keep if c in paired.columns])
-    return firsts
+    per_invoice = [c for c in ("vendor_id", "vendor_name", "currency") if c in keep]
+    return first_pair_per_invoice(paired, [c for c in keep if c in paired.columns], per_invoice)
 
 
 def _plain_lines(t: TradeTables, window) -> DataFrame:

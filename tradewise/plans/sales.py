@@ -135,13 +135,13 @@ INVOICE_LINE_ROWS = LINE_ROWS.replace("vendor_id bigint, vendor_name string",
 def _sales_star(t: TradeTables, category, city, segment, start, end, active=True, kind="SI") -> DataFrame:
     """Distinct lines of sales invoices in the window with party, product, segment, currency."""
     hdr = docs.headers(t, kind, active=active, where=report_window("invoice_date", start, end))
+    hdr = (hdr.join(docs.parties(t).select("vendor_id", "vendor_name", "vendor_type"), "vendor_id")
+              .join(docs.currencies(t), "currency_id"))
     df = docs.header_lines(hdr, t, line_cols=("invoice_detail_id", "product_id", "segment_id", "qty",
                                               "rate", "amount", "line_net_amount"))
     seg = docs.segments(t).filter(segment_filter("segment", category, city, segment))
     return (df.join(seg, "segment_id")
-              .join(docs.parties(t).select("vendor_id", "vendor_name", "vendor_type"), "vendor_id")
-              .join(docs.products(t).select("product_id", "product_name"), "product_id")
-              .join(docs.currencies(t), "currency_id"))
+              .join(docs.products(t).select("product_id", "product_name"), "product_id"))
 
 
 def net_line_rows(t: TradeTables, category="", city="", segment="", start="2024-01-01",
