@@ -208,3 +208,14 @@ def test_named_report_validates(spark, hand):
         registry.run_named_report(hand, "top_products", colour="red")
     with pytest.raises(registry.ReportError):
         registry.run_named_report(hand, "top_products", start="not a date")
+
+
+def test_command_line_writes_a_report(spark, hand, scratch):
+    from tradewise.__main__ import main
+
+    src = f"{scratch}/src"
+    for name, df in hand.as_dict().items():
+        df.write.parquet(f"{src}/{name}.parquet")
+    assert main(["receivables_total", "--data", src, "--output", f"{scratch}/out"]) == 0
+    r = spark.read.parquet(f"{scratch}/out").first()
+    assert r.total_net_amount == Decimal("770.00")

@@ -15,3 +15,10 @@ def test_erp_query_maps_source_names_to_ours():
 def test_split_keys_are_our_column_names():
     for table, key in SPLIT_KEYS.items():
         assert key in TABLE_SCHEMAS[table].fieldNames()
+
+
+def test_command_line_parses_parameters():
+    from tradewise.__main__ import parse_params
+
+    assert parse_params(["category=Rice", "start=2024-01-01", "end=null"]) == {
+        "category": "Rice", "start": "2024-01-01", "end": None}

@@ -63,6 +63,13 @@ def validate(name: str, params: dict) -> dict:
     return clean
 
 
+def register_report_view(tables: TradeTables, name: str, view: str | None = None, **params) -> str:
+    """Register a report's rows as a temporary view, so SQL users can query it by name."""
+    view = view or name
+    run_named_report(tables, name, **params).createOrReplaceTempView(view)
+    return view
+
+
 def run_named_report(tables: TradeTables, name: str, output: str | None = None,
                      fmt: str = "parquet", **params) -> DataFrame:
     """Run ``name`` with ``params``; with ``output``, write the rows there and return them read back."""

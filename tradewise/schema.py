@@ -95,5 +95,13 @@ class TradeTables:
     def spark(self) -> SparkSession:
         return self.invoices.sparkSession
 
+    def register_views(self, prefix: str = "") -> list[str]:
+        """Expose the tables as temporary views (``<prefix><table>``) for SQL users."""
+        names = []
+        for name, df in self.as_dict().items():
+            df.createOrReplaceTempView(prefix + name)
+            names.append(prefix + name)
+        return names
+
     def as_dict(self) -> dict[str, DataFrame]:
         return {f.name: getattr(self, f.name) for f in fields(self)}
