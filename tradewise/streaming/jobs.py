@@ -7,12 +7,12 @@ Two kinds of job live here:
   holds one row per group and the checkpoint makes a restart resume exactly
   where it stopped.
 * **Counts over a header-line join with distinct lines** (daily counters,
-  monthly sales) need a stream-stream join followed by an aggregate, which
-  Spark streams only in append mode with watermarks, and watermarks would
-  drop late rows. These jobs instead land every micro-batch in a store and
-  recompute only the days or months the batch touches, in ``foreachBatch``.
-  Landing is keyed by the batch id, so a replayed batch overwrites its own
-  files and nothing is counted twice.
+  monthly sales): a stream-stream join followed by an aggregate runs only in
+  append mode with watermarks, and watermarks would drop late rows. So the
+  join streams on its own (no watermark, nothing dropped) and its output is
+  handled in ``foreachBatch``: the paired lines are stored by day, keyed by
+  batch id so a replayed batch overwrites its own files, and only the days or
+  months the batch touches are recomputed from the stored pairs.
 
 Every job writes its result table as versioned folders ``<target>/v=<batch>``;
 :func:`read_result` returns the newest complete one.
@@ -118,55 +118,76 @@ def run_stock_movement_totals(spark: SparkSession, source: str, checkpoint: str,
 
 # --- header-line counts, recomputed per touched day or month ----------------------------
 
-_LANDED = ("kind string, invoice_id bigint, invoice_code string, invoice_date timestamp_ntz, "
-           "net_amount decimal(18,2), invoice_detail_id bigint, product_id bigint, segment_id bigint")
+def sales_line_facts(invoices: DataFrame, lines: DataFrame) -> DataFrame:
+    """Stream of sales invoice lines paired with their header's date and net amount.
 
-
-def document_stream(invoices: DataFrame, lines: DataFrame) -> DataFrame:
-    """Headers and lines as one stream of tagged rows."""
-    h = invoices.select(F.lit("H").alias("kind"), "invoice_id", "invoice_code", "invoice_date", "net_amount",
-                        F.lit(None).cast("bigint").alias("invoice_detail_id"),
-                        F.lit(None).cast("bigint").alias("product_id"),
-                        F.lit(None).cast("bigint").alias("segment_id"))
-    ln = lines.select(F.lit("L").alias("kind"), "invoice_id", F.lit(None).cast("string").alias("invoice_code"),
-                      F.lit(None).cast("timestamp_ntz").alias("invoice_date"),
-                      F.lit(None).cast("decimal(18,2)").alias("net_amount"), "invoice_detail_id",
-                      "product_id", "segment_id")
-    return h.unionByName(ln)
+    A stream-stream inner join: each side waits in Spark's state store for
+    the other, so a line may arrive before or after its header and nothing is
+    dropped for lateness (there is no watermark; the state holds the headers
+    and lines, bounded by the data, and the checkpoint keeps it across
+    restarts). Only the few columns the counters need are kept in state.
+    Repeated line rows pair again; readers drop the copies.
+    """
+    heads = invoices.filter(is_doc("invoice_code", "SI")).select("invoice_id", "invoice_date", "net_amount")
+    body = lines.select("invoice_id", "invoice_detail_id", "product_id", "segment_id")
+    return heads.join(body, "invoice_id")
 
 
-class DocumentRecompute:
-    """``foreachBatch`` handler: land a batch, then recompute the touched groups.
+class FactRecompute:
+    """``foreachBatch`` handler: store the batch's paired lines by day, then recompute
+    only the touched days or months.
 
-    ``group_cols(headers)`` gives the grouping columns of a header row (a day,
-    or a year and month) and ``aggregate(headers, lines)`` the result rows for
-    the headers given.
+    Paired lines are written to ``<store>/stored_month=<m>/batch=<id>``, one
+    file per month and batch; a replayed batch overwrites exactly its own
+    partitions. The touched periods (a calendar's worth at most) select the
+    month partitions to read back, so each batch reads only the months it
+    changed.
     """
 
-    def __init__(self, spark: SparkSession, store: str, target: str, group_cols, aggregate):
+    def __init__(self, spark: SparkSession, store: str, target: str, period_cols, aggregate):
         self.spark, self.store, self.target = spark, store.rstrip("/"), target.rstrip("/")
-        self.group_cols, self.aggregate = group_cols, aggregate
-
-    def sales_headers(self, landed: DataFrame) -> DataFrame:
-        hdr = landed.filter((F.col("kind") == "H") & is_doc("invoice_code", "SI"))
-        hdr = hdr.select("invoice_id", "invoice_date", "net_amount").dropDuplicates(["invoice_id"])
-        return hdr.select("*", *self.group_cols())
+        self.period_cols, self.aggregate = period_cols, aggregate
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        folder = f"{self.store}/landing/batch={batch_id:012d}"
-        batch.write.mode("overwrite").parquet(folder)
-        landed = self.spark.read.parquet(f"{self.store}/landing")
-        touched_ids = self.spark.read.parquet(folder).select("invoice_id").distinct()
-        headers = self.sales_headers(landed)
-        keys = [c for c in headers.columns if c not in ("invoice_id", "invoice_date", "net_amount")]
-        touched = headers.join(touched_ids, "invoice_id", "left_semi").select(*keys).distinct()
-        hdr = headers.join(touched, keys, "left_semi")
-        lines = (landed.filter(F.col("kind") == "L")
-                 .select("invoice_id", "invoice_detail_id", "product_id", "segment_id")
-                 .dropDuplicates(["invoice_id", "invoice_detail_id"]))
-        fresh = self.aggregate(hdr, lines)
+        facts = batch.select("invoice_id", "invoice_detail_id", "product_id", "segment_id", "invoice_date",
+                             "net_amount")
+        facts = facts.withColumn("sales_day", F.to_date("invoice_date")).persist()
+        try:
+            self._apply(facts, batch_id)
+        finally:
+            facts.unpersist()
+
+    def _apply(self, facts: DataFrame, batch_id: int) -> None:
+        periods_df = facts.select(*self.period_cols()).distinct()
+        periods = [tuple(r) for r in periods_df.collect()]
         previous = read_result(self.spark, self.target)
-        result = fresh if previous is None else previous.join(touched, keys, "left_anti").unionByName(fresh)
+        if not periods:
+            if previous is None:
+                _write_version(self.aggregate(facts.select("*", *self.period_cols()).limit(0)),
+                               self.target, batch_id)
+            return
+        (facts.withColumn("stored_month", F.trunc("sales_day", "month")).withColumn("batch", F.lit(batch_id))
+              .repartition("stored_month")
+              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+              .partitionBy("stored_month", "batch").parquet(self.store))
+        stored = self.spark.read.parquet(self.store)
+        names = periods_df.columns
+        if names == ["sales_day"]:
+            days = sorted({p[0] for p in periods})
+            months = sorted({d.replace(day=1) for d in days})
+            stored = stored.filter(F.col("stored_month").isin(months) & F.col("sales_day").isin(days))
+        else:
+            import datetime as dt
+
+            months = sorted({dt.date(p[0], p[1], 1) for p in periods})
+            stored = stored.filter(F.col("stored_month").isin(months))
+        lines = stored.drop("stored_month", "batch")
+        if names != ["sales_day"]:
+            lines = lines.select("*", *self.period_cols())
+        fresh = self.aggregate(lines.dropDuplicates(["invoice_id", "invoice_detail_id"]))
+        touched = self.spark.createDataFrame(periods, periods_df.schema)
+        result = fresh if previous is None else (
+            previous.join(F.broadcast(touched), names, "left_anti").unionByName(fresh))
         _write_version(result, self.target, batch_id)
 
 
@@ -174,8 +195,8 @@ DAILY_ROWS = "sales_day date, sales_invoices bigint, sales_lines bigint, product
 MONTHLY_ROWS = "sales_year int, sales_month int, total_sales decimal(28,2)"
 
 
-def daily_counters(hdr: DataFrame, lines: DataFrame) -> DataFrame:
-    out = hdr.join(lines, "invoice_id").groupBy("sales_day").agg(
+def daily_counters(lines: DataFrame) -> DataFrame:
+    out = lines.groupBy("sales_day").agg(
         F.count_distinct("invoice_id").alias("sales_invoices"),
         F.count_distinct("invoice_detail_id").alias("sales_lines"),
         F.count_distinct("product_id").alias("products"))
@@ -185,9 +206,9 @@ def daily_counters(hdr: DataFrame, lines: DataFrame) -> DataFrame:
 def monthly_sales(segments: DataFrame):
     seg = F.broadcast(segments.select("segment_id"))
 
-    def aggregate(hdr: DataFrame, lines: DataFrame) -> DataFrame:
-        out = (hdr.join(lines.join(seg, "segment_id"), "invoice_id")
-                  .groupBy("sales_year", "sales_month").agg(F.sum("net_amount").alias("total_sales")))
+    def aggregate(lines: DataFrame) -> DataFrame:
+        out = (lines.join(seg, "segment_id")
+                    .groupBy("sales_year", "sales_month").agg(F.sum("net_amount").alias("total_sales")))
         return conform(out, MONTHLY_ROWS)
     return aggregate
 
@@ -195,10 +216,9 @@ def monthly_sales(segments: DataFrame):
 def run_daily_sales_counters(spark: SparkSession, source: str, checkpoint: str, store: str, target: str,
                              once: bool = True):
     """Per-day counts of sales invoices, lines and products, late rows included."""
-    docs = document_stream(table_stream(spark, source, "invoices"), table_stream(spark, source, "invoice_lines"))
-    handler = DocumentRecompute(spark, store, target,
-                                lambda: [F.to_date("invoice_date").alias("sales_day")], daily_counters)
-    return _run(docs, checkpoint, handler, "append", once)
+    facts = sales_line_facts(table_stream(spark, source, "invoices"), table_stream(spark, source, "invoice_lines"))
+    handler = FactRecompute(spark, store, target, lambda: [F.col("sales_day")], daily_counters)
+    return _run(facts, checkpoint, handler, "append", once)
 
 
 def run_monthly_sales(spark: SparkSession, source: str, static: str, checkpoint: str, store: str,
@@ -206,9 +226,9 @@ def run_monthly_sales(spark: SparkSession, source: str, static: str, checkpoint:
     """The monthly sales chart (header net once per distinct line) by year and month."""
     from tradewise.sources.files import read_table
 
-    docs = document_stream(table_stream(spark, source, "invoices"), table_stream(spark, source, "invoice_lines"))
-    handler = DocumentRecompute(
+    facts = sales_line_facts(table_stream(spark, source, "invoices"), table_stream(spark, source, "invoice_lines"))
+    handler = FactRecompute(
         spark, store, target,
-        lambda: [F.year("invoice_date").alias("sales_year"), F.month("invoice_date").alias("sales_month")],
+        lambda: [F.year("sales_day").alias("sales_year"), F.month("sales_day").alias("sales_month")],
         monthly_sales(read_table(spark, static, "segments")))
-    return _run(docs, checkpoint, handler, "append", once)
+    return _run(facts, checkpoint, handler, "append", once)
