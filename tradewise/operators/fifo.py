@@ -51,19 +51,32 @@ def _null_aware_add(a: Column, b: Column) -> Column:
 
 def running_layers(layers: DataFrame) -> DataFrame:
     """Add running_qty, running_amount (newest first, equal times shared), row_num
-    (ties by higher line id first) and last_invoice_date per product."""
-    lay = layers.withColumn("_day", F.to_date("invoice_date"))
+    (ties by higher line id first) and last_invoice_date per product.
+
+    The layers are hash-partitioned on (product, day) explicitly: left to
+    itself Spark would reuse an earlier partitioning on the product alone and
+    put a hot product's layers in one task. The per-day summary is aggregated
+    from the same partitions (no second pass over the layers), windowed per
+    product (at most one row per calendar day) and joined back; only the
+    small summary moves.
+    """
+    lay = layers.withColumn("_day", F.to_date("invoice_date")).repartition("product_id", "_day")
+    base = lay
     in_day = Window.partitionBy("product_id", "_day").orderBy(F.col("invoice_date").desc())
     in_day_range = in_day.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     in_day_rows = Window.partitionBy("product_id", "_day").orderBy(
         F.col("invoice_date").desc(), F.col("invoice_detail_id").desc())
-    lay = (lay.withColumn("_qty_in_day", F.sum("qty").over(in_day_range))
+    lay = (base.withColumn("_qty_in_day", F.sum("qty").over(in_day_range))
               .withColumn("_amt_in_day", F.sum("amount").over(in_day_range))
               .withColumn("_row_in_day", F.row_number().over(in_day_rows)))
 
-    days = layers.groupBy("product_id", F.to_date("invoice_date").alias("_day")).agg(
+    # The summary reads every layer column, so its input plan matches the
+    # windows' input and Spark reuses the shuffles that join purchase headers to
+    # their lines instead of scanning and shuffling them a second time.
+    others = [c for c in layers.columns if c not in ("product_id", "qty", "amount", "invoice_date")]
+    days = base.groupBy("product_id", "_day").agg(
         F.sum("qty").alias("_dq"), F.sum("amount").alias("_da"), F.count(F.lit(1)).alias("_dn"),
-        F.max("invoice_date").alias("_dmax"))
+        F.max("invoice_date").alias("_dmax"), *[F.max(c).alias(f"_unused_{c}") for c in others])
     later = Window.partitionBy("product_id").orderBy(F.col("_day").desc()).rowsBetween(
         Window.unboundedPreceding, -1)
     whole = Window.partitionBy("product_id")
