@@ -161,3 +161,11 @@ def test_repeated_line_rows_count_once(hand):
     r = sales.sales_calendar(hand, "2024-01-01", "2025-01-01")
     assert r.count() == r.select("invoice_detail_id").distinct().count() == 10
     assert r.filter(F.col("invoice_detail_id") == 3).first().day_of_week == "Thursday"
+
+
+def test_credit_note_ratio(hand):
+    got = rows(receivables.credit_note_ratio_by_customer(hand), "vendor_id", "sales_month", "sales_amount",
+               "credited_amount")
+    assert got == [(1, 1, Decimal("300.00"), Decimal("40.00")), (2, 2, Decimal("500.00"), Decimal("200.00"))]
+    ratios = {r.vendor_id: r.credit_ratio for r in receivables.credit_note_ratio_by_customer(hand).collect()}
+    assert abs(ratios[1] - 40 / 300) < 1e-12 and ratios[2] == 0.4

@@ -53,6 +53,7 @@ receivables_by_customer_all_lines = _on_path(receivables.receivables_by_customer
 document_balances = _on_path(receivables.document_balances)
 receivables_aging_by_customer = _on_path(receivables.receivables_aging_by_customer)
 payables_aging_by_supplier = _on_path(receivables.payables_aging_by_supplier)
+credit_note_ratio_by_customer = _on_path(receivables.credit_note_ratio_by_customer)
 # sales
 sales_growth = _on_path(sales.sales_growth)
 invoices_on_day = _on_path(sales.invoices_on_day)

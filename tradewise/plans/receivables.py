@@ -341,3 +341,30 @@ def payables_aging_by_supplier(t: TradeTables, as_of="2024-12-31") -> DataFrame:
               .groupBy("vendor_id", "currency", "days_category")
               .agg(F.count(F.lit(1)).alias("invoices"), F.sum(outstanding).alias("outstanding_amount")))
     return conform(out, AGING_ROWS)
+
+
+def credit_note_ratio_by_customer(t: TradeTables) -> DataFrame:
+    """Share of each customer's monthly sales reversed by credit notes.
+
+    Per customer and month of the sales invoice (active sales invoices, distinct
+    lines): sales_amount sums line amounts, credited_amount sums the amounts of
+    the credit-note lines (any state or date) crediting those lines, and
+    credit_ratio is credited over sales (NULL when there are no sales).
+    Credits are summed per credited line before the join, so each sales line
+    meets one summary row.
+    """
+    hdr = docs.headers(t, "SI", active=True, cols=("invoice_id", "vendor_id", "invoice_date"))
+    sales = docs.header_lines(hdr, t, line_cols=("invoice_detail_id", "amount"))
+    credited = (credit_lines(t).groupBy(F.col("credited_detail_id").alias("invoice_detail_id"))
+                .agg(F.sum("credit_amount").alias("credited")))
+    df = sales.join(credited, "invoice_detail_id", "left")
+    out = df.groupBy("vendor_id", F.year("invoice_date").alias("sales_year"),
+                     F.month("invoice_date").alias("sales_month")).agg(
+        F.count_distinct("invoice_id").alias("invoices"),
+        F.sum("amount").alias("sales_amount"),
+        F.coalesce(F.sum("credited"), F.lit(0)).cast("decimal(28,2)").alias("credited_amount"))
+    ratio = F.when(F.col("sales_amount") != 0,
+                   F.col("credited_amount").cast("double") / F.col("sales_amount").cast("double"))
+    return conform(out.withColumn("credit_ratio", ratio),
+                   "vendor_id bigint, sales_year int, sales_month int, invoices bigint, "
+                   "sales_amount decimal(28,2), credited_amount decimal(28,2), credit_ratio double")
