@@ -37,3 +37,14 @@ def test_date_window_is_pushed_to_scan(tables):
 def test_scan_reads_only_needed_columns(tables):
     text = plan_text(REPORTS["invoices_on_day"](tables))
     assert "ReadSchema: struct<invoice_id:bigint,invoice_code:string,invoice_date:timestamp_ntz>" in text
+
+
+def test_fifo_windows_spread_a_product_over_days(tables):
+    text = plan_text(REPORTS["stock_aging"](tables))
+    assert "hashpartitioning(product_id" in text and "_day" in text
+    assert "REPARTITION_BY_COL" in text
+
+
+def test_first_pair_is_an_aggregate_not_a_sorted_window(tables):
+    text = plan_text(REPORTS["receivables_total"](tables))
+    assert "min_by" in text and "row_number" not in text
