@@ -64,46 +64,44 @@ def credit_note_audit(t: TradeTables) -> DataFrame:
 def orphan_key_audit(t: TradeTables) -> DataFrame:
     """Rows whose reference to another table finds no match, per reference.
 
-    Each source table is scanned once: its keys are flagged against every
-    target it references (left joins to the targets' distinct keys), and one
-    aggregate per source counts all its references together.
+    Source rows are counted per (reference, key), combined map-side so a key
+    held by a large share of rows costs nothing extra; only those distinct
+    keys are joined to the targets' distinct keys, and the counts summed. No
+    join or distinct count runs over the source rows themselves, and all
+    twelve references share one pipeline.
     """
     lines = docs.dedupe_lines(t.invoice_lines.select("invoice_id", "invoice_detail_id", "product_id",
                                                      "segment_id", "credited_detail_id"))
-    checks = {
-        "invoices": (t.invoices, [("vendor_id", t.parties, "vendor_id", "parties"),
-                                  ("currency_id", t.currencies, "currency_id", "currencies"),
-                                  ("transaction_type_id", t.transaction_types, "transaction_type_id",
-                                   "transaction_types")]),
-        "invoice_lines": (lines, [("invoice_id", t.invoices, "invoice_id", "invoices"),
-                                  ("product_id", t.products, "product_id", "products"),
-                                  ("segment_id", t.segments, "segment_id", "segments"),
-                                  ("credited_detail_id", lines, "invoice_detail_id", "invoice_lines")]),
-        "stock": (t.stock, [("product_id", t.products, "product_id", "products"),
-                            ("warehouse_id", t.warehouses, "warehouse_id", "warehouses")]),
-        "stock_ledger": (t.stock_ledger, [("vendor_id", t.parties, "vendor_id", "parties"),
-                                          ("product_id", t.products, "product_id", "products"),
-                                          ("warehouse_id", t.warehouses, "warehouse_id", "warehouses")]),
-    }
-    parts = []
-    for src_name, (src, refs) in checks.items():
-        df = src.select(*[F.col(key).alias(f"_k{i}") for i, (key, *_) in enumerate(refs)])
-        for i, (_, target, target_key, _) in enumerate(refs):
-            keys = (target.select(F.col(target_key).alias(f"_k{i}")).distinct()
-                    .withColumn(f"_found{i}", F.lit(True)))
-            df = df.join(keys, f"_k{i}", "left")
-        aggs = [F.count(F.lit(1)).alias("rows_checked")]
-        for i in range(len(refs)):
-            orphan = F.col(f"_k{i}").isNotNull() & F.col(f"_found{i}").isNull()
-            aggs += [F.count(F.when(F.col(f"_k{i}").isNull(), 1)).alias(f"null_keys{i}"),
-                     F.count(F.when(orphan, 1)).alias(f"orphan_rows{i}"),
-                     F.count_distinct(F.when(orphan, F.col(f"_k{i}"))).alias(f"distinct_orphan_keys{i}")]
-        counted = df.agg(*aggs)
-        for i, (key, _, _, target_name) in enumerate(refs):
-            parts.append(counted.select(
-                F.lit(f"{src_name}.{key}->{target_name}").alias("reference"), "rows_checked",
-                F.col(f"null_keys{i}").alias("null_keys"), F.col(f"orphan_rows{i}").alias("orphan_rows"),
-                F.col(f"distinct_orphan_keys{i}").alias("distinct_orphan_keys")))
-    return conform(reduce(DataFrame.unionByName, parts),
-                   "reference string, rows_checked bigint, null_keys bigint, orphan_rows bigint, "
-                   "distinct_orphan_keys bigint")
+    references = [
+        ("invoices", t.invoices, "vendor_id", t.parties, "vendor_id", "parties"),
+        ("invoices", t.invoices, "currency_id", t.currencies, "currency_id", "currencies"),
+        ("invoices", t.invoices, "transaction_type_id", t.transaction_types, "transaction_type_id",
+         "transaction_types"),
+        ("invoice_lines", lines, "invoice_id", t.invoices, "invoice_id", "invoices"),
+        ("invoice_lines", lines, "product_id", t.products, "product_id", "products"),
+        ("invoice_lines", lines, "segment_id", t.segments, "segment_id", "segments"),
+        ("invoice_lines", lines, "credited_detail_id", lines, "invoice_detail_id", "invoice_lines"),
+        ("stock", t.stock, "product_id", t.products, "product_id", "products"),
+        ("stock", t.stock, "warehouse_id", t.warehouses, "warehouse_id", "warehouses"),
+        ("stock_ledger", t.stock_ledger, "vendor_id", t.parties, "vendor_id", "parties"),
+        ("stock_ledger", t.stock_ledger, "product_id", t.products, "product_id", "products"),
+        ("stock_ledger", t.stock_ledger, "warehouse_id", t.warehouses, "warehouse_id", "warehouses"),
+    ]
+    sources, targets = [], []
+    for src_name, src, key, target, target_key, target_name in references:
+        name = f"{src_name}.{key}->{target_name}"
+        sources.append(src.select(F.lit(name).alias("reference"), F.col(key).cast("bigint").alias("_k")))
+        targets.append(target.select(F.lit(name).alias("reference"), F.col(target_key).cast("bigint").alias("_k")))
+    # All twelve references run as one pipeline over (reference, key) rows.
+    per_key = reduce(DataFrame.unionByName, sources).groupBy("reference", "_k").agg(F.count(F.lit(1)).alias("_n"))
+    known = reduce(DataFrame.unionByName, targets).distinct().withColumn("_found", F.lit(True))
+    keyed = per_key.join(known, ["reference", "_k"], "left")
+    orphan = F.col("_k").isNotNull() & F.col("_found").isNull()
+    zero = F.lit(0).cast("bigint")
+    out = keyed.groupBy("reference").agg(
+        F.coalesce(F.sum("_n"), zero).alias("rows_checked"),
+        F.coalesce(F.sum(F.when(F.col("_k").isNull(), F.col("_n"))), zero).alias("null_keys"),
+        F.coalesce(F.sum(F.when(orphan, F.col("_n"))), zero).alias("orphan_rows"),
+        F.count(F.when(orphan, 1)).alias("distinct_orphan_keys"))
+    return conform(out, "reference string, rows_checked bigint, null_keys bigint, orphan_rows bigint, "
+                        "distinct_orphan_keys bigint")
