@@ -43,8 +43,9 @@ def frame(spark, name, rows):
 
 
 def hand_tables(spark) -> TradeTables:
-    """A small worked example: three parties, three products, sales invoices with
-    credit notes (one line credited twice), purchases with tied timestamps."""
+    """A small worked example, made up for the tests: three parties, three products,
+    sales invoices with credit notes (one line credited twice), purchases with tied
+    timestamps."""
     inv = [
         (101, "SI-101", T("2024-01-10 09:00"), 1, 1, 1, 300, 30, 330, 100, True),
         (102, "SI-102", T("2024-02-01 00:00"), 2, 1, 2, 500, 50, 550, None, True),

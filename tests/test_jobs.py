@@ -22,7 +22,7 @@ def sorted_rows(df, cols=None):
 def test_load_trade_tables_counts_and_quarantine(spark, hand, scratch):
     src = f"{scratch}/src"
     extra = hand.invoice_lines.limit(1).withColumn("invoice_id", F.lit(999)).withColumn(
-        "invoice_detail_id", F.lit(99))  # a line whose header is missing
+        "invoice_detail_id", F.lit(99))  # made up for the test: a line whose header is missing
     for name, df in hand.as_dict().items():
         (df.unionByName(extra) if name == "invoice_lines" else df).write.parquet(f"{src}/{name}.parquet")
     counts = {r.table_name: r for r in curation.load_trade_tables(spark, src, f"{scratch}/out").collect()}

@@ -300,8 +300,9 @@ AGING_ROWS = ("vendor_id bigint, currency string, days_category string, invoices
 
 def invoice_credit_totals(t: TradeTables) -> DataFrame:
     """Per sales line's invoice, the net of the distinct credit notes crediting it."""
-    sales = t.invoice_lines.select(F.col("invoice_detail_id").alias("credited_detail_id"),
-                                   "invoice_id").dropDuplicates(["credited_detail_id"])
+    # Copies of a sales line give the same (invoice, note) pair, which the
+    # de-duplication below removes, so the lines need no copy removal of their own.
+    sales = t.invoice_lines.select(F.col("invoice_detail_id").alias("credited_detail_id"), "invoice_id")
     notes = credit_lines(t).select("credited_detail_id", "credit_invoice_id", "note_net")
     per_note = (notes.join(sales, "credited_detail_id")
                      .select("invoice_id", "credit_invoice_id", "note_net")
