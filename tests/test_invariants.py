@@ -60,3 +60,46 @@ def test_registry_view_for_sql_users(spark, t):
     registry.register_report_view(t, "receivables_total", view="rt")
     assert spark.sql("SELECT total_net_amount FROM rt").count() == 1
     assert "invoices" in t.register_views()
+
+
+PAGED = {
+    "receivables_by_customer": ("vendor_id", True),
+    "receivables_by_invoice": ("vendor_id", True),
+    "sales_lines_by_customer": ("vendor_id", True),
+    "sales_lines_by_invoice": ("invoice_date", False),
+    "customer_sales_summary": ("vendor_id", True),
+    "supplier_balances": ("vendor_id", True),
+    "supplier_statement": ("invoice_id", True),
+    "warehouse_product_sales": ("product_id", True),
+    "stock_aging": ("last_invoice_date", False),
+    "stock_layers": ("invoice_date", False),
+    "stock_idle_by_warehouse": ("last_invoice_date", False),
+}
+
+
+@pytest.fixture(scope="module")
+def small(spark, data_dir):
+    return TradeTables.load(spark, f"{data_dir}/sf0.001")
+
+
+@pytest.mark.parametrize("name", sorted(PAGED))
+def test_pages_together_are_the_whole_report(small, name):
+    report = registry.REPORTS[name]
+    whole = sorted(map(tuple, report(small).collect()), key=repr)
+    size = max(1, len(whole) // 3 + 1)
+    pages, page = [], 1
+    while True:
+        rows = [tuple(r) for r in report(small, page=page, page_size=size).collect()]
+        if not rows:
+            break
+        pages.extend(rows)
+        page += 1
+    assert sorted(pages, key=repr) == whole
+    key, ascending = PAGED[name]
+    first = report(small, page=1, page_size=1).collect()
+    if whole:
+        col = report(small).columns.index(key)
+        values = [r[col] for r in whole if r[col] is not None]
+        if values:
+            best = min(values) if ascending else max(values)
+            assert first[0][col] == best or first[0][col] is None

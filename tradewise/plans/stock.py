@@ -130,8 +130,12 @@ def stock_layers(t: TradeTables, product_id=7000000, as_of="2024-12-31",
     The cost per unit is the mean over all retained layers of running amount
     over stock on hand, the same on every row.
     """
-    kept = retained_layers(t, int(product_id)).withColumn("_ratio", unit_cost())
-    mean = kept.groupBy("product_id").agg(F.avg("_ratio").alias("average_running_amount_by_bal_qty"))
+    kept = retained_layers(t, int(product_id))
+    # bal_qty is the same on every layer of a product, so the mean of
+    # running_amount / bal_qty is the exact decimal mean of running_amount over
+    # bal_qty: one division, and no dependence on the order rows are summed in.
+    mean = kept.groupBy("product_id").agg(
+        unit_cost(F.avg("running_amount"), F.first("bal_qty")).alias("average_running_amount_by_bal_qty"))
     days = days_until("last_invoice_date", as_of)
     out = kept.join(mean, "product_id").select(
         "invoice_detail_id", "product_id", "product_name", "bal_qty", "currency", "running_amount",
