@@ -219,3 +219,16 @@ def test_command_line_writes_a_report(spark, hand, scratch):
     assert main(["receivables_total", "--data", src, "--output", f"{scratch}/out"]) == 0
     r = spark.read.parquet(f"{scratch}/out").first()
     assert r.total_net_amount == Decimal("770.00")
+
+
+def test_upsert_compaction_keeps_the_newest_rows(spark, hand, scratch):
+    job = curation.Upsert(spark, f"{scratch}/c", "product_id", compact_every=2)
+    base = hand.products
+    for step in range(1, 5):
+        batch = base.withColumn("last_modification_datetime",
+                                F.expr(f"timestampadd(DAY, {step}, last_modification_datetime)")).withColumn(
+            "sold_qty", F.lit(Decimal(step)))
+        assert job.run(batch) == 3
+    assert any(c.get("base") for c in job._commits())
+    got = {r.product_id: r.sold_qty for r in job.current().collect()}
+    assert got == {10: Decimal("4.00"), 20: Decimal("4.00"), 30: Decimal("4.00")}

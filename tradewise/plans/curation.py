@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import json
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewise.functions.text import doc_type
@@ -62,17 +63,24 @@ def load_trade_tables(spark: SparkSession, source: str, target: str, fmt: str =
 class Upsert:
     """Merge rows changed since the last run into a curated table by key.
 
-    The curated table lives at ``<target>/v=<n>`` (one folder per committed
-    version) and the commit log at ``<target>/_commits/<n>.json`` holding the
-    version folder and the watermark. A batch is written to a new version
-    folder first and committed by writing its log entry last, so a run stopped
-    half-way leaves the previous version and watermark in force and the next
-    run redoes the batch: nothing is lost or counted twice.
+    Each batch writes only its rows (those modified after the stored
+    watermark) to a new folder and then commits by writing a log entry
+    ``<target>/_commits/<n>.json`` holding the folder and the new watermark.
+    The curated table is the newest row per key over the committed folders
+    (a row replaces another of the same key when modified at the same time or
+    later), so a batch costs as much as its own rows, not the whole table.
+    Every ``compact_every`` batches the current table is written once as a new
+    base and later reads start from it.
+
+    A run stopped before its log entry leaves an uncommitted folder that no
+    reader looks at and the previous watermark in force, so the next run
+    redoes the batch: nothing is lost or counted twice.
     """
 
     def __init__(self, spark: SparkSession, target: str, key: str,
-                 change_col: str = "last_modification_datetime"):
+                 change_col: str = "last_modification_datetime", compact_every: int = 10):
         self.spark, self.target, self.key, self.change_col = spark, target.rstrip("/"), key, change_col
+        self.compact_every = compact_every
 
     # commit log, kept through the Hadoop file system so any shared store works
     def _fs(self):
@@ -100,9 +108,24 @@ class Upsert:
         commits = self._commits()
         return commits[-1] if commits else None
 
+    def _live(self, commits: list[dict]) -> list[dict]:
+        """The newest base and every delta committed after it."""
+        start = max((i for i, c in enumerate(commits) if c.get("base")), default=0)
+        return commits[start:]
+
     def current(self) -> DataFrame | None:
-        last = self.last_commit()
-        return self.spark.read.parquet(last["path"]) if last else None
+        live = self._live(self._commits())
+        if not live:
+            return None
+        parts = [self.spark.read.parquet(c["path"]).withColumn("_version", F.lit(c["version"]))
+                 for c in live]
+        rows = reduce(DataFrame.unionByName, parts)
+        cols = [c for c in rows.columns if c != "_version"]
+        newest = (rows.groupBy(self.key)
+                  .agg(F.max_by(F.struct(*[c for c in cols if c != self.key]),
+                                F.struct(F.col(self.change_col), F.col("_version"))).alias("_row"))
+                  .select(self.key, "_row.*"))
+        return newest.select(*cols)
 
     def _write_commit(self, entry: dict) -> None:
         jvm, fs = self._fs()
@@ -113,7 +136,8 @@ class Upsert:
 
     def run(self, source: DataFrame, transform=None) -> int:
         """Merge the rows of ``source`` newer than the stored watermark; return rows taken."""
-        last = self.last_commit()
+        commits = self._commits()
+        last = commits[-1] if commits else None
         batch = source
         if last and last["watermark"] is not None:
             batch = source.filter(F.col(self.change_col)
@@ -129,20 +153,26 @@ class Upsert:
         if taken == 0:
             return 0
         watermark = batch.agg(F.max(self.change_col)).first()[0]
-        old = self.current()
-        newest = Window.partitionBy(self.key).orderBy(F.col(self.change_col).desc(), F.col("_src").desc())
-        merged = batch.withColumn("_src", F.lit(1))
-        if old is not None:
-            merged = old.withColumn("_src", F.lit(0)).unionByName(merged)
-        merged = (merged.withColumn("_rank", F.row_number().over(newest))
-                        .filter(F.col("_rank") == 1).drop("_rank", "_src"))
         version = (last["version"] + 1) if last else 0
         path = f"{self.target}/v={version:08d}-{uuid.uuid4().hex[:8]}"
-        merged.write.parquet(path)
-        self._write_commit({"version": version, "path": path,
-                            "watermark": watermark.isoformat(sep=" ") if watermark else None})
+        batch.write.parquet(path)
+        entry = {"version": version, "path": path,
+                 "watermark": watermark.isoformat(sep=" ") if watermark else None}
+        self._write_commit(entry)
+        if len(self._live(commits + [entry])) > self.compact_every:
+            self.compact()
         return taken
 
+    def compact(self) -> None:
+        """Write the current table once as a new base that later reads start from."""
+        last = self.last_commit()
+        if last is None:
+            return
+        version = last["version"] + 1
+        path = f"{self.target}/v={version:08d}-{uuid.uuid4().hex[:8]}-base"
+        self.current().write.parquet(path)
+        self._write_commit({"version": version, "path": path, "watermark": last["watermark"], "base": True})
+
 
 def invoice_incremental_upsert(t: TradeTables, target: str) -> DataFrame:
     """Merge invoice headers changed since the last run into ``target`` by invoice_id.
