@@ -50,10 +50,9 @@ def top_products_by_party_type(t: TradeTables, start="2024-01-01", end="2024-03-
     """Quantity and latest date per product traded with one party type in a window."""
     hdr = docs.headers(t, None, where=required_window("invoice_date", start, end),
                        cols=("invoice_id", "vendor_id", "invoice_date"))
-    df = docs.header_lines(hdr, t, line_cols=("invoice_detail_id", "product_id", "qty"))
     party = t.parties.filter(same_text("vendor_type", vendor_type)).select("vendor_id", "vendor_type")
+    df = docs.header_lines(hdr.join(party, "vendor_id"), t, line_cols=("invoice_detail_id", "product_id", "qty"))
     df = (df.join(t.products.select("product_id", "product_name"), "product_id")
-            .join(party, "vendor_id")
             .filter(contains("product_name", product)))
     out = df.groupBy("product_id", "product_name", F.col("vendor_type").alias("transaction_type")).agg(
         F.sum("qty").alias("total_sold_quantity"), F.max("invoice_date").alias("last_sale_date"))

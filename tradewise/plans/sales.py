@@ -89,7 +89,7 @@ def customer_kpis(t: TradeTables, category="Rice", city="LHR", start="2024-01-01
     hdr = docs.headers(t, None, where=midnight_window("invoice_date", start, end),
                        cols=("invoice_id", "vendor_id"))
     customers = t.parties.filter(is_sale_party("vendor_type")).select("vendor_id")
-    df = _segment_lines(t, hdr).join(customers, "vendor_id")
+    df = _segment_lines(t, hdr.join(customers, "vendor_id", "left_semi"))
     return kpi_counters(df, "vendor_id", "segment", category, city, noun="customers",
                         total_name="total_number_of_customers")
 

@@ -59,11 +59,11 @@ def warehouse_product_sales_search(t: TradeTables, start="2024-01-01", end="2024
 def warehouse_product_revenue(t: TradeTables, start="2024-01-01", end="2024-12-31", product="",
                               warehouse="") -> DataFrame:
     """Per product, currency and warehouse: stock, quantity and sum, max, min of line net amounts."""
-    df = _window_lines(t, start, end,
-                       hdr_cols=("invoice_id", "vendor_id", "currency_id", "last_modification_datetime"),
-                       line_cols=("invoice_detail_id", "product_id", "qty", "line_net_amount"))
-    df = (df.join(t.parties.select("vendor_id"), "vendor_id", "left_semi")
-            .join(docs.currencies(t), "currency_id"))
+    hdr = (docs.headers(t, None, where=report_window("invoice_date", start, end),
+                        cols=("invoice_id", "vendor_id", "currency_id", "last_modification_datetime"))
+           .join(t.parties.select("vendor_id"), "vendor_id", "left_semi")
+           .join(docs.currencies(t), "currency_id"))
+    df = docs.header_lines(hdr, t, line_cols=("invoice_detail_id", "product_id", "qty", "line_net_amount"))
     prod = docs.products(t).filter(contains("product_name", product))
     per = (df.join(prod.select("product_id"), "product_id", "left_semi")
              .groupBy("product_id", "currency").agg(
