@@ -52,14 +52,17 @@ FILTERED_TOTAL_ROWS = ("total_invoices bigint, total_net_amount decimal(29,2), "
                        "total_paid_amount decimal(29,2), total_receivables_amount decimal(30,2)")
 
 
-def _star_lines(t: TradeTables, window, extra_dims: bool = True) -> DataFrame:
+def _star_lines(t: TradeTables, window, extra_dims: bool = True, prepare=None) -> DataFrame:
     """Active sales invoices in ``window`` with their distinct lines, party,
     product, segment and currency (inner joins drop orphans).
 
     Party and currency are joined to the headers before the lines, so the
-    party join shuffles headers rather than line rows.
+    party join shuffles headers rather than line rows; ``prepare`` may narrow
+    the headers further before their lines are joined.
     """
     hdr = docs.headers(t, "SI", active=True, where=window)
+    if prepare is not None:
+        hdr = prepare(hdr)
     hdr = (hdr.join(docs.parties(t).select("vendor_id", "vendor_name"), "vendor_id")
               .join(docs.currencies(t), "currency_id"))
     df = docs.header_lines(hdr, t, line_cols=("invoice_detail_id", "product_id", "segment_id"))
@@ -179,9 +182,12 @@ def receivables_total_in_range(t: TradeTables, start="2023-01-01", end="2023-12-
 
 def _filtered_customer_lines(t: TradeTables, category, segment, city, start, end, customer) -> DataFrame:
     window = report_window("invoice_date", start, end)
-    df = _star_lines(t, window).join(docs.transaction_types(t), "transaction_type_id")
-    df = df.filter(type_filter("type_description", category, segment, city))
-    return df.filter(contains("vendor_name", customer))
+
+    def by_type(hdr: DataFrame) -> DataFrame:
+        return (hdr.join(docs.transaction_types(t), "transaction_type_id")
+                   .filter(type_filter("type_description", category, segment, city)))
+
+    return _star_lines(t, window, prepare=by_type).filter(contains("vendor_name", customer))
 
 
 def _per_customer(firsts: DataFrame) -> DataFrame:
@@ -255,14 +261,13 @@ def receivables_by_customer_all_lines(t: TradeTables, city="KHI", segment="", ca
     the total, and the distinct values of the crediting notes' tax and net from
     tax and net.
     """
-    hdr = docs.headers(t, "SI", active=True)
-    df = docs.header_lines(hdr, t, line_cols=("invoice_detail_id",))
-    df = (df.join(docs.transaction_types(t), "transaction_type_id")
-            .join(docs.parties(t).select("vendor_id", "vendor_name"), "vendor_id")
-            .join(docs.currencies(t), "currency_id"))
-    df = df.filter(type_filter("type_description", category, segment, city, city_as_suffix=True)
-                   & contains("vendor_name", customer))
-    df = with_credits(df, t)
+    hdr = (docs.headers(t, "SI", active=True)
+           .join(docs.transaction_types(t), "transaction_type_id")
+           .filter(type_filter("type_description", category, segment, city, city_as_suffix=True))
+           .join(docs.parties(t).select("vendor_id", "vendor_name"), "vendor_id")
+           .filter(contains("vendor_name", customer))
+           .join(docs.currencies(t), "currency_id"))
+    df = with_credits(docs.header_lines(hdr, t, line_cols=("invoice_detail_id",)), t)
     paid = F.col("paid_amount") - zero_if_null("note_paid")
     zero = F.lit(0).cast("decimal(18,2)")
     out = df.groupBy("vendor_id", "vendor_name", "currency").agg(
