@@ -1,7 +1,6 @@
 """Filters, searches and age buckets over every combination of blank, known and unknown values."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from tradewise.functions.dates import age_bucket
 from tradewise.functions.taxonomy import category_anywhere, chart_filter, segment_filter, type_filter

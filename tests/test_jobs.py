@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from tests.conftest import frame, hand_tables
+from tests.conftest import hand_tables
 from tradewise.plans import curation, dashboards, receivables
 from tradewise.schema import TABLE_SCHEMAS
 from tradewise.sources import exports

@@ -12,7 +12,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
-DateLike = "str | dt.date | dt.datetime | None"
 
 
 def parse_day(value) -> dt.date | None:
