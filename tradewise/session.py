@@ -19,6 +19,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128MB",
     "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    # Line copies are dropped on the header join's own partitioning, which
+    # would otherwise stop adaptive execution from splitting a skewed invoice;
+    # forcing it adds a shuffle only when such a partition is actually found.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streaming joins keep every header and line in state: RocksDB keeps it off-heap.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
