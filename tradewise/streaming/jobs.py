@@ -10,7 +10,7 @@ Two kinds of job live here:
   monthly sales): a stream-stream join followed by an aggregate runs only in
   append mode with watermarks, and watermarks would drop late rows. So the
   join streams on its own (no watermark, nothing dropped) and its output is
-  handled in ``foreachBatch``: the paired lines are stored by day, keyed by
+  handled in ``foreachBatch``: the paired lines are stored by month, keyed by
   batch id so a replayed batch overwrites its own files, and only the days or
   months the batch touches are recomputed from the stored pairs.
 
