@@ -32,10 +32,14 @@ def sales_growth(t: TradeTables, current_year=2024, previous_year=2023) -> DataF
     hdr = docs.headers(t, None, where=in_year("invoice_date", current_year)
                        | in_year("invoice_date", previous_year), cols=("invoice_id", "invoice_date"))
     df = hdr.join(t.invoice_lines.select("invoice_id", "invoice_detail_id"), "invoice_id")
-    year = F.year("invoice_date")
-    out = df.agg(
-        F.count_distinct(F.when(year == current_year, F.col("invoice_detail_id"))).alias("cur"),
-        F.count_distinct(F.when(year == previous_year, F.col("invoice_detail_id"))).alias("prev"))
+    # Distinct (year, line) pairs, then a count per year: two plain aggregates
+    # instead of two distinct aggregates, which would copy every line row.
+    per_year = (df.select(F.year("invoice_date").alias("y"), "invoice_detail_id").distinct()
+                  .groupBy("y").agg(F.count(F.lit(1)).alias("n")))
+    zero = F.lit(0).cast("bigint")
+    out = per_year.agg(
+        F.coalesce(F.sum(F.when(F.col("y") == int(current_year), F.col("n"))), zero).alias("cur"),
+        F.coalesce(F.sum(F.when(F.col("y") == int(previous_year), F.col("n"))), zero).alias("prev"))
     return out.select(F.lit(int(current_year)).alias("sales_year"),
                       F.col("cur").alias("current_year_sales"),
                       F.col("prev").alias("previous_year_sales"),
