@@ -232,3 +232,14 @@ def test_upsert_compaction_keeps_the_newest_rows(spark, hand, scratch):
     assert any(c.get("base") for c in job._commits())
     got = {r.product_id: r.sold_qty for r in job.current().collect()}
     assert got == {10: Decimal("4.00"), 20: Decimal("4.00"), 30: Decimal("4.00")}
+
+
+def test_statements_written_by_party_bucket(spark, hand, scratch):
+    from tradewise import jobs
+    from tradewise.plans import parties
+
+    every = parties.party_statements_all(hand)
+    jobs.write_statements(every, f"{scratch}/st", buckets=4)
+    assert any(name.startswith("party_bucket=") for name in os.listdir(f"{scratch}/st"))
+    one = jobs.read_statements(spark, f"{scratch}/st", vendor_id=1, buckets=4)
+    assert sorted_rows(one) == sorted_rows(every.filter("vendor_id = 1"))
