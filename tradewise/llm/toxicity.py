@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,7 +83,7 @@ def passages(before: list[float], after: list[float]) -> list[tuple[int, int, fl
 
 def evidence(column: pa.Array, odds: np.ndarray, rate: float) -> np.ndarray:
     """For each text, its passages' summed chance-adjusted scores on a log scale."""
-    texts = Texts(column, lower=True)
+    texts = Texts(pc.utf8_lower(column))
     owner, bucket = buckets(texts)
     scores = strongest(odds, bucket)
     sums = np.concatenate([[0.0], np.cumsum(scores)])
@@ -137,7 +138,7 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Mode
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((2, BUCKETS), np.int64)
         for batch in pieces(batches, "text"):
-            owner, bucket = buckets(Texts(batch.column("text"), lower=True))
+            owner, bucket = buckets(Texts(pc.utf8_lower(batch.column("text"))))
             toxic = batch.column("toxic").to_numpy(zero_copy_only=False)[owner] > 0
             for kind in (0, 1):
                 sums[kind] += np.bincount(bucket[toxic == kind].ravel(), minlength=BUCKETS)
