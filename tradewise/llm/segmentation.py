@@ -188,7 +188,10 @@ class Known(dict):
         return found
 
 
-loaded = lru_cache(2)(Pieces)
+@lru_cache(2)
+def loaded(content: bytes, n_best: int = N_BEST) -> Pieces:
+    """The vocabulary of a model file's content, kept for the next batches of a task."""
+    return Pieces(content, n_best)
 
 
 def model(spark: SparkSession, path: str | None = None):
