@@ -31,7 +31,7 @@ RANK = 256
 POWER_STEPS = 2
 BLOCK = 1000
 STEP = 32
-STOP_SHARE = 0.2
+STOP_SHARE = 0.1
 LEAST_COSINE = 0.45
 LEAST_COMMON = 0.6
 LEAST_ANSWER = 0.5
@@ -194,9 +194,10 @@ def search(space: Space):
                     low = max(start - len(item.words), 0)
                     words = codes[first[text] + low:first[text] + min(start + 2 * STEP + len(item.words),
                                                                       int(counts[text]))].tolist()
+                    if len(item.answer.intersection(words)) < LEAST_ANSWER * len(item.answer):
+                        continue
                     common = common_words(masks[i], len(item.words), words) / len(item.words)
-                    if common >= LEAST_COMMON and \
-                            len(item.answer.intersection(words)) >= LEAST_ANSWER * len(item.answer):
+                    if common >= LEAST_COMMON:
                         found[text, i] = max(found.get((text, i), (0.0, 0.0, 0)),
                                              (common, float(near[window, i]), -start))
             keys = list(found)
