@@ -87,7 +87,10 @@ def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def repeats_within(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Maximal repeats of at least LEAST bytes: (number of the repeat, part, start in part, length) per occurrence."""
+    """Maximal repeats of at least LEAST bytes in the parts, each followed by one byte to end it.
+
+    Gives the number of the repeat, start and length of every occurrence, and where parts begin.
+    """
     data = np.frombuffer(b"\0".join([*parts, b""]), np.uint8)
     ends = np.cumsum([len(p) + 1 for p in parts]) - 1
     codes = BYTE_CODES[data]
@@ -96,46 +99,50 @@ def repeats_within(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarr
     keys = np.zeros(len(data), np.uint64)
     for k in range(8):
         keys = (keys << np.uint64(8)) | padded[k:k + len(data)]
-    owner = np.searchsorted(ends, np.arange(len(data)))
-    order = suffix_order(keys, 8, ends[owner] - np.arange(len(data)) < 8)
+    at = np.arange(len(data))
+    order = suffix_order(keys, 8, ends[np.searchsorted(ends, at)] - at < 8)
     left = np.concatenate([codes[-1:], codes[:-1]])
     repeats = maximal_repeats(order, common_prefixes(order, Rolling(codes), LEAST), left)
-    at, length = occurrences(repeats, order)
-    begin = np.concatenate([[0], ends[:-1] + 1])
-    return np.repeat(np.arange(len(repeats)), repeats[:, 2] - repeats[:, 1]), owner[at], at - begin[owner[at]], length
-
-
-def scan_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeats among the surroundings of each anchor; rows come sorted by anchor."""
-    held: list[pa.RecordBatch] = []
-
-    def scan(rows: pa.Table) -> pa.RecordBatch:
-        number, part, start, length = repeats_within(rows["bytes"].to_pylist())
-        part = pa.array(part)
-        first = rows["start"].take(part).to_numpy() + start
-        return pa.RecordBatch.from_arrays(
-            [pa.chunked_array(rows["doc_id"].take(part)).combine_chunks(), pa.array(first.astype(np.int32)),
-             pa.array((first + length).astype(np.int32)),
-             pa.array(mix(rows["anchor"].take(part).to_numpy().view(np.uint64) + number.astype(np.uint64))
-                      .view(np.int64))], ["doc_id", "start", "end", "repeat"])
-
-    size = 0
-    for batch in batches:
-        at = 0
-        anchor = batch.column("anchor").to_numpy()
-        turns = np.flatnonzero(anchor[1:] != anchor[:-1]) + 1
-        ends = np.cumsum(pc.binary_length(batch.column("bytes")).to_numpy().astype(np.int64))
-        if held and anchor[0] != held[-1].column("anchor")[-1].as_py():
-            turns = np.concatenate([[0], turns])
-        for turn in turns.tolist():
-            if size + (ends[turn - 1] if turn else 0) - (ends[at - 1] if at else 0) >= BATCH_BYTES:
-                held.append(batch.slice(at, turn - at))
-                yield scan(pa.Table.from_batches(held))
-                held, size, at = [], 0, turn
-        held.append(batch.slice(at))
-        size += int(ends[-1] - (ends[at - 1] if at else 0))
-    if held:
-        yield scan(pa.Table.from_batches(held))
+    start, length = occurrences(repeats, order)
+    return (np.repeat(np.arange(len(repeats)), repeats[:, 2] - repeats[:, 1]), start, length,
+            np.concatenate([[0], ends + 1]))
+
+
+def scan(rows: pa.Table, merge: bool) -> pa.RecordBatch:
+    """Occurrences of the repeats among some surroundings; merged, the runs that they cover."""
+    number, start, length, begin = repeats_within(rows["bytes"].to_pylist())
+    if merge:
+        edges = np.flatnonzero(np.diff(covered(start, length, begin[-1]).astype(np.int8), prepend=0, append=0))
+        start, length, number = edges[::2], edges[1::2] - edges[::2], np.zeros(len(edges) // 2, np.int64)
+    part = np.searchsorted(begin, start, "right") - 1
+    taken = rows.take(pa.array(part)).combine_chunks()
+    first = taken["start"].to_numpy() + start - begin[part]
+    repeat = mix(taken["anchor"].to_numpy().view(np.uint64) + number.astype(np.uint64)).view(np.int64)
+    return pa.RecordBatch.from_arrays(
+        [pa.concat_arrays(taken["doc_id"].chunks) if len(part) else pa.array([], taken["doc_id"].type),
+         pa.array(first.astype(np.int32)), pa.array((first + length).astype(np.int32)), pa.array(repeat)],
+        ["doc_id", "start", "end", "repeat"])
+
+
+def scan_groups(merge: bool):
+    """A scan of rows sorted by anchor, in batches of whole anchors."""
+
+    def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size, last = [], 0, None
+        for batch in batches:
+            anchor = batch.column("anchor").to_numpy()
+            sizes = np.concatenate([[0], np.cumsum(pc.binary_length(batch.column("bytes")).to_numpy(), dtype=np.int64)])
+            turns, at = np.flatnonzero(np.concatenate([[anchor[0] != last], anchor[1:] != anchor[:-1]])), 0
+            for turn in turns.tolist():
+                if size + sizes[turn] - sizes[at] >= BATCH_BYTES:
+                    yield scan(pa.Table.from_batches([*held, batch.slice(at, turn - at)]), merge)
+                    held, size, at = [], 0, turn
+            held.append(batch.slice(at))
+            size, last = size + sizes[-1] - sizes[at], anchor[-1]
+        if held:
+            yield scan(pa.Table.from_batches(held), merge)
+
+    return scanned
 
 
 def list_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,11 +160,13 @@ def list_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(rolling.span(at, at + LEAST).view(np.int64))], ["doc_id", "start", "string"])
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
+def repeated_spans(docs: DataFrame, merge: bool = True) -> DataFrame:
     """``doc_id, start, end, repeat``: occurrences (in bytes) of strings that occur more than once.
 
-    Rows with one ``repeat`` hold the same bytes. Together the spans cover every
-    byte of every repeated string of LEAST bytes.
+    Together the spans cover every byte of every repeated string of LEAST bytes.
+    With ``merge``, overlapping occurrences near one anchor are one row and
+    ``repeat`` means nothing; without it, rows with one ``repeat`` are all
+    occurrences of one maximal repeat (nested ones give many rows).
     """
     docs = docs.select("doc_id", "text").where("text IS NOT NULL")
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -177,7 +186,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                  .join(often.where("kinds > 1"), "anchor"), "surroundings").drop("total")
     scanned = (cut.where(F.col("kinds") <= GROUP).repartition("anchor").sortWithinPartitions("anchor")
                .select("doc_id", "anchor", "start", "bytes")
-               .mapInArrow(scan_groups, f"doc_id {kind}, start int, end int, repeat long"))
+               .mapInArrow(scan_groups(merge), f"doc_id {kind}, start int, end int, repeat long"))
     strings = (cut.where(F.col("kinds") > GROUP).select("doc_id", "start", "bytes")
                .mapInArrow(list_strings, f"doc_id {kind}, start int, string long"))
     twice = strings.groupBy("string").count().where("count > 1").select("string")
