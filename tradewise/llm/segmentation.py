@@ -30,7 +30,7 @@ from tradewise.llm.texts import pieces as cut
 MODEL = "piece_bpe_32k.model"
 N_BEST = 4
 BYTE_SCORE = -15.0
-CACHED_PARTS = 500_000
+CACHED_PARTS = 200_000
 CACHED_LENGTH = 40
 
 ALTERNATIVES = "array<struct<score:double,changes:array<struct<at:int,removed:int,pieces:array<int>>>>>"
