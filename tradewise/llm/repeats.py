@@ -28,8 +28,8 @@ from tradewise.llm.texts import BYTE_CODES, Rolling, Texts, mix, pieces
 
 LEAST = 400
 ANCHOR = 200
-GROUP = 2000
-BATCH_BYTES = 1 << 20
+GROUP = 1000
+BATCH_BYTES = 1 << 19
 
 
 def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -115,7 +115,7 @@ def scan(rows: pa.Table, merge: bool) -> pa.RecordBatch:
         edges = np.flatnonzero(np.diff(covered(start, length, begin[-1]).astype(np.int8), prepend=0, append=0))
         start, length, number = edges[::2], edges[1::2] - edges[::2], np.zeros(len(edges) // 2, np.int64)
     part = np.searchsorted(begin, start, "right") - 1
-    taken = rows.take(pa.array(part)).combine_chunks()
+    taken = rows.select(["doc_id", "anchor", "start"]).take(pa.array(part)).combine_chunks()
     first = taken["start"].to_numpy() + start - begin[part]
     repeat = mix(taken["anchor"].to_numpy().view(np.uint64) + number.astype(np.uint64)).view(np.int64)
     return pa.RecordBatch.from_arrays(
@@ -147,7 +147,7 @@ def scan_groups(merge: bool):
 
 def list_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Fingerprint of each string of LEAST bytes within given bytes."""
-    for batch in batches:
+    for batch in pieces(batches, "bytes"):
         texts = Texts(batch.column("bytes"))
         rolling = Rolling(BYTE_CODES[texts.data])
         counts = np.diff(texts.starts) - LEAST + 1
