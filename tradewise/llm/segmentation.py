@@ -30,7 +30,7 @@ from tradewise.llm.texts import pieces as cut
 MODEL = "piece_bpe_32k.model"
 N_BEST = 4
 BYTE_SCORE = -15.0
-CACHED_PARTS = 200_000
+CACHED_PARTS = 500_000
 CACHED_LENGTH = 40
 
 ALTERNATIVES = "array<struct<score:double,changes:array<struct<at:int,removed:int,pieces:array<int>>>>>"
@@ -223,6 +223,7 @@ def encode_texts(docs: DataFrame, model_path: str | None = None, n_best: int = N
                  pa.array(others, pa.list_(pa.struct([("score", pa.float64()), ("changes", pa.list_(change))]))),
                  pa.array([vocabulary.decode(i) == t for i, t in zip(ids, texts)])],
                 ["doc_id", "n_pieces", "pieces", "score", "alternatives", "round_trip"])
+        vocabulary.known.clear()  # the worker process lives on and may need the memory
 
     docs = docs.select("doc_id", "text")
     return docs.mapInArrow(encode, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_pieces long, "
