@@ -78,14 +78,14 @@ def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                      ["bucket", "texts"])
 
 
-def word_weights(docs: DataFrame) -> np.ndarray:
-    """Inverse document frequency by bucket over all texts; 0 for words in over STOP_SHARE of them."""
+def word_weights(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Inverse document frequency by bucket over all texts, and which words are in over STOP_SHARE of them."""
     counts = docs.select("text").mapInArrow(count_texts, "bucket long, texts long").groupBy("bucket").sum("texts")
     known = dict(map(tuple, counts.collect()))
     total = max(known.pop(-1, 0), 1)
     texts = np.zeros(BUCKETS)
     texts[list(known)] = list(known.values())
-    return np.where(texts > STOP_SHARE * total, 0.0, np.log((total + 1) / (texts + 1)))
+    return np.log((total + 2) / (texts + 1)), texts > STOP_SHARE * total
 
 
 def weighted(codes: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -118,12 +118,18 @@ def latent_basis(passages: DataFrame, weights: np.ndarray, active: np.ndarray) -
     return basis
 
 
-def latent_space(passages: DataFrame, weights: np.ndarray) -> Space | None:
-    """The space of one block of passages; None if none has a word that tells it apart."""
+def latent_space(passages: DataFrame, weights: np.ndarray, common: np.ndarray) -> Space | None:
+    """The space of one block of passages; None if none has a word that tells it apart.
+
+    Common words count only if a single passage has them: a passage copied into
+    very many texts makes its own words common.
+    """
     rows = passages.collect()
     _, owner, codes = word_codes(pa.array([r.text for r in rows], pa.string()))
     answers, of_answer, answer_codes = word_codes(pa.array([r.answer for r in rows], pa.string()))
-    active = np.unique(bucket_of(codes))
+    once = np.unique(owner * BUCKETS + bucket_of(codes)) % BUCKETS
+    weights = np.where(common & (np.bincount(once, minlength=BUCKETS) > 1), 0.0, weights)
+    active = np.unique(once)
     active = active[weights[active] > 0]
     if not len(active):
         return None
@@ -225,10 +231,10 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None).cast("string")
     passages = benchmark.where("trim(text) <> ''").select(F.col("item_id").cast("long"), "text", answer.alias("answer"))
     blocks = -(-passages.count() // BLOCK)
-    weights = word_weights(docs) if blocks else None
+    weights = word_weights(docs) if blocks else ()
     found = docs.sparkSession.createDataFrame([], schema)
     for block in range(blocks):
-        space = latent_space(passages.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block), weights)
+        space = latent_space(passages.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block), *weights)
         if space is not None and space.items:
             found = found.union(docs.mapInArrow(search(docs.sparkSession.sparkContext.broadcast(space)), schema))
     return found

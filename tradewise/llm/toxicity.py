@@ -29,6 +29,7 @@ CONFIDENCE = 3.0
 DRIFT = 0.1
 BINS = 400
 BIN_WIDTH = 0.25
+MOST_SURPRISE = 4.0
 
 
 class Model(NamedTuple):
@@ -172,9 +173,9 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Mode
 
 
 def surprise(value: np.ndarray, place: float, scale: float) -> np.ndarray:
-    """-log of the chance that a clean text reaches the value, under the Gumbel law."""
+    """-log of the chance that a clean text reaches the value, under the Gumbel law; no more than MOST_SURPRISE."""
     x = np.clip((value - place) / scale, -5, 500)
-    return np.where(x > 20, x, -np.log(np.maximum(-np.expm1(-np.exp(-np.minimum(x, 20))), 1e-300)))
+    return np.minimum(-np.log(-np.expm1(-np.exp(-np.minimum(x, 20)))), MOST_SURPRISE)
 
 
 def logistic(x: np.ndarray, label: np.ndarray, n: np.ndarray) -> tuple[float, float]:
