@@ -4,9 +4,10 @@ Reports over a trading ERP's invoices, credit notes, parties, products and
 warehouse stock, each written as a lazy DataFrame transformation so that
 Catalyst and adaptive execution plan it for the cluster it runs on.
 
-    from tradewise import TradeTables, reports
+    from tradewise import TradeTables
+    from tradewise.plans import receivables
     tables = TradeTables.load(spark, "/data/erp")
-    reports.receivables_by_customer(tables, category="Rice").show()
+    receivables.receivables_by_customer(tables, category="Rice").show()
 """
 
 from tradewise.schema import TABLE_SCHEMAS, TradeTables

@@ -15,14 +15,14 @@ from pyspark.sql.types import TimestampNTZType
 
 
 def parse_day(value) -> dt.date | None:
-    """A date parameter: None or '' means not given."""
+    """A date parameter: None or '' means not given; text must be a date and nothing else."""
     if value is None or (isinstance(value, str) and value.strip() == ""):
         return None
     if isinstance(value, dt.datetime):
         return value.date()
     if isinstance(value, dt.date):
         return value
-    return dt.date.fromisoformat(str(value).strip()[:10])
+    return dt.date.fromisoformat(str(value).strip())
 
 
 def parse_ts(value) -> dt.datetime | None:
@@ -49,18 +49,21 @@ def date_lit(value: dt.date) -> Column:
 def report_window(ts: Column | str, start, end) -> Column:
     """``start <= ts <= end + 1 day``: the midnight after ``end`` is included.
 
-    A missing start turns the window off; a missing end leaves it open.
+    A missing bound leaves that side open.
     """
     ts = F.col(ts) if isinstance(ts, str) else ts
     lo, hi = parse_day(start), parse_day(end)
-    if lo is None:
-        return F.lit(True)
-    cond = ts >= ts_lit(lo)
+    cond = F.lit(True) if lo is None else ts >= ts_lit(lo)
     if hi is not None:
         cond = cond & (ts <= ts_lit(hi + dt.timedelta(days=1)))
     return cond
 
 
+def started_window(ts: Column | str, start, end) -> Column:
+    """As :func:`report_window`, but without a start there is no window at all."""
+    return F.lit(True) if parse_day(start) is None else report_window(ts, start, end)
+
+
 def required_window(ts: Column | str, start, end) -> Column:
     """As :func:`report_window`, but both bounds must be given."""
     if parse_day(start) is None or parse_day(end) is None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+WHITE_SPACE = " \t\n\v\f\r\u00a0"
 DOC_KINDS = ("SI", "PI", "CN")  # sales invoice, purchase invoice, credit note
 
 
@@ -51,7 +52,7 @@ def contains(col: Column | str, term: object) -> Column:
 def same_text(col: Column | str, value: str) -> Column:
     """Equality ignoring case and surrounding white space (for party types)."""
     col = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(F.upper(F.trim(col)) == F.lit(value.strip().upper()), F.lit(False))
+    return F.coalesce(F.upper(F.trim(col, F.lit(WHITE_SPACE))) == F.lit(value.strip().upper()), F.lit(False))
 
 
 def is_sale_party(vendor_type: Column | str = "vendor_type") -> Column:

@@ -103,5 +103,7 @@ def orphan_key_audit(t: TradeTables) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("_k").isNull(), F.col("_n"))), zero).alias("null_keys"),
         F.coalesce(F.sum(F.when(orphan, F.col("_n"))), zero).alias("orphan_rows"),
         F.count(F.when(orphan, 1)).alias("distinct_orphan_keys"))
+    names = t.spark.createDataFrame([(f"{r[0]}.{r[2]}->{r[5]}",) for r in references], "reference string")
+    out = names.join(out, "reference", "left").na.fill(0)
     return conform(out, "reference string, rows_checked bigint, null_keys bigint, orphan_rows bigint, "
                         "distinct_orphan_keys bigint")

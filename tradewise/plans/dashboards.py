@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradewise.functions.dates import date_lit, midnight_window, on_or_before, parse_day
 from tradewise.operators import documents as docs
 from tradewise.operators.credits import first_pair_per_invoice, with_credits, zero_if_null
 from tradewise.operators.paging import conform
@@ -25,13 +24,10 @@ def daily_kpi_history(t: TradeTables, start=None, end=None) -> DataFrame:
     restrict the days computed (``end`` inclusive).
     """
     window = None
-    if start is not None:
-        from tradewise.functions.dates import parse_day, ts_lit
-        import datetime as dt
-
-        window = F.col("invoice_date") >= ts_lit(parse_day(start))
+    if start is not None or end is not None:
+        window = midnight_window("invoice_date", start, None)
         if end is not None:
-            window = window & (F.col("invoice_date") < ts_lit(parse_day(end) + dt.timedelta(days=1)))
+            window = window & on_or_before("invoice_date", end)
     hdr = docs.headers(t, "SI", where=window, cols=("invoice_id", "invoice_date", "active", "net_amount",
                                                     "paid_amount"))
     hdr = hdr.withColumn("sales_day", F.to_date("invoice_date"))
@@ -61,34 +57,25 @@ def daily_kpi_history(t: TradeTables, start=None, end=None) -> DataFrame:
 def write_daily_kpi_history(t: TradeTables, path: str, start=None, end=None) -> None:
     """Write the history table at ``path``, one partition per month.
 
-    With ``start``/``end`` only those days are recomputed: the months they
-    touch are rebuilt from the fresh days plus the stored days outside the
-    range, and only those month partitions are replaced. The merged rows are
-    checkpointed first, because they are read from the partitions about to be
-    overwritten.
+    With ``start``/``end`` only those days are recomputed and the stored days
+    outside the range are kept. The table has one row per day, so it is written
+    anew as a whole: days and months that no longer have sales disappear. The
+    rows are checkpointed first, because they are read from the table about to
+    be overwritten.
     """
     spark = t.spark
     fresh = daily_kpi_history(t, start, end).withColumn("month", F.date_format("sales_day", "yyyy-MM"))
-    writer_conf = "spark.sql.sources.partitionOverwriteMode"
-    if start is not None and _exists(spark, path):
-        from tradewise.functions.dates import parse_day
-
-        lo = parse_day(start)
-        hi = parse_day(end) if end is not None else None
-        keep_old = F.col("sales_day") < F.lit(lo.isoformat()).cast("date")
+    if (start is not None or end is not None) and _exists(spark, path):
+        lo, hi = parse_day(start), parse_day(end)
+        outside = F.lit(False)
+        if lo is not None:
+            outside = outside | (F.col("sales_day") < date_lit(lo))
         if hi is not None:
-            keep_old = keep_old | (F.col("sales_day") > F.lit(hi.isoformat()).cast("date"))
-        months = fresh.select("month").distinct()
-        stored = (spark.read.parquet(path).join(months, "month", "left_semi").filter(keep_old)
-                  .select(*fresh.columns))
+            outside = outside | (F.col("sales_day") > date_lit(hi))
+        stored = spark.read.parquet(path).filter(outside).select(*fresh.columns)
         fresh = fresh.unionByName(stored).checkpoint(eager=True)
-    previous = spark.conf.get(writer_conf, None)
-    spark.conf.set(writer_conf, "dynamic")
-    try:
-        (fresh.repartition("month").write.mode("overwrite").partitionBy("month").parquet(path))
-    finally:
-        if previous is not None:
-            spark.conf.set(writer_conf, previous)
+    (fresh.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "static")
+          .partitionBy("month").parquet(path))
 
 
 def _exists(spark, path: str) -> bool:
@@ -105,37 +92,16 @@ def _sales_lines(t: TradeTables) -> DataFrame:
     return hdr.join(t.invoice_lines.select("invoice_id", "product_id"), "invoice_id")
 
 
-# Groups with fewer distinct values than this are counted exactly: for small
-# groups a single register collision of a sketch can move the estimate by more
-# than the promised 5%, and up to this size an exact two-level count (partial
-# de-duplication map-side, then a count) is also cheaper than a fine sketch,
-# whose wide buffer is updated row by row without generated code.
-EXACT_BELOW = 100_000
-COARSE_RSD = 0.05
+# Sketches of 2^14 registers: a standard error under 1%, and nearly exact for small groups.
+SKETCH_BITS = 14
 
 
-def _estimate(df: DataFrame, keys: list, counted: dict, rsd: float) -> DataFrame:
-    """Distinct counts per group: HyperLogLog++ for large groups, exact for small ones.
+def _estimate(column: str) -> F.Column:
+    """Distinct values of a column, by one sketch per group that merges map-side."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, SKETCH_BITS)).cast("double")
 
-    A coarse sketch (small buffers, cheap) first sorts the groups. Large
-    groups get a fine sketch (``rsd``), which merges map-side so no group's
-    rows meet in one task. Small groups are counted exactly, where the exact
-    count is cheap and a sketch could miss the 5% bound. Both group lists are
-    bounded by the calendar, so they are broadcast; an empty list is pruned
-    at run time.
-    """
-    coarse = df.groupBy(*keys).agg(*[F.approx_count_distinct(c, COARSE_RSD).alias(n) for n, c in counted.items()])
-    small_cond = reduce(lambda a, b: a | b, [F.col(n) < EXACT_BELOW for n in counted])
-    small = F.broadcast(coarse.filter(small_cond).select(*keys))
-    large = F.broadcast(coarse.filter(~small_cond).select(*keys))
-    exact = (df.join(small, keys, "left_semi").groupBy(*keys)
-               .agg(*[F.count_distinct(c).cast("double").alias(n) for n, c in counted.items()]))
-    fine = (df.join(large, keys, "left_semi").groupBy(*keys)
-              .agg(*[F.approx_count_distinct(c, rsd).cast("double").alias(n) for n, c in counted.items()]))
-    return exact.unionByName(fine)
-
-
-def approx_monthly_kpis(t: TradeTables, rsd: float = 0.01) -> DataFrame:
+
+def approx_monthly_kpis(t: TradeTables) -> DataFrame:
     """Distinct sales invoices, customers and products per month, estimated.
 
     Estimates stay within 5% of the exact counts (see :func:`_estimate`).
@@ -143,15 +109,16 @@ def approx_monthly_kpis(t: TradeTables, rsd: float = 0.01) -> DataFrame:
     df = _sales_lines(t).select(F.year("invoice_date").alias("sales_year"),
                                 F.month("invoice_date").alias("sales_month"),
                                 "invoice_id", "vendor_id", "product_id")
-    out = _estimate(df, ["sales_year", "sales_month"],
-                    {"invoices_est": "invoice_id", "customers_est": "vendor_id", "products_est": "product_id"}, rsd)
+    out = df.groupBy("sales_year", "sales_month").agg(
+        _estimate("invoice_id").alias("invoices_est"), _estimate("vendor_id").alias("customers_est"),
+        _estimate("product_id").alias("products_est"))
     return conform(out, "sales_year int, sales_month int, invoices_est double, customers_est double, "
                         "products_est double")
 
 
-def approx_daily_products_sold(t: TradeTables, rsd: float = 0.01) -> DataFrame:
+def approx_daily_products_sold(t: TradeTables) -> DataFrame:
     """Distinct products on each day's sales invoices, estimated within 5%."""
     df = (_sales_lines(t).filter(F.col("product_id").isNotNull())
           .select(F.to_date("invoice_date").alias("sales_day"), "product_id"))
-    out = _estimate(df, ["sales_day"], {"products_est": "product_id"}, rsd)
+    out = df.groupBy("sales_day").agg(_estimate("product_id").alias("products_est"))
     return conform(out, "sales_day date, products_est double")

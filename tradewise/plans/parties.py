@@ -15,12 +15,15 @@ BALANCE_ROWS = ("vendor_id bigint, vendor_name string, currency string, total_ne
 
 
 def _balances(hdr: DataFrame, t: TradeTables, party: DataFrame, last: str) -> DataFrame:
-    df = hdr.join(party, "vendor_id").join(docs.currencies(t), "currency_id")
-    out = df.groupBy("vendor_id", "vendor_name", "currency").agg(
+    # Sum by id first, so that a party with very many documents is combined before any shuffle.
+    sums = hdr.groupBy("vendor_id", "currency_id").agg(
         F.sum("net_amount").alias("total_net_amount"),
         F.count(F.lit(1)).alias("total_invoices"),
         F.sum("paid_amount").alias("total_paid_amount"),
         F.sum(F.col("net_amount") - F.col("paid_amount")).alias(last))
+    df = sums.join(party, "vendor_id").join(docs.currencies(t), "currency_id")
+    out = df.groupBy("vendor_id", "vendor_name", "currency").agg(
+        *(F.sum(c).alias(c) for c in ("total_net_amount", "total_invoices", "total_paid_amount", last)))
     return conform(out, BALANCE_ROWS.format(last=last))
 
 

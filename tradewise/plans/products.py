@@ -17,6 +17,7 @@ QTY_ROWS = "product_name string, total_quantity decimal(28,2)"
 def _sales_qty_by_name(t: TradeTables, window, product="") -> DataFrame:
     hdr = docs.headers(t, "SI", where=window, cols=("invoice_id",))
     df = docs.header_lines(hdr, t, line_cols=("invoice_detail_id", "product_id", "qty"))
+    df = df.groupBy("product_id").agg(F.sum("qty").alias("qty"))
     df = df.join(t.products.select("product_id", "product_name"), "product_id")
     df = df.filter(contains("product_name", product))
     return df.groupBy("product_name").agg(F.sum("qty").alias("total_quantity"))
@@ -52,10 +53,10 @@ def top_products_by_party_type(t: TradeTables, start="2024-01-01", end="2024-03-
                        cols=("invoice_id", "vendor_id", "invoice_date"))
     party = t.parties.filter(same_text("vendor_type", vendor_type)).select("vendor_id", "vendor_type")
     df = docs.header_lines(hdr.join(party, "vendor_id"), t, line_cols=("invoice_detail_id", "product_id", "qty"))
-    df = (df.join(t.products.select("product_id", "product_name"), "product_id")
-            .filter(contains("product_name", product)))
-    out = df.groupBy("product_id", "product_name", F.col("vendor_type").alias("transaction_type")).agg(
+    sums = df.groupBy("product_id", F.col("vendor_type").alias("transaction_type")).agg(
         F.sum("qty").alias("total_sold_quantity"), F.max("invoice_date").alias("last_sale_date"))
+    out = (sums.join(t.products.select("product_id", "product_name"), "product_id")
+               .filter(contains("product_name", product)))
     return conform(out, "product_id bigint, product_name string, transaction_type string, "
                         "total_sold_quantity decimal(28,2), last_sale_date timestamp_ntz")
 
@@ -69,10 +70,11 @@ def top_products_by_month(t: TradeTables, k: int = 10) -> DataFrame:
     """
     hdr = docs.headers(t, "SI", cols=("invoice_id", "invoice_date"))
     df = docs.header_lines(hdr, t, line_cols=("invoice_detail_id", "product_id", "qty"))
+    months = ["sales_year", "sales_month"]
+    df = df.groupBy(F.year("invoice_date").alias("sales_year"), F.month("invoice_date").alias("sales_month"),
+                    "product_id").agg(F.sum("qty").alias("qty"))
     df = df.join(t.products.select("product_id", "product_name"), "product_id")
-    per_month = df.groupBy(F.year("invoice_date").alias("sales_year"),
-                           F.month("invoice_date").alias("sales_month"), "product_name").agg(
-        F.sum("qty").alias("total_quantity"))
+    per_month = df.groupBy(*months, "product_name").agg(F.sum("qty").alias("total_quantity"))
     rank = Window.partitionBy("sales_year", "sales_month").orderBy(
         F.col("total_quantity").desc(), F.col("product_name").asc_nulls_last())
     out = per_month.withColumn("product_rank", F.row_number().over(rank)).filter(

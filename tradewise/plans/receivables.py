@@ -22,7 +22,7 @@ from tradewise.functions.dates import (
     days_until,
     on_day,
     on_or_before,
-    report_window,
+    started_window,
 )
 from tradewise.functions.taxonomy import type_filter
 from tradewise.functions.text import contains
@@ -115,7 +115,7 @@ def receivables_by_invoice(t: TradeTables, start="2024-01-01", end="2024-06-30",
     An invoice with credited and uncredited lines gives several rows; equal
     rows collapse. Pages are ordered by vendor_id.
     """
-    df = _star_lines(t, report_window("invoice_date", start, end))
+    df = _star_lines(t, started_window("invoice_date", start, end))
     out = _netted_invoice_rows(with_credits(df, t), paid_null_as_zero=True)
     return paginate(out, [("vendor_id", True)], page, page_size)
 
@@ -123,7 +123,7 @@ def receivables_by_invoice(t: TradeTables, start="2024-01-01", end="2024-06-30",
 def receivables_by_invoice_search(t: TradeTables, start="2014-01-01", end="2024-06-01", customer="",
                                   invoice_id="128", invoice_code="") -> DataFrame:
     """:func:`receivables_by_invoice` narrowed by customer, invoice id and code searches."""
-    df = _star_lines(t, report_window("invoice_date", start, end))
+    df = _star_lines(t, started_window("invoice_date", start, end))
     df = _invoice_searches(df, customer, invoice_id, invoice_code)
     return _netted_invoice_rows(with_credits(df, t), paid_null_as_zero=True)
 
@@ -174,14 +174,14 @@ def receivables_total(t: TradeTables) -> DataFrame:
 
 def receivables_total_in_range(t: TradeTables, start="2023-01-01", end="2023-12-31") -> DataFrame:
     """Total net and receivable of sales invoices in a window (none: all time)."""
-    firsts = _first_pairs(_plain_lines(t, report_window("invoice_date", start, end)), t,
+    firsts = _first_pairs(_plain_lines(t, started_window("invoice_date", start, end)), t,
                           ["invoice_detail_id", "credit_line_id", "net_amount", "paid_amount",
                            "note_net", "note_paid"])
     return _totals(firsts)
 
 
 def _filtered_customer_lines(t: TradeTables, category, segment, city, start, end, customer) -> DataFrame:
-    window = report_window("invoice_date", start, end)
+    window = started_window("invoice_date", start, end)
 
     def by_type(hdr: DataFrame) -> DataFrame:
         return (hdr.join(docs.transaction_types(t), "transaction_type_id")
@@ -244,7 +244,7 @@ def _filtered_totals(t: TradeTables, window, category, segment, city, city_as_su
 def receivables_total_filtered(t: TradeTables, category="Rice", segment="", city="", start=None,
                                end=None) -> DataFrame:
     """Grand total of sales invoice receivables under transaction-type and date filters."""
-    return _filtered_totals(t, report_window("invoice_date", start, end), category, segment, city,
+    return _filtered_totals(t, started_window("invoice_date", start, end), category, segment, city,
                             city_as_suffix=False)
 
 
@@ -346,7 +346,7 @@ def payables_aging_by_supplier(t: TradeTables, as_of="2024-12-31") -> DataFrame:
               .withColumn("days_category", age_bucket(days_until("invoice_date", as_of)))
               .groupBy("vendor_id", "currency", "days_category")
               .agg(F.count(F.lit(1)).alias("invoices"), F.sum(outstanding).alias("outstanding_amount")))
-    return conform(out, AGING_ROWS)
+    return conform(out, AGING_ROWS.replace("decimal(30,2)", "decimal(29,2)"))
 
 
 def credit_note_ratio_by_customer(t: TradeTables) -> DataFrame:

@@ -59,6 +59,10 @@ def validate(name: str, params: dict) -> dict:
                 value = int(value)
             except (TypeError, ValueError) as exc:
                 raise ReportError(f"{key}={value!r} is not a whole number") from exc
+        if isinstance(allowed[key], bool) and not isinstance(value, bool):
+            if str(value).lower() not in ("true", "false"):
+                raise ReportError(f"{key}={value!r} is neither true nor false")
+            value = str(value).lower() == "true"
         clean[key] = value
     return clean
 

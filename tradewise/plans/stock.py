@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradewise.functions.dates import age_bucket, days_until, report_window
+from tradewise.functions.dates import age_bucket, days_until, report_window, started_window
 from tradewise.functions.text import contains
 from tradewise.operators import documents as docs
 from tradewise.operators.fifo import retained_layers, unit_cost
@@ -19,8 +19,8 @@ WAREHOUSE_SALES_ROWS = ("product_id bigint, product_code string, product_name st
 
 
 def _window_lines(t: TradeTables, start, end, hdr_cols=("invoice_id",),
-                  line_cols=("invoice_detail_id", "product_id", "qty")) -> DataFrame:
-    hdr = docs.headers(t, None, where=report_window("invoice_date", start, end), cols=hdr_cols)
+                  line_cols=("invoice_detail_id", "product_id", "qty"), window=started_window) -> DataFrame:
+    hdr = docs.headers(t, None, where=window("invoice_date", start, end), cols=hdr_cols)
     return docs.header_lines(hdr, t, line_cols=line_cols)
 
 
@@ -164,7 +164,7 @@ def fifo_layers_all_products(t: TradeTables, as_of="2024-12-31") -> DataFrame:
 
 def _idle_lines(t: TradeTables, start, end) -> DataFrame:
     """Latest document date per active, working product and known segment in the window."""
-    df = _window_lines(t, start, end, hdr_cols=("invoice_id", "invoice_date"),
+    df = _window_lines(t, start, end, window=report_window, hdr_cols=("invoice_id", "invoice_date"),
                        line_cols=("invoice_detail_id", "product_id", "segment_id"))
     prod = docs.products(t).filter(F.col("product_active") & F.col("is_working"))
     latest = df.groupBy("product_id", "segment_id").agg(F.max("invoice_date").alias("last_invoice_date"))

@@ -71,10 +71,9 @@ def snapshot(spark: SparkSession, store: str, report_name: str, params: dict, co
                     if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{folder}/{v}/_SUCCESS"))]
         if complete:
             latest = complete[-1]
-            stored = spark.read.parquet(f"{folder}/{latest}")
-            taken = stored.select("computed_at").first()
-            if taken is not None and now - taken[0] < max_age:
-                return stored
+            taken = dt.datetime.strptime(latest[3:].split("-")[0], "%Y%m%dT%H%M%S%f")
+            if now - taken < max_age:
+                return spark.read.parquet(f"{folder}/{latest}")
     rows = compute()
     stamped = rows.select(F.lit(report_name).alias("report_name"), F.lit(key).alias("params"),
                           F.lit(now.isoformat(sep=" ")).cast(TimestampNTZType()).alias("computed_at"),

@@ -31,13 +31,12 @@ from tradewise.schema import TABLE_SCHEMAS
 def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
     """Stream the files of one table from ``folder`` (``<name>.parquet`` or ``<name>/``).
 
-    Files named ``<name>*.parquet`` directly in ``folder`` are picked up as
-    they appear, so an extract job can drop new slices next to the old ones.
+    Files and folders named ``<name>*.parquet`` are picked up as they appear, so an extract job can drop new slices next to the old ones.
     """
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def _hadoop(spark: SparkSession, path: str):
@@ -46,13 +45,14 @@ def _hadoop(spark: SparkSession, path: str):
     return jvm, hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def read_result(spark: SparkSession, target: str) -> DataFrame | None:
-    """The newest complete version of a result table written by these jobs."""
+def read_result(spark: SparkSession, target: str, before: int | None = None) -> DataFrame | None:
+    """The newest complete version of a result table, of batches under ``before`` if given."""
     jvm, hpath, fs = _hadoop(spark, target)
     if not fs.exists(hpath):
         return None
     versions = sorted(s.getPath().getName() for s in fs.listStatus(hpath)
-                      if s.getPath().getName().startswith("v="))
+                      if s.getPath().getName().startswith("v=")
+                      and (before is None or int(s.getPath().getName()[2:]) < before))
     complete = [v for v in versions if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{target}/{v}/_SUCCESS"))]
     return spark.read.parquet(f"{target}/{complete[-1]}") if complete else None
 
@@ -160,14 +160,14 @@ class FactRecompute:
     def _apply(self, facts: DataFrame, batch_id: int) -> None:
         periods_df = facts.select(*self.period_cols()).distinct()
         periods = [tuple(r) for r in periods_df.collect()]
-        previous = read_result(self.spark, self.target)
+        previous = read_result(self.spark, self.target, before=batch_id)
         if not periods:
             if previous is None:
                 _write_version(self.aggregate(facts.select("*", *self.period_cols()).limit(0)),
                                self.target, batch_id)
             return
         (facts.withColumn("stored_month", F.trunc("sales_day", "month")).withColumn("batch", F.lit(batch_id))
-              .repartition("stored_month")
+              .repartition("stored_month", F.pmod(F.hash("invoice_id"), F.lit(16)))
               .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
               .partitionBy("stored_month", "batch").parquet(self.store))
         stored = self.spark.read.parquet(self.store)
