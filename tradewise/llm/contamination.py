@@ -31,6 +31,7 @@ RANK = 256
 POWER_STEPS = 2
 BLOCK = 1000
 STEP = 32
+STEPS_AT_ONCE = 512
 STOP_SHARE = 0.1
 LEAST_COSINE = 0.45
 LEAST_COMMON = 0.6
@@ -70,8 +71,8 @@ def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums, n = np.zeros(BUCKETS, np.int64), 0
     for batch in pieces(batches, "text"):
         _, owner, codes = word_codes(batch.column("text"))
-        once = np.unique(owner * BUCKETS + bucket_of(codes))
-        sums += np.bincount(once % BUCKETS, minlength=BUCKETS)
+        seen = np.sort(owner * BUCKETS + bucket_of(codes))
+        sums += np.bincount(seen[np.diff(seen, prepend=-1) > 0] % BUCKETS, minlength=BUCKETS)
         n += batch.num_rows
     at = np.flatnonzero(sums)
     yield pa.RecordBatch.from_arrays([pa.array(np.append(at, -1)), pa.array(np.append(sums[at], n))],
@@ -163,6 +164,43 @@ def common_words(masks: dict[int, int], length: int, words: list[int]) -> int:
     return length - state.bit_count()
 
 
+def step_sums(basis: np.ndarray, rows: np.ndarray, step: np.ndarray, steps: int) -> np.ndarray:
+    """Sum of the basis rows of each step's words; ``step`` is sorted. Works on few steps at a time, to stay in cache."""
+    counts = np.bincount(step, minlength=steps)
+    first = np.cumsum(counts) - counts
+    sums = np.zeros((steps, basis.shape[1]), np.float32)
+    for low in range(0, steps, STEPS_AT_ONCE):
+        order = low + np.argsort(-counts[low:low + STEPS_AT_ONCE], kind="stable")
+        part = np.zeros((len(order), basis.shape[1]), np.float32)
+        for k in range(counts[order[0]]):
+            longer = order[:np.count_nonzero(counts[order] > k)]
+            part[:len(longer)] += basis[rows[first[longer] + k]]
+        sums[order] = part
+    return sums
+
+
+class Answers:
+    """The answer words of all passages, as one array with ``counts`` words for each passage."""
+
+    def __init__(self, items: list[Item]):
+        self.counts = np.array([len(item.answer) for item in items], np.int64)
+        self.first = np.cumsum(self.counts) - self.counts
+        codes = np.array([code for item in items for code in item.answer], np.uint64)
+        self.known, self.words = np.unique(codes, return_inverse=True)
+
+    def enough(self, codes: np.ndarray, item: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """Whether LEAST_ANSWER of an item's answer words occur in ``codes[low:high]``, for arrays of such cases."""
+        word = np.minimum(np.searchsorted(self.known, codes), len(self.known) - 1)
+        at = np.flatnonzero(self.known[word] == codes)
+        places = np.sort(word[at] * (len(codes) + 1) + at)
+        times = self.counts[item]
+        case = np.repeat(np.arange(len(item)), times)
+        wanted = self.words[np.arange(len(case)) + np.repeat(self.first[item] - np.cumsum(times) + times, times)]
+        wanted = wanted * (len(codes) + 1)
+        found = np.searchsorted(places, wanted + low[case]) < np.searchsorted(places, wanted + high[case])
+        return np.bincount(case[found], minlength=len(item)) >= LEAST_ANSWER * times
+
+
 def search(space: Space):
     """A scan of texts for the passages of one space."""
 
@@ -173,6 +211,8 @@ def search(space: Space):
             masks.append({})
             for i, word in enumerate(item.words):
                 masks[-1][word] = masks[-1].get(word, 0) | 1 << i
+        answers = Answers(s.items)
+        sizes = np.array([len(item.words) for item in s.items], np.int64)
         for batch in pieces(batches, "text"):
             texts, owner, codes = word_codes(batch.column("text"))
             counts = texts.per_text(owner)
@@ -184,28 +224,24 @@ def search(space: Space):
             found: dict[tuple[int, int], tuple[float, float, int]] = {}
             if len(at):
                 step = begin[owner[at]] + (at - first[owner[at]]) // STEP
-                edges = np.flatnonzero(np.diff(step, prepend=-1))
-                sums = np.zeros((int(steps.sum()) + 1, s.basis.shape[1]), np.float32)
-                sums[step[edges]] = np.add.reduceat(s.basis[row[at]], edges)
-                last = np.zeros(len(sums), bool)
-                last[(begin + steps - 1)[steps > 0]] = True
-                last[-1] = True
-                windows = sums[:-1] + np.where(last[:-1, None], 0, sums[1:])
+                windows = step_sums(s.basis, row[at], step, int(steps.sum()))
+                inner = np.ones(len(windows), bool)
+                inner[(begin + steps - 1)[steps > 0]] = False
+                inner = np.flatnonzero(inner)
+                windows[inner] += windows[inner + 1]
                 near = windows @ s.vectors.T
                 near /= np.maximum(np.linalg.norm(windows, axis=1), 1e-9)[:, None]
-                for window, i in zip(*np.nonzero(near >= LEAST_COSINE)):
-                    text = int(np.searchsorted(begin + steps, window, "right"))
-                    item = s.items[i]
-                    start = (int(window) - int(begin[text])) * STEP
-                    low = max(start - len(item.words), 0)
-                    words = codes[first[text] + low:first[text] + min(start + 2 * STEP + len(item.words),
-                                                                      int(counts[text]))].tolist()
-                    if len(item.answer.intersection(words)) < LEAST_ANSWER * len(item.answer):
-                        continue
-                    common = common_words(masks[i], len(item.words), words) / len(item.words)
+                window, item = np.nonzero(near >= LEAST_COSINE)
+                text = np.searchsorted(begin + steps, window, "right")
+                start = (window - begin[text]) * STEP
+                low = first[text] + np.maximum(start - sizes[item], 0)
+                high = first[text] + np.minimum(start + 2 * STEP + sizes[item], counts[text])
+                for case in np.flatnonzero(answers.enough(codes, item, low, high)).tolist():
+                    i, key = int(item[case]), (int(text[case]), int(item[case]))
+                    common = common_words(masks[i], int(sizes[i]), codes[low[case]:high[case]].tolist()) / int(sizes[i])
                     if common >= LEAST_COMMON:
-                        found[text, i] = max(found.get((text, i), (0.0, 0.0, 0)),
-                                             (common, float(near[window, i]), -start))
+                        found[key] = max(found.get(key, (0.0, 0.0, 0)),
+                                         (common, float(near[window[case], i]), -int(start[case])))
             keys = list(found)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array([t for t, _ in keys], pa.int64())),
