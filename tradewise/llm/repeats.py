@@ -23,7 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewise.llm.components import stored
-from tradewise.llm.suffixes import common_prefixes, covered, maximal_repeats, occurrences, suffix_order
+from tradewise.llm.suffixes import (
+    common_prefixes, covered, longest_repeats, maximal_repeats, occurrences, suffix_order,
+)
 from tradewise.llm.texts import BYTE_CODES, Rolling, Texts, mix, pieces
 
 LEAST = 400
@@ -86,10 +88,10 @@ def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["doc_id", "anchor", "start", "bytes"])
 
 
-def repeats_within(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def repeats_within(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Maximal repeats of at least LEAST bytes in the parts, each followed by one byte to end it.
 
-    Gives the number of the repeat, start and length of every occurrence, and where parts begin.
+    Gives the repeats, the order of the suffixes that they refer to, and where parts begin.
     """
     data = np.frombuffer(b"\0".join([*parts, b""]), np.uint8)
     ends = np.cumsum([len(p) + 1 for p in parts]) - 1
@@ -103,17 +105,19 @@ def repeats_within(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarr
     order = suffix_order(keys, 8, ends[np.searchsorted(ends, at)] - at < 8)
     left = np.concatenate([codes[-1:], codes[:-1]])
     repeats = maximal_repeats(order, common_prefixes(order, Rolling(codes), LEAST), left)
-    start, length = occurrences(repeats, order)
-    return (np.repeat(np.arange(len(repeats)), repeats[:, 2] - repeats[:, 1]), start, length,
-            np.concatenate([[0], ends + 1]))
+    return repeats, order, np.concatenate([[0], ends + 1])
 
 
 def scan(rows: pa.Table, merge: bool) -> pa.RecordBatch:
     """Occurrences of the repeats among some surroundings; merged, the runs that they cover."""
-    number, start, length, begin = repeats_within(rows["bytes"].to_pylist())
+    repeats, order, begin = repeats_within(rows["bytes"].to_pylist())
     if merge:
-        edges = np.flatnonzero(np.diff(covered(start, length, begin[-1]).astype(np.int8), prepend=0, append=0))
+        inside = covered(order, longest_repeats(repeats, len(order)), begin[-1])
+        edges = np.flatnonzero(np.diff(inside.astype(np.int8), prepend=0, append=0))
         start, length, number = edges[::2], edges[1::2] - edges[::2], np.zeros(len(edges) // 2, np.int64)
+    else:
+        start, length = occurrences(repeats, order)
+        number = np.repeat(np.arange(len(repeats)), repeats[:, 2] - repeats[:, 1])
     part = np.searchsorted(begin, start, "right") - 1
     taken = rows.select(["doc_id", "anchor", "start"]).take(pa.array(part)).combine_chunks()
     first = taken["start"].to_numpy() + start - begin[part]

@@ -41,7 +41,7 @@ def suffix_order(keys: np.ndarray, width: int = 1, single: np.ndarray | None = N
             return order
         at = order[slots]
         first, second = rank[at], rank[np.minimum(at + step, n)]
-        by = np.lexsort((second, first))
+        by = np.argsort(first * (n + 1) + second)  # suffixes that tie here are ordered by a later step
         order[slots], first, second = at[by], first[by], second[by]
         fresh = np.ones(len(slots), bool)
         fresh[1:] = (first[1:] != first[:-1]) | (second[1:] != second[:-1])
@@ -105,6 +105,14 @@ def occurrences(repeats: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.
     return order[slots], np.repeat(repeats[:, 0], counts)
 
 
+def longest_repeats(repeats: np.ndarray, n: int) -> np.ndarray:
+    """Length of the longest given repeat that starts at each slot, without listing nested occurrences."""
+    longest = np.zeros(n, np.int64)
+    for length, low, high in repeats[np.argsort(repeats[:, 0], kind="stable")].tolist():
+        longest[low:high] = length
+    return longest
+
+
 def covered(starts: np.ndarray, lengths: np.ndarray, n: int) -> np.ndarray:
     """Which of n positions lie in at least one span."""
     change = np.bincount(starts, minlength=n + 1) - np.bincount(starts + lengths, minlength=n + 1)
