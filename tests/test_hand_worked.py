@@ -1,10 +1,12 @@
 """Reports on a small hand-worked example, checked against figures worked out by hand."""
 
+from dataclasses import replace
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from tradewise.plans import parties, products, receivables, sales, stock
+from tests.conftest import D, T, frame
+from tradewise.plans import audits, parties, products, receivables, sales, stock
 
 
 def rows(df, *cols):
@@ -169,3 +171,125 @@ def test_credit_note_ratio(hand):
     assert got == [(1, 1, Decimal("300.00"), Decimal("40.00")), (2, 2, Decimal("500.00"), Decimal("200.00"))]
     ratios = {r.vendor_id: r.credit_ratio for r in receivables.credit_note_ratio_by_customer(hand).collect()}
     assert abs(ratios[1] - 40 / 300) < 1e-12 and ratios[2] == 0.4
+
+
+YEAR = ("2024-01-01", "2024-12-31")
+
+
+def test_products_sold_on_day(hand):
+    assert sales.products_sold_on_day(hand, "2024-01-10").first().total_products == 2
+    assert sales.products_sold_on_day(hand, "2024-01-11").first().total_products == 0
+
+
+def test_invoice_counts_by_month_leave_out_inactive(hand):
+    got = rows(sales.invoice_counts_by_month(hand, 2024, "Compressor", ""), "transaction_month",
+               "compressor_invoices", "total_invoices")
+    assert got == [(1, 1, 1), (2, 0, 1)]
+
+
+def test_customer_and_product_kpis(hand):
+    r = sales.customer_kpis(hand, "Compressor", "", *YEAR).first()
+    assert (r.compressor_customers, r.total_number_of_customers) == (1, 2)
+    r = sales.product_kpis(hand, "Compressor", "", *YEAR).first()
+    assert (r.compressor_products, r.total_number_of_products) == (2, 3)
+
+
+def test_customer_product_sales(hand):
+    got = rows(sales.customer_product_sales(hand, 1, *YEAR), "product_id", "product_name", "warehouse",
+               "invoice_code", "total_quantity_sold", "total_sales_amount")
+    assert got == [(10, "Air Filter", "AT-KHI", "SI-101", Decimal("2.00"), Decimal("200.00")),
+                   (20, "Breaker", "ABB-LHR", "SI-101", Decimal("1.00"), Decimal("100.00"))]
+
+
+def test_trade_lines_by_party_type_and_product(hand):
+    bought = sales.trade_lines(hand, vendor_type=" purchase")
+    assert rows(bought, "product_id", "total_amount") == [
+        (10, Decimal("60.00")), (30, Decimal("130.00")), (30, Decimal("140.00"))]
+    sold = sales.trade_lines(hand, vendor_type="Sale", product="breaker")
+    assert rows(sold, "vendor_name", "total_amount") == [
+        ("Alpha", Decimal("40.00")), ("Alpha", Decimal("100.00")), ("Beta", Decimal("500.00"))]
+
+
+def test_trade_lines_merge_equal_lines(hand):
+    again = frame(hand.spark, "invoice_lines", [(12, 302, 10, 1, D(5), D(12), D(60), D(60), None)])
+    more = replace(hand, invoice_lines=hand.invoice_lines.unionByName(again))
+    assert rows(sales.trade_lines(more, vendor_type="Purchase", product="air"), "total_amount") == [
+        (Decimal("120.00"),)]
+
+
+def test_top_products_by_party_type(hand):
+    got = rows(products.top_products_by_party_type(hand), "product_name", "total_sold_quantity", "last_sale_date")
+    assert got == [("Air Filter", Decimal("5.00"), T("2024-01-31")), ("Valve", Decimal("20.00"), T("2024-01-31"))]
+
+
+def test_top_products_lifetime(hand):
+    got = {r.product_name: r.total_sold_quantity for r in products.top_products_lifetime(hand).collect()}
+    assert got == {"Air Filter": Decimal("5.00"), "Breaker": Decimal("7.00"), "Valve": None}
+
+
+def test_warehouse_product_revenue(hand):
+    got = rows(stock.warehouse_product_revenue(hand, product="filter"), "warehouse_code",
+               "overtime_sold_quantities", "total_sales_amount", "max_sales_amount", "min_sales_amount")
+    figures = (Decimal("8.00"), Decimal("360.00"), Decimal("200.00"), Decimal("60.00"))
+    assert got == [("KHI", *figures), ("LHR", *figures)]
+
+
+def test_customer_balances_cover_all_active_documents(hand):
+    got = rows(parties.customer_balances(hand), "vendor_name", "total_invoices", "total_net_amount",
+               "total_paid_amount", "remaining_amount")
+    assert got == [("Alpha", 2, Decimal("374.00"), Decimal("100.00"), Decimal("274.00")),
+                   ("Beta", 3, Decimal("770.00"), Decimal("0.00"), Decimal("220.00"))]
+
+
+def test_document_balances_count_no_payment_as_nothing_paid(hand):
+    got = rows(receivables.document_balances(hand, customer="gamma"), "invoice_id", "total_amount",
+               "total_paid_amount", "total_receivables")
+    assert got == [(302, Decimal("330.00"), Decimal("0.00"), Decimal("330.00"))]
+
+
+def test_aging_by_supplier(hand):
+    got = rows(receivables.payables_aging_by_supplier(hand, "2024-02-10"), "outstanding_amount", "invoices")
+    assert got == [(Decimal("0.00"), 1), (Decimal("330.00"), 1)]
+
+
+def test_idle_stock_by_segment_needs_stock(hand):
+    got = rows(stock.stock_idle_by_segment(hand, "2024-03-31"), "product_id", "days_since_last_transaction",
+               "total_bal_qty")
+    assert got == [(10, 0, Decimal("3.00")), (10, 0, Decimal("5.00")), (30, 60, Decimal("5.00"))]
+
+
+def test_orphan_keys(hand):
+    odd = frame(hand.spark, "stock", [(99, 1, D(1), D(0), D(1)), (99, 2, D(1), D(0), D(1)),
+                                      (None, 1, D(1), D(0), D(1))])
+    t = replace(hand, stock=hand.stock.unionByName(odd), stock_ledger=hand.stock_ledger.limit(0))
+    got = {r[0]: tuple(r)[1:] for r in audits.orphan_key_audit(t).collect()}
+    assert len(got) == 12
+    assert got["stock.product_id->products"] == (7, 1, 2, 1)
+    assert got["invoice_lines.credited_detail_id->invoice_lines"] == (11, 8, 0, 0)
+    assert got["stock_ledger.vendor_id->parties"] == (0, 0, 0, 0)
+
+
+def test_stock_balance_check(hand):
+    assert stock.stock_balance_check(hand).count() == 0
+    odd = frame(hand.spark, "stock", [(99, 1, D(10), D(5), D(4)), (10, 9, D(1), D(0), None)])
+    got = rows(stock.stock_balance_check(replace(hand, stock=hand.stock.unionByName(odd))), "product_id",
+               "bal_missing", "bal_mismatch", "unknown_product", "unknown_warehouse")
+    assert got == [(10, True, False, False, True), (99, False, True, True, False)]
+
+
+def test_header_line_reconciliation(hand):
+    assert audits.header_line_reconciliation(hand).count() == 0
+    bare = frame(hand.spark, "invoices", [(999, "SI-999", T("2024-01-01"), 1, 1, 1, D(5), D(0), D(5), None, True,
+                                           None)])
+    got = audits.header_line_reconciliation(replace(hand, invoices=hand.invoices.unionByName(bare)))
+    assert rows(got, "invoice_id", "line_count", "lines_amount") == [(999, 0, None)]
+
+
+def test_credit_note_audit(hand):
+    assert audits.credit_note_audit(hand).count() == 0
+    odd = frame(hand.spark, "invoice_lines", [(i, 201, 20, 2, D(1), D(70), D(70), D(70), credited)
+                                              for i, credited in ((12, 2), (13, None), (14, 77), (15, 8))])
+    got = audits.credit_note_audit(replace(hand, invoice_lines=hand.invoice_lines.unionByName(odd)))
+    assert rows(got, "invoice_detail_id", "problem") == [
+        (5, "over_credit"), (12, "over_credit"), (13, "no_reference"), (14, "unknown_line"),
+        (15, "not_a_sales_line")]

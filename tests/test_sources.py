@@ -1,20 +1,17 @@
 """Source helpers that need no database or network."""
 
-from tradewise.sources.jdbc import SPLIT_KEYS, erp_query
-from tradewise.schema import TABLE_SCHEMAS
-
-
-def test_erp_query_maps_source_names_to_ours():
-    q = erp_query("stock_ledger")
-    assert q.startswith("(SELECT VendorId AS vendor_id, ProductId AS product_id, WareHouseId AS warehouse_id")
-    assert q.endswith("FROM Trade_StockValuationLedger) src")
-    assert "reference_invoice__Detailid AS credited_detail_id" in erp_query("invoice_lines")
-    assert erp_query("segments") == "(SELECT segment_id, description FROM Accounts_Segment) src"
-
-
-def test_split_keys_are_our_column_names():
-    for table, key in SPLIT_KEYS.items():
-        assert key in TABLE_SCHEMAS[table].fieldNames()
+from tradewise.sources.jdbc import SourceNames, source_query
+
+
+def test_source_query_maps_source_names_to_ours():
+    # Names made up for the test.
+    source = SourceNames(tables={"stock_ledger": "Moves"},
+                         columns={"stock_ledger": {"vendor_id": "Party", "qty": "Pieces"}},
+                         split_by={"stock_ledger": "MoveNo"})
+    assert source_query("stock_ledger", source) == (
+        "(SELECT Party AS vendor_id, product_id, warehouse_id, movement_type, Pieces AS qty, amount, "
+        "MoveNo AS split_key FROM Moves) src")
+    assert source_query("segments", source) == "(SELECT segment_id, description FROM segments) src"
 
 
 def test_command_line_parses_parameters():

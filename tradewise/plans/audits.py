@@ -61,49 +61,54 @@ def credit_note_audit(t: TradeTables) -> DataFrame:
                         "problem string")
 
 
+# Every reference between tables: source table and column, target table and its key.
+REFERENCES = (
+    ("invoices", "vendor_id", "parties", "vendor_id"),
+    ("invoices", "currency_id", "currencies", "currency_id"),
+    ("invoices", "transaction_type_id", "transaction_types", "transaction_type_id"),
+    ("invoice_lines", "invoice_id", "invoices", "invoice_id"),
+    ("invoice_lines", "product_id", "products", "product_id"),
+    ("invoice_lines", "segment_id", "segments", "segment_id"),
+    ("invoice_lines", "credited_detail_id", "invoice_lines", "invoice_detail_id"),
+    ("stock", "product_id", "products", "product_id"),
+    ("stock", "warehouse_id", "warehouses", "warehouse_id"),
+    ("stock_ledger", "vendor_id", "parties", "vendor_id"),
+    ("stock_ledger", "product_id", "products", "product_id"),
+    ("stock_ledger", "warehouse_id", "warehouses", "warehouse_id"),
+)
+
+
+def _reference_keys(df: DataFrame, table: str) -> DataFrame:
+    """A row per key that a table's row holds, as the source or as the target of a reference."""
+    def key(reference, column, rows):
+        return F.struct(F.lit("{}.{}->{}".format(*reference[:3])).alias("reference"),
+                        F.col(column).cast("bigint").alias("key"), F.lit(rows).cast("bigint").alias("rows"),
+                        F.lit(rows == 0).alias("known"))
+
+    keys = ([key(r, r[1], 1) for r in REFERENCES if r[0] == table]
+            + [key(r, r[3], 0) for r in REFERENCES if r[2] == table])
+    return df.select(F.inline(F.array(*keys)))
+
+
 def orphan_key_audit(t: TradeTables) -> DataFrame:
     """Rows whose reference to another table finds no match, per reference.
 
-    Source rows are counted per (reference, key), combined map-side so a key
-    held by a large share of rows costs nothing extra; only those distinct
-    keys are joined to the targets' distinct keys, and the counts summed. No
-    join or distinct count runs over the source rows themselves, and all
-    twelve references share one pipeline.
+    Each table is read once. Its rows give the keys they refer to and the keys
+    that others may refer to; one aggregate per (reference, key) then tells how
+    many rows use a key and whether it exists, so nothing is joined and a key
+    held by a large share of rows is combined before the shuffle.
     """
-    lines = docs.dedupe_lines(t.invoice_lines.select("invoice_id", "invoice_detail_id", "product_id",
-                                                     "segment_id", "credited_detail_id"))
-    references = [
-        ("invoices", t.invoices, "vendor_id", t.parties, "vendor_id", "parties"),
-        ("invoices", t.invoices, "currency_id", t.currencies, "currency_id", "currencies"),
-        ("invoices", t.invoices, "transaction_type_id", t.transaction_types, "transaction_type_id",
-         "transaction_types"),
-        ("invoice_lines", lines, "invoice_id", t.invoices, "invoice_id", "invoices"),
-        ("invoice_lines", lines, "product_id", t.products, "product_id", "products"),
-        ("invoice_lines", lines, "segment_id", t.segments, "segment_id", "segments"),
-        ("invoice_lines", lines, "credited_detail_id", lines, "invoice_detail_id", "invoice_lines"),
-        ("stock", t.stock, "product_id", t.products, "product_id", "products"),
-        ("stock", t.stock, "warehouse_id", t.warehouses, "warehouse_id", "warehouses"),
-        ("stock_ledger", t.stock_ledger, "vendor_id", t.parties, "vendor_id", "parties"),
-        ("stock_ledger", t.stock_ledger, "product_id", t.products, "product_id", "products"),
-        ("stock_ledger", t.stock_ledger, "warehouse_id", t.warehouses, "warehouse_id", "warehouses"),
-    ]
-    sources, targets = [], []
-    for src_name, src, key, target, target_key, target_name in references:
-        name = f"{src_name}.{key}->{target_name}"
-        sources.append(src.select(F.lit(name).alias("reference"), F.col(key).cast("bigint").alias("_k")))
-        targets.append(target.select(F.lit(name).alias("reference"), F.col(target_key).cast("bigint").alias("_k")))
-    # All twelve references run as one pipeline over (reference, key) rows.
-    per_key = reduce(DataFrame.unionByName, sources).groupBy("reference", "_k").agg(F.count(F.lit(1)).alias("_n"))
-    known = reduce(DataFrame.unionByName, targets).distinct().withColumn("_found", F.lit(True))
-    keyed = per_key.join(known, ["reference", "_k"], "left")
-    orphan = F.col("_k").isNotNull() & F.col("_found").isNull()
-    zero = F.lit(0).cast("bigint")
-    out = keyed.groupBy("reference").agg(
-        F.coalesce(F.sum("_n"), zero).alias("rows_checked"),
-        F.coalesce(F.sum(F.when(F.col("_k").isNull(), F.col("_n"))), zero).alias("null_keys"),
-        F.coalesce(F.sum(F.when(orphan, F.col("_n"))), zero).alias("orphan_rows"),
+    tables = t.as_dict() | {"invoice_lines": docs.dedupe_lines(t.invoice_lines)}
+    keys = reduce(DataFrame.unionByName, [_reference_keys(df, name) for name, df in tables.items()])
+    per_key = keys.groupBy("reference", "key").agg(F.sum("rows").alias("rows"), F.max("known").alias("known"))
+    no_key = F.col("key").isNull()
+    orphan = ~no_key & ~F.col("known")
+    found = per_key.groupBy("reference").agg(
+        F.sum("rows").alias("rows_checked"),
+        F.sum(F.when(no_key, F.col("rows"))).alias("null_keys"),
+        F.sum(F.when(orphan, F.col("rows"))).alias("orphan_rows"),
         F.count(F.when(orphan, 1)).alias("distinct_orphan_keys"))
-    names = t.spark.createDataFrame([(f"{r[0]}.{r[2]}->{r[5]}",) for r in references], "reference string")
-    out = names.join(out, "reference", "left").na.fill(0)
+    names = t.spark.createDataFrame([("{}.{}->{}".format(*r[:3]),) for r in REFERENCES], "reference string")
+    out = names.join(found, "reference", "left").na.fill(0)
     return conform(out, "reference string, rows_checked bigint, null_keys bigint, orphan_rows bigint, "
                         "distinct_orphan_keys bigint")

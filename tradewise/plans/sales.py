@@ -57,9 +57,9 @@ def products_sold_on_day(t: TradeTables, as_of="2024-12-30") -> DataFrame:
     """Distinct known products on the sales invoices of one day."""
     hdr = docs.headers(t, "SI", where=on_day("invoice_date", as_of), cols=("invoice_id",))
     df = (hdr.join(t.invoice_lines.select("invoice_id", "product_id", "segment_id"), "invoice_id")
-             .join(docs.segments(t).select("segment_id"), "segment_id", "left_semi")
-             .join(t.products.select("product_id"), "product_id", "left_semi"))
-    return df.agg(F.count_distinct("product_id").alias("total_products"))
+             .join(docs.segments(t).select("segment_id"), "segment_id", "left_semi"))
+    sold = df.select("product_id").distinct().join(t.products.select("product_id"), "product_id", "left_semi")
+    return sold.agg(F.count(F.lit(1)).alias("total_products"))
 
 
 def _segment_lines(t: TradeTables, hdr: DataFrame, line_cols=("invoice_detail_id", "segment_id")) -> DataFrame:
@@ -67,6 +67,15 @@ def _segment_lines(t: TradeTables, hdr: DataFrame, line_cols=("invoice_detail_id
     return df.join(docs.segments(t), "segment_id")
 
 
+def _traded_in(df: DataFrame, entity: str, known: DataFrame) -> DataFrame:
+    """Each known entity once per segment text it traded in.
+
+    There are few segments, so this is small before the entity's own table is
+    joined, however many lines one customer or product has.
+    """
+    return df.select(entity, "segment").distinct().join(known.select(entity), entity, "left_semi")
+
+
 def invoice_counts_by_month(t: TradeTables, year=2023, category="Electrical", city="KHI") -> DataFrame:
     """Per month of ``year``: distinct active sales invoices by category, city and in total."""
     hdr = docs.headers(t, "SI", active=True, where=in_year("invoice_date", year),
@@ -92,8 +101,7 @@ def customer_kpis(t: TradeTables, category="Rice", city="LHR", start="2024-01-01
     """Distinct customers (parties of type Sale) trading in a window, by category and city."""
     hdr = docs.headers(t, None, where=midnight_window("invoice_date", start, end),
                        cols=("invoice_id", "vendor_id"))
-    customers = t.parties.filter(is_sale_party("vendor_type")).select("vendor_id")
-    df = _segment_lines(t, hdr.join(customers, "vendor_id", "left_semi"))
+    df = _traded_in(_segment_lines(t, hdr), "vendor_id", t.parties.filter(is_sale_party("vendor_type")))
     return kpi_counters(df, "vendor_id", "segment", category, city, noun="customers",
                         total_name="total_number_of_customers")
 
@@ -102,8 +110,7 @@ def product_kpis(t: TradeTables, category="Electrical", city="", start="2024-01-
                  end="2024-06-30") -> DataFrame:
     """Distinct known products traded in a window, by category, city and in total."""
     hdr = docs.headers(t, None, where=midnight_window("invoice_date", start, end), cols=("invoice_id",))
-    df = (_segment_lines(t, hdr, ("invoice_detail_id", "segment_id", "product_id"))
-          .join(t.products.select("product_id"), "product_id"))
+    df = _traded_in(_segment_lines(t, hdr, ("segment_id", "product_id")), "product_id", t.products)
     return kpi_counters(df, "product_id", "segment", category, city, noun="products",
                         total_name="total_number_of_products")
 
@@ -136,9 +143,9 @@ INVOICE_LINE_ROWS = LINE_ROWS.replace("vendor_id bigint, vendor_name string",
                                       "invoice_id bigint, invoice_detail_id bigint")
 
 
-def _sales_star(t: TradeTables, category, city, segment, start, end, active=True, kind="SI") -> DataFrame:
-    """Distinct lines of sales invoices in the window with party, product, segment, currency."""
-    hdr = docs.headers(t, kind, active=active, where=report_window("invoice_date", start, end))
+def _sales_star(t: TradeTables, category, city, segment, start, end) -> DataFrame:
+    """Distinct lines of active sales invoices in the window with party, product, segment, currency."""
+    hdr = docs.headers(t, "SI", active=True, where=report_window("invoice_date", start, end))
     hdr = (hdr.join(docs.parties(t).select("vendor_id", "vendor_name", "vendor_type"), "vendor_id")
               .join(docs.currencies(t), "currency_id"))
     df = docs.header_lines(hdr, t, line_cols=("invoice_detail_id", "product_id", "segment_id", "qty",
@@ -244,17 +251,28 @@ def customer_sales_summary_search(t: TradeTables, category="", city="", segment=
 
 def trade_lines(t: TradeTables, category="", city="", segment="", vendor_type="", customer="",
                 product="", warehouse="", start="2024-01-01", end="2024-01-31") -> DataFrame:
-    """Gross lines of any document kind, merged where every shown column agrees."""
-    df = _sales_star(t, category, city, segment, start, end, active=None, kind=None)
-    if vendor_type:
-        df = df.filter(same_text("vendor_type", vendor_type))
-    df = df.filter(contains("vendor_name", customer) & contains("product_name", product)
-                   & contains("segment", warehouse))
-    keys = ["vendor_id", "vendor_name", "segment", F.col("vendor_type").alias("transaction_type"),
-            "product_id", F.col("product_name").alias("product_group"), "qty",
-            F.col("rate").alias("unit_rate"), "currency", "invoice_date"]
-    out = df.groupBy(*keys).agg(
+    """Gross lines of any document kind, merged where every shown column agrees.
+
+    Lines are merged by party and product id; names are joined to the result,
+    so no later step needs all rows of one product together.
+    """
+    hdr = docs.headers(t, None, where=report_window("invoice_date", start, end),
+                       cols=("invoice_id", "invoice_date", "vendor_id", "currency_id"))
+    df = docs.header_lines(hdr, t, line_cols=("invoice_detail_id", "product_id", "segment_id", "qty", "rate",
+                                              "amount"))
+    seg = docs.segments(t).filter(segment_filter("segment", category, city, segment)
+                                  & contains("segment", warehouse))
+    df = df.join(seg, "segment_id").join(docs.currencies(t), "currency_id")
+    merged = df.groupBy("vendor_id", "segment", "product_id", "qty", F.col("rate").alias("unit_rate"), "currency",
+                        "invoice_date").agg(
         F.coalesce(F.sum("amount"), F.lit(0).cast("decimal(28,2)")).alias("total_amount"))
+    party = docs.parties(t).filter(contains("vendor_name", customer))
+    if vendor_type:
+        party = party.filter(same_text("vendor_type", vendor_type))
+    out = (merged.join(party.select("vendor_id", "vendor_name", F.col("vendor_type").alias("transaction_type")),
+                       "vendor_id")
+                 .join(docs.products(t).filter(contains("product_name", product))
+                       .select("product_id", F.col("product_name").alias("product_group")), "product_id"))
     return conform(out, "vendor_id bigint, vendor_name string, segment string, transaction_type string, "
                         "product_id bigint, product_group string, qty decimal(18,2), "
                         "unit_rate decimal(18,2), currency string, total_amount decimal(28,2), "
@@ -271,10 +289,10 @@ def customer_product_sales(t: TradeTables, vendor_id=3000000, start="2023-01-01"
     hdr = hdr.join(t.parties.select("vendor_id"), "vendor_id", "left_semi")
     df = docs.header_lines(hdr, t, line_cols=("invoice_detail_id", "product_id", "segment_id",
                                               "qty", "amount"))
-    df = (df.join(docs.products(t).select("product_id", "product_name"), "product_id")
-            .join(docs.segments(t), "segment_id"))
-    out = df.groupBy("product_id", "product_name", F.col("segment").alias("warehouse"), "invoice_code").agg(
+    sums = df.join(docs.segments(t), "segment_id").groupBy(
+        "product_id", F.col("segment").alias("warehouse"), "invoice_code").agg(
         F.sum("qty").alias("total_quantity_sold"), F.sum("amount").alias("total_sales_amount"))
+    out = sums.join(docs.products(t).select("product_id", "product_name"), "product_id")
     return conform(out, "product_id bigint, product_name string, warehouse string, invoice_code string, "
                         "total_quantity_sold decimal(28,2), total_sales_amount decimal(28,2)")
 

@@ -65,13 +65,12 @@ def warehouse_product_revenue(t: TradeTables, start="2024-01-01", end="2024-12-3
            .join(docs.currencies(t), "currency_id"))
     df = docs.header_lines(hdr, t, line_cols=("invoice_detail_id", "product_id", "qty", "line_net_amount"))
     prod = docs.products(t).filter(contains("product_name", product))
-    per = (df.join(prod.select("product_id"), "product_id", "left_semi")
-             .groupBy("product_id", "currency").agg(
-                 F.sum("qty").alias("overtime_sold_quantities"),
-                 F.sum("line_net_amount").alias("total_sales_amount"),
-                 F.max("line_net_amount").alias("max_sales_amount"),
-                 F.min("line_net_amount").alias("min_sales_amount"),
-                 F.max("last_modification_datetime").alias("last_change")))
+    per = df.groupBy("product_id", "currency").agg(
+        F.sum("qty").alias("overtime_sold_quantities"),
+        F.sum("line_net_amount").alias("total_sales_amount"),
+        F.max("line_net_amount").alias("max_sales_amount"),
+        F.min("line_net_amount").alias("min_sales_amount"),
+        F.max("last_modification_datetime").alias("last_change"))
     stock = (t.stock.join(docs.warehouses(t), "warehouse_id")
              .filter(contains("warehouse_description", warehouse)))
     out = (per.join(prod, "product_id").join(stock, "product_id")

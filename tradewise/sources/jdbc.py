@@ -1,78 +1,65 @@
-"""Extract the ten source tables from the ERP's relational database over JDBC."""
+"""Extract the ten source tables from an ERP's relational database over JDBC."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tradewise.schema import TABLE_SCHEMAS
 from tradewise.sources.files import check_schema
 
-# ERP table and column names for each of our tables, where they differ.
-ERP_TABLES = {
-    "invoices": "Trade_Transaction_Master_D",
-    "invoice_lines": "Trade_Transaction_Detail_D",
-    "parties": "Trade_Vendor_Master",
-    "products": "Trade_Product_Master",
-    "segments": "Accounts_Segment",
-    "currencies": "GEN_Currency",
-    "transaction_types": "GEN_Transaction_Type_Master",
-    "warehouses": "GEN_Companies",
-    "stock": "Trade_Product_WareHouse_Stock",
-    "stock_ledger": "Trade_StockValuationLedger",
-}
-ERP_COLUMNS = {
-    "invoices": {"transaction_type_id": "Transaction_type_id"},
-    "invoice_lines": {"credited_detail_id": "reference_invoice__Detailid"},
-    "products": {"sold_qty": "SOLD_QTY"},
-    "warehouses": {"warehouse_id": "company_id", "warehouse_code": "company_code"},
-    "stock_ledger": {"vendor_id": "VendorId", "product_id": "ProductId", "warehouse_id": "WareHouseId",
-                     "movement_type": "StockMovementType", "qty": "Qty", "amount": "Amount"},
-}
-# Key column to split the large tables into parallel range reads.
-SPLIT_KEYS = {"invoices": "invoice_id", "invoice_lines": "invoice_detail_id", "parties": "vendor_id",
-              "products": "product_id", "stock": "product_id", "stock_ledger": "product_id"}
+
+@dataclass(frozen=True)
+class SourceNames:
+    """What an ERP calls our tables and columns; names left out are the same there.
+
+    ``split_by`` names, per large table, the numeric source column whose ranges
+    are read in parallel. Choose one spread evenly over the rows, such as the
+    row's own id: a party or product may hold a large share of them.
+    """
+
+    tables: Mapping[str, str] = field(default_factory=dict)
+    columns: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
+    split_by: Mapping[str, str] = field(default_factory=dict)
 
 
-def erp_query(name: str) -> str:
-    """A SELECT giving our column names and types for one ERP table."""
-    renames = ERP_COLUMNS.get(name, {})
-    cols = []
-    for field in TABLE_SCHEMAS[name].fields:
-        src = renames.get(field.name, field.name)
-        cols.append(f"{src} AS {field.name}" if src != field.name else field.name)
-    return f"(SELECT {', '.join(cols)} FROM {ERP_TABLES[name]}) src"
+def source_query(name: str, source: SourceNames) -> str:
+    """A SELECT giving our column names for one source table, and ``split_key`` if it is split."""
+    renames = source.columns.get(name, {})
+    cols = [f"{renames[c]} AS {c}" if c in renames else c for c in TABLE_SCHEMAS[name].fieldNames()]
+    if name in source.split_by:
+        cols.append(f"{source.split_by[name]} AS split_key")
+    return f"(SELECT {', '.join(cols)} FROM {source.tables.get(name, name)}) src"
 
 
-def read_erp_table(spark: SparkSession, url: str, name: str, properties: dict,
-                   partitions: int = 64) -> DataFrame:
-    """Read one table; large ones in ``partitions`` parallel ranges of their key.
+def read_source_table(spark: SparkSession, url: str, name: str, properties: dict, source: SourceNames,
+                      partitions: int = 64) -> DataFrame:
+    """Read one table; one with a ``split_by`` column in ``partitions`` parallel ranges.
 
-    The key bounds come from one MIN/MAX query, so each range read is an index
+    The bounds come from one MIN/MAX query, so each range read is an index
     range scan on the database side.
     """
-    query = erp_query(name)
-    key = SPLIT_KEYS.get(name)
-    df = None
-    if key is not None and partitions > 1:
-        bounds = spark.read.jdbc(url, f"(SELECT MIN({key}) lo, MAX({key}) hi FROM {query}) b",
+    query = source_query(name, source)
+    ranges = {}
+    if name in source.split_by and partitions > 1:
+        bounds = spark.read.jdbc(url, f"(SELECT MIN(split_key) lo, MAX(split_key) hi FROM {query}) b",
                                  properties=properties).first()
-        if bounds is not None and bounds[0] is not None:
-            df = spark.read.jdbc(url, query, column=key, lowerBound=int(bounds[0]),
-                                 upperBound=int(bounds[1]) + 1, numPartitions=partitions,
-                                 properties=properties)
-    if df is None:
-        df = spark.read.jdbc(url, query, properties=properties)
-    df = df.toDF(*[c.lower() for c in df.columns])
+        if bounds[0] is not None:
+            ranges = dict(column="split_key", lowerBound=int(bounds[0]), upperBound=int(bounds[1]) + 1,
+                          numPartitions=partitions)
+    df = spark.read.jdbc(url, query, properties=properties, **ranges)
     return check_schema(df.select([df[f.name].cast(f.dataType).alias(f.name)
                                    for f in TABLE_SCHEMAS[name].fields]), name)
 
 
-def extract_from_erp(spark: SparkSession, url: str, target: str, properties: dict,
+def extract_from_erp(spark: SparkSession, url: str, target: str, properties: dict, source: SourceNames,
                      partitions: int = 64, tables: list[str] | None = None) -> dict[str, int]:
     """Copy the source tables into ``<target>/<table>.parquet``; return rows per table."""
     counts = {}
     for name in tables or list(TABLE_SCHEMAS):
-        df = read_erp_table(spark, url, name, properties, partitions)
+        df = read_source_table(spark, url, name, properties, source, partitions)
         path = f"{target.rstrip('/')}/{name}.parquet"
         df.write.mode("overwrite").parquet(path)
         counts[name] = spark.read.parquet(path).count()
