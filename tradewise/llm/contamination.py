@@ -8,7 +8,8 @@
    long enough, and most words of the answer occur.
 
 The benchmark is a stated query set. It is compared in blocks of BLOCK passages,
-so what a task holds does not depend on its size.
+so what a task holds does not depend on its size. A block's space has a direction
+for each of its passages, so none is lost.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from tradewise.llm.texts import BYTE_CODES, Rolling, Texts, mix, pieces
 BUCKETS = 1 << 17
 RANK = 256
 POWER_STEPS = 2
-BLOCK = 1000
+BLOCK = 200
 STEP = 32
 STEPS_AT_ONCE = 512
 STOP_SHARE = 0.1
@@ -95,12 +96,11 @@ def weighted(codes: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.nda
     return at, times * weights[at]
 
 
-def latent_basis(passages: DataFrame, weights: np.ndarray, active: np.ndarray) -> np.ndarray:
+def latent_basis(passages: DataFrame, weights: np.ndarray, active: np.ndarray, rank: int) -> np.ndarray:
     """Orthonormal basis of the passages' main directions: randomised SVD by power steps.
 
     Tasks add up A'A Q over their passages; only these sums reach the driver.
     """
-    rank = min(RANK, len(active))
     basis = np.linalg.qr(np.random.default_rng(5).standard_normal((len(active), rank)))[0]
     for _ in range(POWER_STEPS):
         def add_up(batches: Iterator[pa.RecordBatch], basis=basis) -> Iterator[pa.RecordBatch]:
@@ -134,7 +134,7 @@ def latent_space(passages: DataFrame, weights: np.ndarray, common: np.ndarray) -
     active = active[weights[active] > 0]
     if not len(active):
         return None
-    basis = latent_basis(passages, weights, active)
+    basis = latent_basis(passages, weights, active, min(max(RANK, len(rows)), len(active)))
     items, vectors = [], []
     for i, row in enumerate(rows):
         own = codes[owner == i]
