@@ -3,7 +3,8 @@
 1. Words get TF-IDF weights, with document frequencies counted over all texts.
 2. A distributed randomised SVD of the benchmark's passages gives a latent space.
 3. Overlapping windows of every text are projected into it; those near a
-   benchmark passage by cosine are candidates.
+   benchmark passage by cosine are candidates, and so are those that hold
+   WORDS_IN_ROW words of it in a row, however common its words are.
 4. A candidate counts if its longest common word subsequence with the passage is
    long enough, and most words of the answer occur.
 
@@ -31,9 +32,9 @@ BUCKETS = 1 << 17
 RANK = 256
 POWER_STEPS = 2
 BLOCK = 200
+WORDS_IN_ROW = 6
 STEP = 32
 STEPS_AT_ONCE = 512
-STOP_SHARE = 0.1
 LEAST_COSINE = 0.45
 LEAST_COMMON = 0.6
 LEAST_ANSWER = 0.5
@@ -80,14 +81,14 @@ def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                      ["bucket", "texts"])
 
 
-def word_weights(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Inverse document frequency by bucket over all texts, and which words are in over STOP_SHARE of them."""
+def word_weights(docs: DataFrame) -> np.ndarray:
+    """Inverse document frequency by bucket over all texts; above 0 even for a word that all texts have."""
     counts = docs.select("text").mapInArrow(count_texts, "bucket long, texts long").groupBy("bucket").sum("texts")
     known = dict(map(tuple, counts.collect()))
     total = max(known.pop(-1, 0), 1)
     texts = np.zeros(BUCKETS)
     texts[list(known)] = list(known.values())
-    return np.log((total + 2) / (texts + 1)), texts > STOP_SHARE * total
+    return np.log((total + 2) / (texts + 1))
 
 
 def weighted(codes: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -109,8 +110,8 @@ def latent_basis(passages: DataFrame, weights: np.ndarray, active: np.ndarray, r
                 _, owner, codes = word_codes(batch.column("text"))
                 for text in np.unique(owner):
                     at, values = weighted(codes[owner == text], weights)
-                    rows = np.searchsorted(active, at[values > 0])
-                    total[rows] += np.outer(values[values > 0], values[values > 0] @ basis[rows])
+                    rows = np.searchsorted(active, at)
+                    total[rows] += np.outer(values, values @ basis[rows])
             yield pa.RecordBatch.from_arrays([pa.array([total.astype(np.float32).tobytes()])], ["total"])
 
         parts = passages.mapInArrow(add_up, "total binary").toLocalIterator()
@@ -119,41 +120,67 @@ def latent_basis(passages: DataFrame, weights: np.ndarray, active: np.ndarray, r
     return basis
 
 
-def latent_space(passages: DataFrame, weights: np.ndarray, common: np.ndarray) -> Space | None:
-    """The space of one block of passages; None if none has a word that tells it apart.
-
-    Common words count only if a single passage has them: a passage copied into
-    very many texts makes its own words common.
-    """
+def latent_space(passages: DataFrame, weights: np.ndarray) -> Space | None:
+    """The space of one block of passages; None if none has a word."""
     rows = passages.collect()
     _, owner, codes = word_codes(pa.array([r.text for r in rows], pa.string()))
     answers, of_answer, answer_codes = word_codes(pa.array([r.answer for r in rows], pa.string()))
-    once = np.unique(owner * BUCKETS + bucket_of(codes)) % BUCKETS
-    weights = np.where(common & (np.bincount(once, minlength=BUCKETS) > 1), 0.0, weights)
-    active = np.unique(once)
-    active = active[weights[active] > 0]
+    active = np.unique(bucket_of(codes))
     if not len(active):
         return None
     basis = latent_basis(passages, weights, active, min(max(RANK, len(rows)), len(active)))
     items, vectors = [], []
     for i, row in enumerate(rows):
         own = codes[owner == i]
-        at, values = weighted(own, weights)
-        vector = values[values > 0] @ basis[np.searchsorted(active, at[values > 0])]
-        if (length := np.linalg.norm(vector)) > 1e-9:
+        if len(own):
+            at, values = weighted(own, weights)
+            vector = values @ basis[np.searchsorted(active, at)]
             answer = answer_codes[of_answer == i]
             if not len(answer):
                 rare = np.unique(own)
                 rare = rare[np.argsort(-weights[bucket_of(rare)], kind="stable")]
                 answer = rare[:math.ceil(ANSWER_SHARE * len(rare))]
             items.append(Item(row.item_id, tuple(own.tolist()), frozenset(answer.tolist())))
-            vectors.append(vector / length)
+            vectors.append(vector / max(np.linalg.norm(vector), 1e-30))
     places = np.full(BUCKETS, -1, np.int32)
     places[active] = np.arange(len(active))
     return Space(places, (basis * weights[active][:, None]).astype(np.float32),
                  np.array(vectors, np.float32).reshape(-1, basis.shape[1]), items)
 
 
+def word_rows(items: list[Item]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """By length, the sorted fingerprints of all runs of WORDS_IN_ROW words and the passage of each.
+
+    A shorter passage is one run.
+    """
+    runs: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
+    for i, item in enumerate(items):
+        length = min(WORDS_IN_ROW, len(item.words))
+        at = np.arange(len(item.words) - length + 1)
+        keys = np.unique(Rolling(np.array(item.words, np.uint64)).span(at, at + length))
+        runs.setdefault(length, []).append((keys, np.full(len(keys), i)))
+    out = {}
+    for length, parts in runs.items():
+        keys, of = (np.concatenate(x) for x in zip(*parts))
+        order = np.argsort(keys, kind="stable")
+        out[length] = keys[order], of[order]
+    return out
+
+
+def same_rows(codes: np.ndarray, owner: np.ndarray, rows: dict) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Words of the texts where a run of a passage's words starts, and that passage."""
+    rolling = Rolling(codes)
+    for length, (keys, of) in rows.items():
+        at = np.arange(max(len(codes) - length + 1, 0))
+        at = at[owner[at] == owner[at + length - 1]]
+        spans = rolling.span(at, at + length)
+        low = np.searchsorted(keys, spans)
+        hit = np.flatnonzero(keys[np.minimum(low, len(keys) - 1)] == spans)
+        low = low[hit]
+        times = np.searchsorted(keys, spans[hit], "right") - low
+        yield np.repeat(at[hit], times), of[np.arange(times.sum()) + np.repeat(low - np.cumsum(times) + times, times)]
+
+
 def common_words(masks: dict[int, int], length: int, words: list[int]) -> int:
     """Length of the longest common subsequence, one bit for each word of the passage."""
     full = (1 << length) - 1
@@ -211,7 +238,7 @@ def search(space: Space):
             masks.append({})
             for i, word in enumerate(item.words):
                 masks[-1][word] = masks[-1].get(word, 0) | 1 << i
-        answers = Answers(s.items)
+        answers, rows = Answers(s.items), word_rows(s.items)
         sizes = np.array([len(item.words) for item in s.items], np.int64)
         for batch in pieces(batches, "text"):
             texts, owner, codes = word_codes(batch.column("text"))
@@ -230,8 +257,11 @@ def search(space: Space):
                 inner = np.flatnonzero(inner)
                 windows[inner] += windows[inner + 1]
                 near = windows @ s.vectors.T
-                near /= np.maximum(np.linalg.norm(windows, axis=1), 1e-9)[:, None]
-                window, item = np.nonzero(near >= LEAST_COSINE)
+                near /= np.maximum(np.linalg.norm(windows, axis=1), 1e-30)[:, None]
+                close = near >= LEAST_COSINE
+                for word, item in same_rows(codes, owner, rows):
+                    close[begin[owner[word]] + (word - first[owner[word]]) // STEP, item] = True
+                window, item = np.nonzero(close)
                 text = np.searchsorted(begin + steps, window, "right")
                 start = (window - begin[text]) * STEP
                 low = first[text] + np.maximum(start - sizes[item], 0)
@@ -267,10 +297,10 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None).cast("string")
     passages = benchmark.where("trim(text) <> ''").select(F.col("item_id").cast("long"), "text", answer.alias("answer"))
     blocks = -(-passages.count() // BLOCK)
-    weights = word_weights(docs) if blocks else ()
+    weights = word_weights(docs) if blocks else None
     found = docs.sparkSession.createDataFrame([], schema)
     for block in range(blocks):
-        space = latent_space(passages.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block), *weights)
+        space = latent_space(passages.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block), weights)
         if space is not None and space.items:
             found = found.union(docs.mapInArrow(search(docs.sparkSession.sparkContext.broadcast(space)), schema))
     return found
