@@ -2,8 +2,9 @@
 
 Every element gets a density: characters per tag, lowered by the share of
 characters and tags that links hold. The article is the element whose children
-(and own text) have the largest sum of densities, among elements at least as
-dense as the whole body.
+(and own text) have the largest sum of densities. The lowest density on its path
+to the body is the threshold for other parts of the same <article> that hold links;
+parts without links, as headlines, belong to it.
 """
 
 from __future__ import annotations
@@ -34,14 +35,19 @@ FURNITURE = frozenset("""ad ads advert adverts advertisement advertising banner
     consent cookie cookies disqus footer login menu modal nav navbar navigation newsletter notice pager pagination popup
     promo related share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
 WHOLE = frozenset(("article", "main"))
+# An element with this share of a page's text is furniture by name only beside an article with ARTICLE_SHARE of it.
+MOST_FURNITURE = 0.5
+ARTICLE_SHARE = 0.1
 
 
 class Node:
-    __slots__ = ("tag", "parent", "own", "chars", "links", "tags", "link_tags", "hidden", "content", "sum", "density")
+    __slots__ = ("tag", "parent", "own", "chars", "links", "tags", "link_tags", "hidden", "named", "whole",
+                 "articles", "sum", "density")
 
     def __init__(self, tag: str, parent: Node | None, hidden: bool):
         self.tag, self.parent, self.hidden = tag, parent, hidden
-        self.own = self.chars = self.links = self.link_tags = 0
+        self.named = self.whole = False
+        self.articles = self.own = self.chars = self.links = self.link_tags = 0
         self.tags = 1
         self.sum = self.density = 0.0
 
@@ -70,19 +76,22 @@ class Page(HTMLParser):
             self.at.tags += 1
             self.runs.append((self.at, " "))
             return
-        self.at = Node(tag, self.at, self.at.hidden or self.furniture(tag, attrs))
-        self.nodes.append(self.at)
-
-    def furniture(self, tag: str, attrs: list) -> bool:
-        """Whether an element is no part of an article, by its kind or its name."""
+        node = Node(tag, self.at, self.at.hidden or self.no_content(tag, attrs))
+        named = self.furniture(attrs)
+        node.named, node.whole = named and tag not in WHOLE, tag in WHOLE and not named
+        self.at = node
+        self.nodes.append(node)
+
+    def no_content(self, tag: str, attrs: list) -> bool:
+        """Whether an element is no part of an article by its kind."""
         if tag in NOT_CONTENT:
             return True
-        if tag in WHOLE:
-            return False
+        return tag not in WHOLE and (any(k == "hidden" for k, _ in attrs) or tag == "header" and not self.inside(WHOLE))
+
+    def furniture(self, attrs: list) -> bool:
+        """Whether an element's name is one of page furniture."""
         names = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.split(r"[^a-z0-9]+", v.lower())}
-        if names & FURNITURE or any(k == "hidden" for k, _ in attrs):
-            return True
-        return (tag == "header" or "header" in names) and not self.inside(WHOLE)
+        return bool(names & FURNITURE) or "header" in names and not self.inside(WHOLE)
 
     def inside(self, tags: frozenset[str]) -> bool:
         node = self.at
@@ -114,8 +123,35 @@ class Page(HTMLParser):
             self.runs.append((self.at, data))
 
 
+def path(node: Node | None) -> list[Node]:
+    """The node and all that hold it, up to the body."""
+    out = []
+    while node:
+        out.append(node)
+        node = node.parent
+    return out
+
+
+def hide_furniture(nodes: list[Node]) -> None:
+    """Hide elements named as furniture, unless they hold an article or most of the page's text."""
+    for node in nodes:
+        node.chars = node.own
+    for node in reversed(nodes):
+        node.articles += node.whole and node.chars > 0
+        if node.parent:
+            node.parent.chars += node.chars
+            node.parent.articles += node.articles
+    total = nodes[0].chars
+    large = [node for node in nodes if node.whole and node.chars >= max(ARTICLE_SHARE * total, 1)]
+    for node in nodes:
+        if node.parent and node.parent.hidden:
+            node.hidden = True
+        elif node.named and not node.articles:
+            node.hidden = node.hidden or node.chars < MOST_FURNITURE * total or not set(large) <= set(path(node))
+
+
 def measure(nodes: list[Node]) -> Node:
-    """Set every node's density and sum; the article's node."""
+    """Set every node's density and sum; the node with the largest sum."""
     for node in nodes:
         node.chars = node.own
     for node in reversed(nodes):
@@ -139,12 +175,22 @@ def measure(nodes: list[Node]) -> Node:
         node.sum += node.own
         if node.parent:
             node.parent.sum += node.density
-    best = max((node for node in nodes if node.density >= body.density and not node.hidden), key=lambda node: node.sum)
-    outer, node = best, best
-    while node:
-        outer = node if node.tag in WHOLE else outer
-        node = node.parent
-    return outer
+    return max((node for node in nodes if not node.hidden), key=lambda node: node.sum)
+
+
+def article_nodes(nodes: list[Node]) -> set[Node]:
+    """The densest subtree, and what is free of links or dense enough beside it in the same <article>."""
+    hide_furniture(nodes)
+    best = measure(nodes)
+    above = path(best)
+    threshold = min(node.density for node in above)
+    depth = next((i for i, node in enumerate(above) if node.tag == "article"), 0)
+    around, inside = set(above[1:depth + 1]), {best}
+    for node in nodes:
+        if not node.hidden and (node.parent in inside or node.parent in around and node not in around
+                                and (not node.links or node.density >= threshold)):
+            inside.add(node)
+    return inside | around
 
 
 def main_text(html: str | None) -> str:
@@ -152,11 +198,7 @@ def main_text(html: str | None) -> str:
     if not html:
         return ""
     page = Page(html)
-    article = measure(page.nodes)
-    inside, blocks, run = {article}, [], []
-    for node in page.nodes:
-        if node.parent in inside and not node.hidden:
-            inside.add(node)
+    inside, blocks, run = article_nodes(page.nodes), [], []
     for node, text in page.runs:
         if text:
             run += [text] if node in inside else []
