@@ -20,6 +20,47 @@ from tradewise.llm.texts import BYTE_CODES, Rolling, Texts, mix, pieces
 
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
+# GNU licenses: label, name, short name, versions.
+GNU = (("gpl", "general public license", "gpl", ("1", "2", "3")),
+       ("lgpl", "lesser general public license", "lgpl", ("2 1", "3")),
+       ("lgpl", "library general public license", "library gpl", ("2",)),
+       ("agpl", "affero general public license", "agpl", ("3",)))
+# Creative Commons terms after "attribution", by the letters that stand for them.
+TERMS = {"sa": ("sharealike", "share alike"), "nd": ("noderivatives", "noderivs", "no derivatives"),
+         "nc": ("noncommercial", "non commercial")}
+
+
+def gnu_templates() -> Iterator[tuple[str, str]]:
+    """Notices that name a GNU license and its version, in either order."""
+    for family, name, short, versions in GNU:
+        for version in versions:
+            label = f"{family}-{version.replace(' ', '.')}"
+            for number in (f"version {version}", f"v{version}", f"v {version}", version):
+                yield label, f"""gnu {name} [[{short}]] [[as published by the free software foundation]] [[either]]
+                    {number}"""
+                yield label, f"gnu {short} {number}"
+            yield label, f"version {version} [[0]] [[of the license]] [[or any later version]] of the gnu {name}"
+            yield label, f"license identifier {short} {version}"
+            for before in ("the", "under", "gnu", "license"):
+                yield label, f"{before} {short}v{version}"
+
+
+def creative_commons_templates() -> Iterator[tuple[str, str]]:
+    """Notices of the attribution licenses, written out or in letters.
+
+    A version or the word license ends the terms, so that a license is not taken for one with fewer terms.
+    """
+    for letters in ("", "sa", "nd", "nc", "nc sa", "nc nd"):
+        label = "-".join(["cc-by", *letters.split()])
+        names = [""]
+        for part in letters.split():
+            names = [f"{name} {term}" for name in names for term in TERMS[part]]
+        for end in ("license", "licence", "1 0", "2 0", "2 5", "3 0", "4 0"):
+            yield label, f"cc by {letters} {end}"
+            for name in names:
+                yield label, f"creative commons attribution {name} {end}"
+
+
 # Public license notices: (label, template).
 TEMPLATES = (
     ("mit", "[[released]] under the [[terms of the]] mit license"),
@@ -35,10 +76,24 @@ TEMPLATES = (
     ("bsd", """redistribution and use in source and binary forms with or without modification are permitted provided
         that the following conditions are met [[1]] redistributions of source code must retain the above copyright
         notice this list of conditions and the following disclaimer"""),
-    ("apache-2", "licensed under the apache license version 2 [[0]] [[the license]]"),
-    ("gpl-3", """this {{3}} is [[free software you can redistribute it and or modify it]] [[licensed]] under the
-        [[terms of the]] gnu general public license [[as published by the free software foundation]] [[either]]
-        version 3"""),
+    ("bsd", "under [[a]] [[the]] bsd license"),
+    ("bsd", "bsd 2 clause"),
+    ("bsd", "bsd 3 clause"),
+    ("apache-2", "apache license [[version]] 2 [[0]] [[the license]]"),
+    ("apache-2", "apache 2 0 license"),
+    ("mpl-1.1", "mozilla public license [[version]] 1 1"),
+    ("mpl-2", "mozilla public license [[version]] [[v]] 2 [[0]]"),
+    ("mpl-2", "mozilla public license v2 [[0]]"),
+    ("epl-1", "eclipse public license [[version]] [[v]] 1 [[0]]"),
+    ("epl-2", "eclipse public license [[version]] [[v]] 2 [[0]]"),
+    ("boost-1", "boost software license [[version]] 1 0"),
+    ("unlicense", "this is free and unencumbered software released into the public domain"),
+    ("zlib", """permission is granted to anyone to use this software for any purpose including commercial applications
+        and to alter it and redistribute it freely"""),
+    ("cc0", "creative commons [[cc0]] [[1 0]] [[universal]] public domain dedication"),
+    ("cc0", "cc0 1 0"),
+    *gnu_templates(),
+    *creative_commons_templates(),
     ("cc-by-nc", "licensed under [[a]] [[the]] [[creative commons]] cc by nc [[4 0]]"),
     ("cc-by-nc", """licensed under [[a]] [[the]] creative commons attribution noncommercial [[4 0]] [[international]]
         license"""),
@@ -94,12 +149,16 @@ def accepts(steps: list[Step], words: list[str]) -> int:
 
 
 def seed(steps: list[Step]) -> tuple[int, int, tuple[str, ...]]:
-    """The first run of SEED_WORDS mandatory words, with the least and most words before it."""
+    """The longest-lettered run of SEED_WORDS mandatory words, with the least and most words before it.
+
+    Long words are rare, so fewer places need the automaton.
+    """
     optional = {i for at, step in enumerate(steps) if step.skip is not None for i in range(at, step.skip)}
-    for at in range(len(steps) - SEED_WORDS + 1):
-        if not optional & set(range(at, at + SEED_WORDS)):
-            return at - len(optional & set(range(at))), at, tuple(s.word for s in steps[at:at + SEED_WORDS])
-    raise ValueError(f"a template needs {SEED_WORDS} mandatory words in a row")
+    runs = [at for at in range(len(steps) - SEED_WORDS + 1) if not optional & set(range(at, at + SEED_WORDS))]
+    if not runs:
+        raise ValueError(f"a template needs {SEED_WORDS} mandatory words in a row")
+    at = max(runs, key=lambda at: sum(len(s.word) for s in steps[at:at + SEED_WORDS]))
+    return at - len(optional & set(range(at))), at, tuple(s.word for s in steps[at:at + SEED_WORDS])
 
 
 def phrase_code(words: tuple[str, ...]) -> np.uint64:
@@ -121,6 +180,7 @@ def license_report(docs: DataFrame, templates=TEMPLATES, phrases=PHRASES) -> Dat
     """
     compiled = [(label, steps := compile_template(t), *seed(steps)) for label, t in templates]
     seeds = [(phrase_code(words), label, steps, least, most) for label, steps, least, most, words in compiled]
+    seed_codes = np.unique(np.array([s[0] for s in seeds], np.uint64))
     plain = [(phrase_code(tuple(p.split())), len(p.split()), label) for p, label in phrases.items()]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,9 +201,15 @@ def license_report(docs: DataFrame, templates=TEMPLATES, phrases=PHRASES) -> Dat
             for code, length, label in plain:
                 for at in places(code, length):
                     found.setdefault(int(owner[at]), []).append((at - int(first[owner[at]]), label))
-            at_seed = {code: places(code, SEED_WORDS) for code in {s[0] for s in seeds}}
+            at = np.arange(max(n - SEED_WORDS + 1, 0))
+            at = at[owner[at] == owner[at + SEED_WORDS - 1]]
+            spans = rolling.span(at, at + SEED_WORDS)
+            hit = np.flatnonzero(seed_codes[np.minimum(np.searchsorted(seed_codes, spans), len(seed_codes) - 1)] == spans)
+            at_seed: dict[int, list[int]] = {}
+            for code, place in zip(spans[hit].tolist(), at[hit].tolist()):
+                at_seed.setdefault(code, []).append(place)
             for code, label, steps, least, most in seeds:
-                for at in at_seed[code]:
+                for at in at_seed.get(int(code), ()):
                     text = int(owner[at])
                     for begin in range(max(at - most, int(first[text])), at - least + 1):
                         to = min(begin + len(steps), int(first[text + 1]))
