@@ -44,17 +44,30 @@ def encoding(ranks: bytes) -> tiktoken.Encoding:
                              mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in lines})
 
 
+def covered(at: int, to: int, spans: list[tuple[int, int, int]]) -> bool:
+    """Whether the spans, sorted by start, leave nothing between two positions open."""
+    for start, _, end in spans:
+        if start > at:
+            break
+        at = max(at, end)
+    return at >= to
+
+
 def find(text: str, tokens: tiktoken.Encoding, chars_per_token: float = CHARS_PER_TOKEN) -> list[tuple[int, int, int]]:
-    """Spans (start, kind, end) in code points, in order; ``random`` ones overlap no other kind."""
+    """Spans (start, kind, end) in code points, in order.
+
+    A ``random`` span may overlap other kinds, but these never cover all of it.
+    """
     spans = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if m.end(1) - m.start(1) >= 12]
     spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
+    spans.sort()
     fresh = []
     for m in MIXED.finditer(text):
         found = m[0]
         if any(c.isdigit() for c in found) and not KNOWN.match(found) \
                 and len(found) < chars_per_token * len(tokens.encode_ordinary(found)) \
-                and not any(start < m.end() and m.start() < end for start, _, end in spans):
+                and not covered(m.start(), m.end(), spans):
             fresh.append((m.start(), 3, m.end()))
     return sorted(spans + fresh)
 
