@@ -29,7 +29,6 @@ CONFIDENCE = 3.0
 DRIFT = 0.1
 BINS = 400
 BIN_WIDTH = 0.25
-MOST_SURPRISE = 4.0
 
 
 class Model(NamedTuple):
@@ -173,9 +172,12 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Mode
 
 
 def surprise(value: np.ndarray, place: float, scale: float) -> np.ndarray:
-    """-log of the chance that a clean text reaches the value, under the Gumbel law; no more than MOST_SURPRISE."""
-    x = np.clip((value - place) / scale, -5, 500)
-    return np.minimum(-np.log(-np.expm1(-np.exp(-np.minimum(x, 20)))), MOST_SURPRISE)
+    """-log of the chance that a clean text reaches the value, under the Gumbel law, damped by log1p.
+
+    Far out the chance is exp(-x), so the result keeps rising.
+    """
+    x = np.maximum((value - place) / scale, -5)
+    return np.log1p(np.where(x > 20, x, -np.log(-np.expm1(-np.exp(-np.minimum(x, 20))))))
 
 
 def logistic(x: np.ndarray, label: np.ndarray, n: np.ndarray) -> tuple[float, float]:
