@@ -2,11 +2,14 @@
 
 Texts with equal sets of five-word shingles form a class, of which one member
 goes on. Many universal hash functions give each set a signature; bands of it
-put similar sets into common buckets. Within a bucket, members are compared with
-one leader, not with each other: by signature first, then on the full sets.
+put similar sets into common buckets. Within a bucket, members are first compared
+with one leader, not with each other: by signature, then on the full sets.
 Links join into components. First leaders are the members that meet most others,
-as the original of many edited copies does. Buckets that still hold several
-components get another leader in each further round, until one finds no new link.
+as the original of many edited copies does; a second round takes others.
+
+Members of buckets that still hold several components are then compared with all
+similar sets of other components. Two sets can only be similar if they share one of
+their rarest shingles, so these find the pairs.
 
 At the least similarity of 0.75, two sets share no bucket once in 50,000 pairs.
 """
@@ -27,6 +30,8 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 BANDS, ROWS = 40, 5
 SIGNATURE_SHARE = 0.6
+LEADER_ROUNDS = 2
+SALTS = 8
 
 _random = np.random.default_rng(7)
 FACTORS = _random.integers(0, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -117,6 +122,51 @@ def joined(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
     return pairs
 
 
+def leader_pairs(state: DataFrame, turn: int) -> DataFrame:
+    """One leader of each bucket with the bucket's members from other components."""
+    order = F.xxhash64("node", "bucket", F.lit(turn)) if turn else F.struct(-F.col("weight"), "node")
+    leaders = state.groupBy("bucket").agg(
+        F.min_by(F.struct("node", "component"), order).alias("first"),
+        F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    return (state.join(leaders, "bucket").where("component <> first.component")
+            .select(F.col("first.node").alias("leader"), "node").distinct())
+
+
+def remaining_pairs(state: DataFrame, sets: DataFrame) -> DataFrame:
+    """All pairs from different components that can be similar, among members of buckets with several components.
+
+    A set that reaches the least similarity with another shares at least ``least`` of its n
+    shingles. In any common order of shingles, the first shared one is then among the first
+    n - least + 1 of both sets. The order starts with shingles of a single component, which
+    make no pair, and goes on from rare to common. For each shingle, the largest component's
+    members are not paired among themselves.
+    """
+    several = F.min("component").alias("low"), F.max("component").alias("high")
+    mixed = state.groupBy("bucket").agg(*several).where("low <> high")
+    nodes = state.join(mixed, "bucket", "left_semi").select("node", "component").distinct()
+    held = stored(sets.join(nodes, "node").select("node", "component", F.size("codes").alias("n"),
+                                                  F.explode("codes").alias("code")), "shingles")
+    shared = held.groupBy("code").agg(F.count("*").alias("times"), *several).where("low <> high")
+    least = F.expr(f"CAST((n * {SIMILAR_PERCENT}L + 99) DIV 100 AS INT)")
+    first = (held.join(shared.select("code", "times"), "code").groupBy("node", "component", "n")
+             .agg(F.sort_array(F.collect_list(F.struct("times", "code"))).alias("rare"))
+             .where(F.size("rare") >= least)
+             .select("node", "component", "n", F.explode(F.slice("rare", 1, F.size("rare") - least + 1)).alias("at"))
+             .select("node", "component", "n", "at.code"))
+    first = stored(first, "rare-shingles")
+    largest = (first.groupBy("code", "component").count().groupBy("code")
+               .agg(F.max_by("component", F.struct("count", "component")).alias("largest"), *several)
+               .where("low <> high").select("code", "largest"))
+    first = first.join(largest, "code")
+    others = first.where("component <> largest").select(
+        "code", F.col("node").alias("leader"), F.col("component").alias("own"), F.col("n").alias("size"),
+        F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    return (first.withColumn("salt", F.pmod(F.xxhash64("node"), F.lit(SALTS)).cast("int")).join(others, ["code", "salt"])
+            .where("component <> own AND (component = largest OR leader < node)")
+            .where(f"100 * least(n, size) >= {SIMILAR_PERCENT} * greatest(n, size)")
+            .select("leader", "node").distinct())
+
+
 def similar_groups(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for each row of ``doc_id, text``.
 
@@ -142,25 +192,17 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     sets = stored(docs.withColumnRenamed("doc_id", "node").join(candidates, "node", "left_semi")
                   .dropDuplicates(["node"]).mapInArrow(collect_sets, f"node {kind}, codes array<long>"), "sets")
 
-    links, found, turn = None, None, 0
-    while True:
+    links, found = None, None
+    for turn in range(LEADER_ROUNDS + 1):
         state = members.withColumn("component", F.col("node")) if found is None else \
             members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        order = F.xxhash64("node", "bucket", F.lit(turn)) if turn else F.struct(-F.col("weight"), "node")
-        leaders = state.groupBy("bucket").agg(
-            F.min_by(F.struct("node", "component"), order).alias("first"),
-            F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-        pairs = (state.join(leaders, "bucket").where("component <> first.component")
-                 .select(F.col("first.node").alias("leader"), "node").distinct())
+        pairs = leader_pairs(state, turn) if turn < LEADER_ROUNDS else remaining_pairs(state, sets)
         pairs = joined(pairs, marks, "mark").mapInArrow(alike, f"leader {kind}, node {kind}")
         new = stored(joined(pairs, sets, "codes").mapInArrow(confirmed, f"leader {kind}, node {kind}")
                      .toDF("u", "v"), "links")
-        turn += 1
         if not new.isEmpty():
             links = new if links is None else links.union(new)
             found = components(links)
-        elif turn > 1:
-            break
 
     rows = sketches.select("doc_id", *same).join(classes, same, "left")
     rows = rows.join(found, "node", "left") if found is not None else rows.withColumn("component", F.col("node"))
