@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ("invoices", "invoice_lines", "parties", "products", "segments", "currencies",
-          "transaction_types", "warehouses", "stock", "stock_ledger")
+          "transaction_types", "warehouses", "stock", "stock_ledger", "stock_snapshots")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

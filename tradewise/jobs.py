@@ -16,9 +16,13 @@ from pyspark.sql import functions as F
 
 from tradewise.plans import (
     audits,
+    costs,
     curation,
     dashboards,
+    duplicates,
+    nightly,
     parties,
+    planning,
     products,
     receivables,
     registry,
@@ -28,6 +32,7 @@ from tradewise.plans import (
 from tradewise.schema import TradeTables
 from tradewise.session import new_output_dir, shared_dir
 from tradewise.sources import exports
+from tradewise.sources.files import read_table
 from tradewise.streaming import jobs as streams
 
 
@@ -98,6 +103,19 @@ stock_idle_by_segment = _on_path(stock.stock_idle_by_segment)
 stock_idle_by_warehouse = _on_path(stock.stock_idle_by_warehouse)
 stock_movements = _on_path(stock.stock_movements)
 stock_balance_check = _on_path(stock.stock_balance_check)
+# costs and planning
+gross_margin_by_product = _on_path(costs.gross_margin_by_product)
+purchase_cost_at_sale = _on_path(costs.purchase_cost_at_sale)
+products_bought_together = _on_path(planning.products_bought_together)
+customer_retention = _on_path(planning.customer_retention)
+demand_forecast = _on_path(planning.demand_forecast)
+
+
+def stock_valuation_by_warehouse(spark: SparkSession, path: str) -> DataFrame:
+    """Cost of the stock on hand at every snapshot date."""
+    return costs.stock_valuation_by_warehouse(TradeTables.load(spark, path), read_table(spark, path, "stock_snapshots"))
+
+
 # audits and dashboards
 credit_note_audit = _on_path(audits.credit_note_audit)
 orphan_key_audit = _on_path(audits.orphan_key_audit)
@@ -163,6 +181,18 @@ def load_trade_tables(spark: SparkSession, path: str) -> DataFrame:
     return curation.load_trade_tables(spark, path, new_output_dir(spark, "curated"))
 
 
+def nightly_report_refresh(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """Compute the most-read reports and publish them together under ``target`` (a new folder if unset)."""
+    return nightly.refresh(TradeTables.load(spark, path), target or new_output_dir(spark, "nightly"))
+
+
+def duplicate_parties(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """Store every party's name key under ``target`` (a new folder if unset) and pair equal and misspelt ones."""
+    target = target or new_output_dir(spark, "party_names")
+    duplicates.party_names(TradeTables.load(spark, path)).write.mode("overwrite").parquet(target)
+    return duplicates.similar_names(spark.read.parquet(target))
+
+
 def invoice_incremental_upsert(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
     """Merge changed invoice headers into the curated table at ``target`` (a new one if unset)."""
     return curation.invoice_incremental_upsert(TradeTables.load(spark, path),

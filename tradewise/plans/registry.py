@@ -7,10 +7,10 @@ import inspect
 from pyspark.sql import DataFrame
 
 from tradewise.functions.dates import parse_day
-from tradewise.plans import audits, dashboards, parties, products, receivables, sales, stock
+from tradewise.plans import audits, costs, dashboards, parties, planning, products, receivables, sales, stock
 from tradewise.schema import TradeTables
 
-_MODULES = (receivables, sales, products, parties, stock, audits, dashboards)
+_MODULES = (receivables, sales, products, parties, stock, costs, planning, audits, dashboards)
 
 REPORTS = {
     name: fn
@@ -19,7 +19,7 @@ REPORTS = {
     if fn.__module__ == module.__name__ and not name.startswith("_")
     and list(inspect.signature(fn).parameters)[:1] == ["t"]
     and name not in ("net_line_rows", "distinct_lines_per_invoice", "invoice_credit_totals",
-                     "write_daily_kpi_history")
+                     "write_daily_kpi_history", "product_lines", "purchased_units", "stock_valuation_by_warehouse")
 }
 
 _DATE_PARAMS = {"start", "end", "as_of"}

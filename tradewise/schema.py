@@ -12,6 +12,7 @@ from dataclasses import dataclass, fields
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     BooleanType,
+    DateType,
     DecimalType,
     LongType,
     StringType,
@@ -65,6 +66,10 @@ TABLE_SCHEMAS: dict[str, StructType] = {
     ),
 }
 
+# Month-end balances; read only by reports on past stock, so not part of the bundle below.
+STOCK_SNAPSHOTS = _struct(("snapshot_date", DateType()), ("product_id", LongType()), ("warehouse_id", LongType()),
+                          ("bal_qty", MONEY))
+
 # Tables whose size does not grow with the business: a few dozen rows each.
 SMALL_TABLES = ("segments", "currencies", "transaction_types", "warehouses")
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradewise.schema import TABLE_SCHEMAS
+from tradewise.schema import STOCK_SNAPSHOTS, TABLE_SCHEMAS
+
+SCHEMAS = {**TABLE_SCHEMAS, "stock_snapshots": STOCK_SNAPSHOTS}
 
 
 class SchemaMismatch(ValueError):
@@ -17,7 +19,7 @@ def check_schema(df: DataFrame, name: str) -> DataFrame:
 
     Only file metadata is read, so the check costs no scan.
     """
-    declared = TABLE_SCHEMAS[name]
+    declared = SCHEMAS[name]
     found = {f.name.lower(): f for f in df.schema.fields}
     problems = []
     for field in declared.fields:
