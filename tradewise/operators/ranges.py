@@ -27,9 +27,11 @@ def running_ranges(rows: DataFrame, key: str, order: tuple[str, ...]) -> DataFra
 
     A row takes up its ``units``; the first row of a key starts at 0.
     """
-    rows = rows.withColumn("_day", F.to_date(order[0]))
+    rows = rows.withColumn("_day", F.to_date(order[0])).repartition(key, "_day")
     earlier_days = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    days = rows.groupBy(key, "_day").agg(F.sum("units").alias("_sum")).select(
+    # The sums read all columns, as the rows' window does: so Spark makes and shuffles the rows once for both.
+    days = rows.groupBy(key, "_day").agg(F.sum("units").alias("_sum"), F.max(F.xxhash64(*rows.columns)).alias("_all"))
+    days = days.where("_all IS NOT NULL").select(
         key, "_day", F.coalesce(F.sum("_sum").over(earlier_days), F.lit(0)).alias("_before"))
     in_day = Window.partitionBy(key, "_day").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (rows.withColumn("_upto", F.sum("units").over(in_day)).join(days, [key, "_day"])

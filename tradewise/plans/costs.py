@@ -9,6 +9,7 @@ from tradewise.operators.documents import currencies, header_lines, headers
 from tradewise.operators.paging import conform
 from tradewise.operators.ranges import hundredths, overlaps, running_ranges
 from tradewise.schema import TradeTables
+from tradewise.session import stored
 
 ORDER = ("invoice_date", "invoice_detail_id")
 MARGINS = ("product_id bigint, sales_month date, currency string, sold_qty decimal(28,2), "
@@ -53,12 +54,13 @@ def gross_margin_by_product(t: TradeTables) -> DataFrame:
                     F.greatest(hundredths(F.col("qty") - F.coalesce("back_qty", nothing)), nothing).alias("units"),
                     (F.coalesce("amount", nothing) - F.coalesce("back_amount", nothing)).alias("amount")))
 
+    sold = stored(running_ranges(sold, "product_id", ORDER), "sold-units")
+    bought = stored(running_ranges(purchased_units(t), "product_id", ORDER), "bought-units")
     months = ["product_id", "sales_month", "currency"]
     sales = sold.groupBy(*months).agg(F.sum("units").alias("sold"), F.sum("amount").alias("amount"))
     matched = overlaps(
-        running_ranges(sold.drop("amount"), "product_id", ORDER).select("product_id", "start", "end", "sales_month", "currency"),
-        running_ranges(purchased_units(t), "product_id", ORDER).select("product_id", "start", "end", "currency", "unit_cost"),
-        "product_id")
+        sold.select("product_id", "start", "end", "sales_month", "currency"),
+        bought.select("product_id", "start", "end", "currency", "unit_cost"), "product_id")
     # Each match counts twice: as cost in the purchase's currency, as covered units in the sale's.
     costs = matched.select("product_id", "left.sales_month", F.explode(F.array(
         F.struct(F.col("right.currency").alias("currency"), (F.col("units") * F.col("right.unit_cost")).alias("cost"),
@@ -87,7 +89,8 @@ def stock_valuation_by_warehouse(t: TradeTables, snapshots: DataFrame) -> DataFr
         "snapshot_date", "product_id", "warehouse_id", hundredths("bal_qty").alias("held"))
     wanted = held.groupBy("product_id", "snapshot_date").agg(F.sum("held").alias("wanted"))
 
-    lots = running_ranges(purchased_units(t), "product_id", ORDER).withColumn("day", F.to_date("invoice_date"))
+    lots = stored(running_ranges(purchased_units(t), "product_id", ORDER), "bought-units").withColumn(
+        "day", F.to_date("invoice_date"))
     days = lots.groupBy("product_id", "day", "currency").agg(
         F.sum("units").alias("units"), F.sum(F.col("units") * F.col("unit_cost")).alias("cost"),
         F.min("start").alias("start"), F.max("end").alias("end"))
@@ -133,12 +136,12 @@ def purchase_cost_at_sale(t: TradeTables) -> DataFrame:
     sales = product_lines(t, "SI", active=True, extra=("rate",)).withColumn("sale", F.lit(True))
     bought = product_lines(t, "PI", extra=("rate",)).where("qty > 0").withColumn("sale", F.lit(False))
     bought = bought.withColumn("purchase", F.struct(*ORDER, "rate"))
-    days = bought.groupBy(*key, F.to_date("invoice_date").alias("day")).agg(F.max("purchase").alias("last"))
-    both = sales.unionByName(bought, allowMissingColumns=True).withColumn("day", F.to_date("invoice_date"))
+    both = stored(sales.unionByName(bought, allowMissingColumns=True).withColumn("day", F.to_date("invoice_date")),
+                  "dated-lines")
 
     # A product's days in order, those with sales included, each with the last purchase before it.
     earlier = Window.partitionBy(*key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    calendar = both.select(*key, "day").distinct().join(days, [*key, "day"], "left").select(
+    calendar = both.groupBy(*key, "day").agg(F.max("purchase").alias("last")).select(
         *key, "day", F.last("last", ignorenulls=True).over(earlier).alias("before"))
     in_day = Window.partitionBy(*key, "day").orderBy("invoice_date", "sale", "invoice_detail_id").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)

@@ -11,6 +11,7 @@ from tradewise.functions.dates import date_lit, parse_day, ts_lit
 from tradewise.operators.documents import header_lines, headers
 from tradewise.operators.paging import conform
 from tradewise.schema import TradeTables
+from tradewise.session import stored
 
 PAIRS = ("product_a bigint, product_b bigint, invoices_together bigint, invoices_a bigint, invoices_b bigint, "
          "lift double")
@@ -34,9 +35,9 @@ def products_bought_together(t: TradeTables, min_invoices: int = 2) -> DataFrame
     """
     sales = header_lines(headers(t, "SI", active=True, cols=("invoice_id",)), t,
                          line_cols=("invoice_detail_id", "product_id"))
-    items = sales.where("product_id IS NOT NULL").select("invoice_id", "product_id").distinct()
-    counts = items.groupBy("product_id").agg(F.count("*").alias("invoices")).where(F.col("invoices") >= min_invoices)
-    items = items.join(counts.select("product_id"), "product_id")
+    sold = stored(sales.where("product_id IS NOT NULL").select("invoice_id", "product_id").distinct(), "sold-products")
+    counts = sold.groupBy("product_id").agg(F.count("*").alias("invoices")).where(F.col("invoices") >= min_invoices)
+    items = sold.join(counts.select("product_id"), "product_id")
     size = items.groupBy("invoice_id").agg(F.count("*").alias("n")).where("n > 1")
     items = items.join(size, "invoice_id").withColumn("tasks", F.expr(f"(n - 1) DIV {PRODUCTS_PER_TASK} + 1"))
     first = items.select("invoice_id", F.col("product_id").alias("product_a"),
@@ -47,7 +48,7 @@ def products_bought_together(t: TradeTables, min_invoices: int = 2) -> DataFrame
              .agg(F.count("*").alias("invoices_together")).where(F.col("invoices_together") >= min_invoices))
     for side in ("a", "b"):
         pairs = pairs.join(counts.toDF(f"product_{side}", f"invoices_{side}"), f"product_{side}")
-    total = sales.where("product_id IS NOT NULL").agg(F.countDistinct("invoice_id").alias("total"))
+    total = sold.agg(F.countDistinct("invoice_id").alias("total"))
     lift = F.col("invoices_together") * total.scalar() / (F.col("invoices_a").cast("double") * F.col("invoices_b"))
     return conform(pairs.withColumn("lift", lift), PAIRS)
 

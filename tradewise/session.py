@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every report relies on: zone-free timestamps are compared in UTC,
 # adaptive execution re-plans joins and partition counts at run time and splits
@@ -79,3 +79,13 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     import uuid
 
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """Write rows that several later steps read to the shared folder, and read them back.
+
+    They are then made once, and a lost executor doesn't cost the work that led to them.
+    """
+    path = new_output_dir(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.parquet(path)
