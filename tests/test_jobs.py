@@ -5,6 +5,7 @@ import json
 import os
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import hand_tables
@@ -47,10 +48,10 @@ def test_load_fails_on_mistyped_column(spark, scratch):
 
 def test_upsert_batches_resume_and_rerun(spark, hand, scratch):
     target = f"{scratch}/curated"
-    job = curation.Upsert(spark, target, "invoice_id")
+    merge = lambda rows: curation.merge_changes(rows, target, "invoice_id")
     first = hand.invoices.filter(F.col("last_modification_datetime") <= F.lit("2024-01-31").cast("timestamp_ntz"))
-    assert job.run(first) == 4
-    assert job.run(first) == 0  # nothing newer than the watermark
+    assert merge(first) == 4
+    assert merge(first) == 0  # nothing new since the watermark
     # a later change to 101 and the remaining rows arrive together
     changed = hand.invoices.withColumn(
         "last_modification_datetime",
@@ -58,27 +59,40 @@ def test_upsert_batches_resume_and_rerun(spark, hand, scratch):
          .otherwise(F.col("last_modification_datetime")))
     changed = changed.withColumn("paid_amount", F.when(F.col("invoice_id") == 101, F.lit(Decimal("330")))
                                  .otherwise(F.col("paid_amount")))
-    assert job.run(changed) >= 1
-    result = job.current()
+    assert merge(changed) == 5
+    result = curation.curated(spark, target)
     assert result.count() == 8 and result.select("invoice_id").distinct().count() == 8
     assert result.filter("invoice_id = 101").first().paid_amount == Decimal("330.00")
-    before = sorted_rows(result)
-    assert curation.Upsert(spark, target, "invoice_id").run(changed) == 0  # a rerun changes nothing
-    assert sorted_rows(curation.Upsert(spark, target, "invoice_id").current()) == before
+    before, files = sorted_rows(result), sorted(os.listdir(target))
+    assert merge(changed) == 0  # a rerun changes nothing
+    assert sorted_rows(curation.curated(spark, target)) == before and sorted(os.listdir(target)) == files
 
 
-def test_upsert_uncommitted_batch_is_redone(spark, hand, scratch):
+def test_upsert_takes_rows_written_in_the_watermarks_instant(spark, hand, scratch):
+    """Two rows share the latest time; the second is written after the first was merged."""
+    at = F.lit("2025-01-01 00:00:00").cast("timestamp_ntz")
+    rows = hand.invoices.filter("invoice_id IN (101, 102)").withColumn("last_modification_datetime", at)
+    assert curation.merge_changes(rows.filter("invoice_id = 101"), f"{scratch}/c", "invoice_id") == 1
+    assert curation.merge_changes(rows, f"{scratch}/c", "invoice_id") == 1
+    assert curation.curated(spark, f"{scratch}/c").count() == 2
+
+
+def test_upsert_stopped_before_publishing_is_redone(spark, hand, scratch, monkeypatch):
     target = f"{scratch}/curated"
-    job = curation.Upsert(spark, target, "product_id")
     products = hand.products.withColumn(
         "last_modification_datetime",
         F.expr("timestampadd(DAY, CAST(product_id AS INT), last_modification_datetime)"))
-    job.run(products.filter("product_id = 10"))
-    # a stopped run leaves a written folder but no commit entry: it is ignored
-    hand.products.write.parquet(f"{target}/v=00000001-stopped")
-    assert job.current().count() == 1
-    job.run(products)
-    assert sorted(r.product_id for r in job.current().collect()) == [10, 20, 30]
+    curation.merge_changes(products.filter("product_id = 10"), target, "product_id")
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(curation, "publish", stop)
+        curation.merge_changes(products, target, "product_id")
+    assert curation.curated(spark, target).count() == 1
+    assert curation.merge_changes(products, target, "product_id") == 2
+    assert sorted(r.product_id for r in curation.curated(spark, target).collect()) == [10, 20, 30]
 
 
 def test_invoice_upsert_adds_doc_type(spark, hand, scratch):
@@ -221,16 +235,13 @@ def test_command_line_writes_a_report(spark, hand, scratch):
     assert r.total_net_amount == Decimal("770.00")
 
 
-def test_upsert_compaction_keeps_the_newest_rows(spark, hand, scratch):
-    job = curation.Upsert(spark, f"{scratch}/c", "product_id", compact_every=2)
-    base = hand.products
+def test_upsert_keeps_the_newest_rows_over_many_batches(spark, hand, scratch):
     for step in range(1, 5):
-        batch = base.withColumn("last_modification_datetime",
-                                F.expr(f"timestampadd(DAY, {step}, last_modification_datetime)")).withColumn(
-            "sold_qty", F.lit(Decimal(step)))
-        assert job.run(batch) == 3
-    assert any(c.get("base") for c in job._commits())
-    got = {r.product_id: r.sold_qty for r in job.current().collect()}
+        batch = hand.products.withColumn("last_modification_datetime",
+                                         F.expr(f"timestampadd(DAY, {step}, last_modification_datetime)")).withColumn(
+            "sold_qty", F.lit(Decimal(step)).cast("decimal(18,2)"))
+        assert curation.merge_changes(batch, f"{scratch}/c", "product_id") == 3
+    got = {r.product_id: r.sold_qty for r in curation.curated(spark, f"{scratch}/c").collect()}
     assert got == {10: Decimal("4.00"), 20: Decimal("4.00"), 30: Decimal("4.00")}
 
 

@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-import json
-import uuid
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewise.functions.text import doc_type
 from tradewise.operators.paging import conform
 from tradewise.schema import TABLE_SCHEMAS, TradeTables
+from tradewise.sources.publish import latest, new_folder, publish
 
 LOAD_ROWS = ("table_name string, rows_read bigint, rows_repeated bigint, rows_quarantined bigint, "
              "rows_written bigint")
+WATERMARK = "watermark string"
 
 
 def curate(t: TradeTables) -> dict[str, DataFrame]:
@@ -60,142 +58,56 @@ def load_trade_tables(spark: SparkSession, source: str, target: str, fmt: str =
 # --- incremental merge ----------------------------------------------------------------
 
 
-class Upsert:
-    """Merge rows changed since the last run into a curated table by key.
+def curated(spark: SparkSession, target: str) -> DataFrame | None:
+    """The curated table as last published; None before the first merge."""
+    version = latest(spark, target, WATERMARK).first()
+    return version and spark.read.parquet(f"{target}/{version.folder}")
 
-    Each batch writes only its rows (those modified after the stored
-    watermark) to a new folder and then commits by writing a log entry
-    ``<target>/_commits/<n>.json`` holding the folder and the new watermark.
-    The curated table is the newest row per key over the committed folders
-    (a row replaces another of the same key when modified at the same time or
-    later), so a batch costs as much as its own rows, not the whole table.
-    Every ``compact_every`` batches the current table is written once as a new
-    base and later reads start from it.
 
-    A run stopped before its log entry leaves an uncommitted folder that no
-    reader looks at and the previous watermark in force, so the next run
-    redoes the batch: nothing is lost or counted twice.
-    """
+def merge_changes(source: DataFrame, target: str, key: str, modified: str = "last_modification_datetime") -> int:
+    """Merge the rows changed since the last run into the curated table; returns how many were new to it.
 
-    def __init__(self, spark: SparkSession, target: str, key: str,
-                 change_col: str = "last_modification_datetime", compact_every: int = 10):
-        self.spark, self.target, self.key, self.change_col = spark, target.rstrip("/"), key, change_col
-        self.compact_every = compact_every
-
-    # commit log, kept through the Hadoop file system so any shared store works
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.target)
-        return jvm, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-
-    def _commits(self) -> list[dict]:
-        jvm, fs = self._fs()
-        log = jvm.org.apache.hadoop.fs.Path(f"{self.target}/_commits")
-        if not fs.exists(log):
-            return []
-        entries = []
-        for status in fs.listStatus(log):
-            name = status.getPath().getName()
-            if name.endswith(".json"):
-                stream = fs.open(status.getPath())
-                reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-                text = reader.readLine()
-                reader.close()
-                entries.append(json.loads(text))
-        return sorted(entries, key=lambda e: e["version"])
-
-    def last_commit(self) -> dict | None:
-        commits = self._commits()
-        return commits[-1] if commits else None
-
-    def _live(self, commits: list[dict]) -> list[dict]:
-        """The newest base and every delta committed after it."""
-        start = max((i for i, c in enumerate(commits) if c.get("base")), default=0)
-        return commits[start:]
-
-    def current(self) -> DataFrame | None:
-        live = self._live(self._commits())
-        if not live:
-            return None
-        parts = [self.spark.read.parquet(c["path"]).withColumn("_version", F.lit(c["version"]))
-                 for c in live]
-        rows = reduce(DataFrame.unionByName, parts)
-        cols = [c for c in rows.columns if c != "_version"]
-        newest = (rows.groupBy(self.key)
-                  .agg(F.max_by(F.struct(*[c for c in cols if c != self.key]),
-                                F.struct(F.col(self.change_col), F.col("_version"))).alias("_row"))
-                  .select(self.key, "_row.*"))
-        return newest.select(*cols)
-
-    def _write_commit(self, entry: dict) -> None:
-        jvm, fs = self._fs()
-        path = jvm.org.apache.hadoop.fs.Path(f"{self.target}/_commits/{entry['version']:08d}.json")
-        stream = fs.create(path, False)
-        stream.write(bytearray(json.dumps(entry).encode("utf-8")))
-        stream.close()
-
-    def run(self, source: DataFrame, transform=None) -> int:
-        """Merge the rows of ``source`` newer than the stored watermark; return rows taken."""
-        commits = self._commits()
-        last = commits[-1] if commits else None
-        batch = source
-        if last and last["watermark"] is not None:
-            batch = source.filter(F.col(self.change_col)
-                                  > F.lit(last["watermark"]).cast(source.schema[self.change_col].dataType))
-        if transform is not None:
-            batch = transform(batch)
-        from tradewise.session import shared_dir
-
-        shared_dir(self.spark)
-        # Freeze the batch so the rows merged and the watermark stored agree.
-        batch = batch.checkpoint(eager=True)
-        taken = batch.count()
-        if taken == 0:
-            return 0
-        watermark = batch.agg(F.max(self.change_col)).first()[0]
-        version = (last["version"] + 1) if last else 0
-        path = f"{self.target}/v={version:08d}-{uuid.uuid4().hex[:8]}"
-        batch.write.parquet(path)
-        entry = {"version": version, "path": path,
-                 "watermark": watermark.isoformat(sep=" ") if watermark else None}
-        self._write_commit(entry)
-        if len(self._live(commits + [entry])) > self.compact_every:
-            self.compact()
-        return taken
-
-    def compact(self) -> None:
-        """Write the current table once as a new base that later reads start from."""
-        last = self.last_commit()
-        if last is None:
-            return
-        version = last["version"] + 1
-        path = f"{self.target}/v={version:08d}-{uuid.uuid4().hex[:8]}-base"
-        self.current().write.parquet(path)
-        self._write_commit({"version": version, "path": path, "watermark": last["watermark"], "base": True})
+    Rows are taken from the stored watermark on, that instant included, so rows written in the same
+    instant after a run are not lost. A row replaces another of its key if modified at the same time
+    or later. The merged table is stored first and then published together with its watermark: a
+    run that stops in between is redone in full by the next. Without new rows nothing is written.
+    """
+    spark, batch = source.sparkSession, source
+    version = latest(spark, target, WATERMARK).first()
+    if version:
+        since = F.col(modified) >= F.lit(version.watermark).cast(source.schema[modified].dataType)
+        stored = spark.read.parquet(f"{target}/{version.folder}").select(source.columns)
+        batch = source.where(since).exceptAll(stored.where(since))
+    new = batch.count()
+    if not new:
+        return 0
+    rows = batch.withColumn("_new", F.lit(True))
+    if version:
+        rows = rows.unionByName(stored.withColumn("_new", F.lit(False)))
+    newest = F.max_by(F.struct(*source.columns), F.struct(modified, "_new")).alias("_row")
+    folder = new_folder()
+    rows.groupBy(key).agg(newest).select("_row.*").write.parquet(f"{target}/{folder}")
+    watermark = spark.read.parquet(f"{target}/{folder}").agg(F.max(modified).cast("string")).first()[0]
+    publish(spark, target, folder, [(watermark,)], WATERMARK)
+    return new
 
 
 def invoice_incremental_upsert(t: TradeTables, target: str) -> DataFrame:
     """Merge invoice headers changed since the last run into ``target`` by invoice_id.
 
-    A stored row is replaced by a row of the same invoice modified at the same
-    time or later; back-dated invoices merge like any other. Returns the
-    curated table.
+    Back-dated invoices merge like any other. Returns the curated table, with ``doc_type``.
     """
-    job = Upsert(t.spark, target, "invoice_id")
-    job.run(t.invoices, transform=lambda df: df.withColumn("doc_type", doc_type("invoice_code")))
-    return job.current()
+    merge_changes(t.invoices.withColumn("doc_type", doc_type("invoice_code")), target, "invoice_id")
+    return curated(t.spark, target)
 
 
 def product_master_upsert(t: TradeTables, target: str) -> DataFrame:
     """Merge product master rows changed since the last run into ``target`` by product_id."""
-    job = Upsert(t.spark, target, "product_id")
-    job.run(t.products)
-    return job.current()
+    merge_changes(t.products, target, "product_id")
+    return curated(t.spark, target)
 
 
 def read_curated(spark: SparkSession, path: str) -> TradeTables:
     """Curated tables written by :func:`load_trade_tables`, as a bundle."""
     return TradeTables(**{name: spark.read.parquet(f"{path.rstrip('/')}/{name}").select(
         *TABLE_SCHEMAS[name].fieldNames()) for name in TABLE_SCHEMAS})
-
-

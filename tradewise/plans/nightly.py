@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewise.plans import products, receivables, sales, stock
 from tradewise.schema import TradeTables
+from tradewise.sources.publish import latest, new_folder, publish
 
 REPORTS = {
     "document_balances": receivables.document_balances,
@@ -18,24 +16,17 @@ REPORTS = {
     "stock_idle_by_segment": stock.stock_idle_by_segment,
     "top_products_by_party_type": products.top_products_by_party_type,
 }
-PUBLISHED = "number bigint, folder string, report string, rows_written bigint"
+ABOUT = "report string, rows_written bigint"
 
 
 def published(spark: SparkSession, target: str) -> DataFrame:
-    """``report, rows_written, folder`` of the latest published run; no rows before the first."""
-    try:
-        runs = spark.read.schema(PUBLISHED).json(f"{target}/published")
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        runs = spark.createDataFrame([], PUBLISHED)
-    run = F.struct("number", "folder")
-    return runs.where(run == runs.agg(F.max(run)).scalar()).select("report", "rows_written", "number", "folder")
+    """``report, rows_written`` of the results in force; no rows before the first run."""
+    return latest(spark, target, ABOUT).select("report", "rows_written")
 
 
 def read_report(spark: SparkSession, target: str, report: str) -> DataFrame:
     """The published rows of one report."""
-    run = published(spark, target).where(F.col("report") == report).first()
+    run = latest(spark, target, ABOUT).where(F.col("report") == report).first()
     if run is None:
         raise ValueError(f"no published rows of {report!r} in {target}")
     return spark.read.parquet(f"{target}/{run.folder}/{report}")
@@ -44,18 +35,12 @@ def read_report(spark: SparkSession, target: str, report: str) -> DataFrame:
 def refresh(t: TradeTables, target: str, reports: dict = REPORTS) -> DataFrame:
     """Compute every report in full and publish them together; returns ``report, rows_written``.
 
-    Each run writes to a folder of its own. What readers see is decided by one small file that names
-    the run and appears whole or not at all, after all reports are stored. A run that stops before
-    leaves the previous results in place for all reports. Earlier runs' folders stay for readers who
-    are still at work on them, until an operator removes them.
+    Until all are stored, and if the run stops before, readers find the previous results of all reports.
     """
-    spark, target = t.spark, target.rstrip("/")
-    last = published(spark, target).agg(F.max("number")).first()[0]
-    folder = f"run-{uuid.uuid4().hex[:12]}"
-    rows = []
+    folder, rows = new_folder(), []
     for name, report in reports.items():
         path = f"{target}/{folder}/{name}"
         report(t).write.parquet(path)
-        rows.append(((last or 0) + 1, folder, name, spark.read.parquet(path).count()))
-    spark.createDataFrame(rows, PUBLISHED).coalesce(1).write.mode("append").json(f"{target}/published")
-    return published(spark, target).select("report", "rows_written")
+        rows.append((name, t.spark.read.parquet(path).count()))
+    publish(t.spark, target, folder, rows, ABOUT)
+    return published(t.spark, target)
