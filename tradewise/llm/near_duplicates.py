@@ -151,8 +151,9 @@ def remaining_pairs(state: DataFrame, sets: DataFrame) -> DataFrame:
     first = (held.join(shared.select("code", "times"), "code").groupBy("node", "component", "n")
              .agg(F.sort_array(F.collect_list(F.struct("times", "code"))).alias("rare"))
              .where(F.size("rare") >= least)
-             .select("node", "component", "n", F.explode(F.slice("rare", 1, F.size("rare") - least + 1)).alias("at"))
-             .select("node", "component", "n", "at.code"))
+             .select("node", "component", "n", F.size("rare").alias("shared"),
+                     F.posexplode(F.slice("rare", 1, F.size("rare") - least + 1)).alias("place", "at"))
+             .select("node", "component", "n", "at.code", (F.col("shared") - F.col("place")).alias("left")))
     first = stored(first, "rare-shingles")
     largest = (first.groupBy("code", "component").count().groupBy("code")
                .agg(F.max_by("component", F.struct("count", "component")).alias("largest"), *several)
@@ -160,10 +161,12 @@ def remaining_pairs(state: DataFrame, sets: DataFrame) -> DataFrame:
     first = first.join(largest, "code")
     others = first.where("component <> largest").select(
         "code", F.col("node").alias("leader"), F.col("component").alias("own"), F.col("n").alias("size"),
+        F.col("left").alias("size_left"),
         F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
     return (first.withColumn("salt", F.pmod(F.xxhash64("node"), F.lit(SALTS)).cast("int")).join(others, ["code", "salt"])
             .where("component <> own AND (component = largest OR leader < node)")
             .where(f"100 * least(n, size) >= {SIMILAR_PERCENT} * greatest(n, size)")
+            .where(f"{100 + SIMILAR_PERCENT} * least(left, size_left) >= {SIMILAR_PERCENT} * (n + size)")
             .select("leader", "node").distinct())
 
 

@@ -7,7 +7,8 @@ Some characters, the space above all, never follow another one inside a piece. T
 lattice of a text falls apart before them: its N best follow from those of its parts.
 
 The vocabulary gives merge ranks. Frequencies fall about as 1 / rank, so a piece
-scores -log(1 + rank). Characters outside the vocabulary are spelled in bytes.
+scores -log(1 + rank). Characters outside the vocabulary are spelled in bytes. Scores are kept as
+whole millionths: sums are then exact, and equally good segmentations stay equal in any order.
 """
 
 from __future__ import annotations
@@ -29,8 +30,10 @@ from tradewise.llm.texts import pieces as cut
 
 MODEL = "piece_bpe_32k.model"
 N_BEST = 4
-BYTE_SCORE = -15.0
-CACHED_PARTS = 500_000
+UNIT = 1_000_000
+BYTE_SCORE = -15 * UNIT
+NEVER = -1 << 62
+CACHED_PARTS = 300_000
 CACHED_LENGTH = 40
 
 ALTERNATIVES = "array<struct<score:double,changes:array<struct<at:int,removed:int,pieces:array<int>>>>>"
@@ -43,7 +46,7 @@ class Pieces:
         loaded = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.n_best = n_best
         # Each beginning of a piece, with the score and number of those that are pieces.
-        self.scores: dict[str, tuple[float, int] | None] = {}
+        self.scores: dict[str, tuple[int, int] | None] = {}
         self.bytes: dict[int, int] = {}
         self.spelled: list[bytes] = []
         inside = set()
@@ -58,7 +61,7 @@ class Pieces:
             else:
                 for end in range(1, len(piece)):
                     self.scores.setdefault(piece[:end], None)
-                self.scores[piece] = (-math.log(1 - loaded.get_score(i)), i)
+                self.scores[piece] = (-round(UNIT * math.log(1 - loaded.get_score(i))), i)
                 inside.update(piece.lstrip(" ")[1:])
         if " " in inside:
             raise ValueError("a vocabulary with a space inside a piece can't be used")
@@ -66,22 +69,23 @@ class Pieces:
         first = "".join(c for c in "0123456789" if c not in inside and f" {c}" not in self.scores)
         self.parts = re.compile(f" *[^ {first}]+| +" + (f"|[{first}][^ {first}]*" if first else ""))
         self.known = Known(self)
-        self.search = lru_cache(20_000)(self.segment)
+        self.searched: dict[str, list[tuple[int, tuple[int, ...]]]] = {}
 
-    def best(self, part: str) -> tuple[tuple[int, ...], float, float]:
+    def best(self, part: str) -> tuple[tuple[int, ...], int, int]:
         """The best segmentation, its score, and how much less the next best one scores."""
         get, n = self.scores.get, len(part)
-        top, second = [-math.inf] * (n + 1), [-math.inf] * (n + 1)
+        top, second = [NEVER] * (n + 1), [NEVER] * (n + 1)
         last: list = [None] * (n + 1)
-        top[0] = 0.0
+        top[0] = 0
         for start in range(n):
             here, end = top[start], start + 1
             hit = get(part[start:end], 0) or self.bytewise(part[start])
             while True:
                 if hit:
-                    to = here + hit[0]
-                    if to > top[end]:
-                        second[end] = max(top[end], second[start] + hit[0])
+                    to, was = here + hit[0], top[end]
+                    if to > was:
+                        next_best = second[start] + hit[0]
+                        second[end] = was if was > next_best else next_best
                         top[end] = to
                         last[end] = (start, hit)
                     elif to > second[end]:
@@ -89,23 +93,23 @@ class Pieces:
                 end += 1
                 if end > n or (hit := get(part[start:end], 0)) == 0:
                     break
-        ids: tuple[int, ...] = ()
+        ids: list[int] = []
         at = n
         while at:
             at, hit = last[at]
-            ids = hit[1:] + ids
-        return ids, top[n], top[n] - second[n]
+            ids += hit[:0:-1]
+        return tuple(reversed(ids)), top[n], top[n] - second[n]
 
     def bytewise(self, letter: str) -> tuple:
         """Score and numbers of the byte pieces that spell a character."""
         code = letter.encode()
         return BYTE_SCORE * len(code), *(self.bytes[b] for b in code)
 
-    def segment(self, part: str) -> list[tuple[float, tuple[int, ...]]]:
+    def segment(self, part: str) -> list[tuple[int, tuple[int, ...]]]:
         """The N best segmentations of a string as (score, pieces), best first."""
         n = len(part)
-        best = [0.0] + [-math.inf] * n
-        into: list[list[tuple[int, float, tuple[int, ...]]]] = [[] for _ in range(n + 1)]
+        best = [0] + [NEVER] * n
+        into: list[list[tuple[int, int, tuple[int, ...]]]] = [[] for _ in range(n + 1)]
         for start in range(n):
             for end in range(start + 1, n + 1):
                 hit = self.scores.get(part[start:end], 0)
@@ -116,8 +120,8 @@ class Pieces:
                 if hit:
                     into[end].append((start, hit[0], hit[1:]))
                     best[end] = max(best[end], best[start] + hit[0])
-        done: list[tuple[float, tuple[int, ...]]] = []
-        agenda = [(-best[n], n, 0.0, ())]
+        done: list[tuple[int, tuple[int, ...]]] = []
+        agenda = [(-best[n], n, 0, ())]
         while agenda and len(done) < self.n_best:
             total, at, tail, path = heapq.heappop(agenda)
             if not at:
@@ -131,15 +135,29 @@ class Pieces:
                 heapq.heappush(agenda, (-(best[start] + score + tail), start, score + tail, (ids, path)))
         return done
 
+    def search(self, part: str) -> list[tuple[int, tuple[int, ...]]]:
+        """The N best segmentations, kept for short strings."""
+        if part in self.searched:
+            return self.searched[part]
+        found = self.segment(part)
+        if len(part) <= CACHED_LENGTH:
+            self.searched[part] = found
+        return found
+
+    def forget(self) -> None:
+        """Free the memory of all kept results."""
+        self.known.clear()
+        self.searched.clear()
+
     def encode(self, text: str) -> tuple[list[int], float, list[dict]]:
         """The best pieces, their score, and the next best segmentations as changes to the best."""
         parts = self.parts.findall(text)
         ways = [self.known[part] for part in parts]
         ids = list(chain.from_iterable(map(itemgetter(0), ways)))
-        score = math.fsum(map(itemgetter(1), ways))
+        score = sum(map(itemgetter(1), ways))
         # A text's next best differ from the best where that costs least: search those parts alone.
         losses = list(map(itemgetter(2), ways))
-        limit = max(heapq.nsmallest(self.n_best - 1, set(losses)), default=0.0)
+        limit = max(heapq.nsmallest(self.n_best - 1, set(losses)), default=0)
         places: dict[str, list[int]] = {}
         for i, loss in enumerate(losses):
             if loss <= limit:
@@ -159,13 +177,13 @@ class Pieces:
             loss, chosen = heapq.heappop(agenda)
             if len({single[i][1] for i in chosen}) == len(chosen):
                 changes = sorted(single[i][1:] for i in chosen)
-                out.append({"score": score - loss, "changes": [
+                out.append({"score": (score - loss) / UNIT, "changes": [
                     {"at": before[i], "removed": removed, "pieces": changed}
                     for i, removed, changed in changes]})
             if (after := chosen[-1] + 1) < len(single):
                 heapq.heappush(agenda, (loss + single[after][0], (*chosen, after)))
                 heapq.heappush(agenda, (loss + single[after][0] - single[chosen[-1]][0], (*chosen[:-1], after)))
-        return ids, score, out
+        return ids, score / UNIT, out
 
     def decode(self, ids: list[int]) -> str:
         """The text that the pieces spell."""
@@ -179,11 +197,11 @@ class Known(dict):
         super().__init__()
         self.pieces = pieces
 
-    def __missing__(self, part: str) -> tuple[tuple[int, ...], float, float]:
+    def __missing__(self, part: str) -> tuple[tuple[int, ...], int, int]:
         found = self.pieces.best(part)
         if len(part) <= CACHED_LENGTH:
             if len(self) >= CACHED_PARTS:
-                self.clear()
+                self.pieces.forget()
             self[part] = found
         return found
 
@@ -223,7 +241,7 @@ def encode_texts(docs: DataFrame, model_path: str | None = None, n_best: int = N
                  pa.array(others, pa.list_(pa.struct([("score", pa.float64()), ("changes", pa.list_(change))]))),
                  pa.array([vocabulary.decode(i) == t for i, t in zip(ids, texts)])],
                 ["doc_id", "n_pieces", "pieces", "score", "alternatives", "round_trip"])
-        vocabulary.known.clear()  # the worker process lives on and may need the memory
+        vocabulary.forget()  # the worker process lives on
 
     docs = docs.select("doc_id", "text")
     return docs.mapInArrow(encode, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_pieces long, "

@@ -39,15 +39,19 @@ class Rolling:
     def __init__(self, codes: np.ndarray):
         global _powers, _inverses
         n = len(codes)
+        powers = _powers, _inverses
         if len(_powers) <= n:
             inverse = np.uint64(pow(int(_FACTOR), -1, 1 << 64))
-            _powers, _inverses = (np.multiply.accumulate(np.concatenate(
+            powers = tuple(np.multiply.accumulate(np.concatenate(
                 [np.ones(1, np.uint64), np.full(n * 5 // 4 + 64, f, np.uint64)])) for f in (_FACTOR, inverse))
+            if n <= 2 * PIECE_BYTES:  # those of a longer text go when it is done
+                _powers, _inverses = powers
+        self.inverses = powers[1]
         self.sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(codes * _powers[:n], out=self.sums[1:])
+        np.cumsum(codes * powers[0][:n], out=self.sums[1:])
 
     def span(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return mix((self.sums[end] - self.sums[start]) * _inverses[start])
+        return mix((self.sums[end] - self.sums[start]) * self.inverses[start])
 
 
 class Texts:
@@ -99,7 +103,11 @@ class Texts:
 
 
 def pieces(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of rows with about PIECE_BYTES of text; a longer text stands alone."""
+    """Cut batches into runs of rows with about PIECE_BYTES of text; a longer text stands alone.
+
+    After the last one, memory kept for further batches goes back to the system: a worker process
+    outlives its task, and the next job may need the room.
+    """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         ends = np.cumsum(sizes.astype(np.int64))
@@ -109,6 +117,7 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Record
             to = max(at + 1, int(np.searchsorted(ends, before + PIECE_BYTES, "right")))
             yield batch.slice(at, to - at)
             at = to
+    pa.default_memory_pool().release_unused()
 
 
 def groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
