@@ -2,9 +2,10 @@
 
 Every element gets a density: characters per tag, lowered by the share of
 characters and tags that links hold. The article is the element whose children
-(and own text) have the largest sum of densities. The lowest density on its path
-to the body is the threshold for other parts of the same <article> that hold links;
-parts without links, as headlines, belong to it.
+(and own text) have the largest sum of densities. An <article> around it belongs to it
+as a whole. Elsewhere the lowest density on its path to the body is the threshold for
+other parts of the page that consist mostly of links; all others, as headlines and
+further sections, belong to the article too.
 """
 
 from __future__ import annotations
@@ -38,6 +39,7 @@ WHOLE = frozenset(("article", "main"))
 # An element with this share of a page's text is furniture by name only beside an article with ARTICLE_SHARE of it.
 MOST_FURNITURE = 0.5
 ARTICLE_SHARE = 0.1
+MOST_LINKS = 0.5
 
 
 class Node:
@@ -179,16 +181,17 @@ def measure(nodes: list[Node]) -> Node:
 
 
 def article_nodes(nodes: list[Node]) -> set[Node]:
-    """The densest subtree, and what is free of links or dense enough beside it in the same <article>."""
+    """The densest subtree and what belongs to it: all of its <article>, or else the dense or link-poor rest of the page."""
     hide_furniture(nodes)
     best = measure(nodes)
     above = path(best)
+    tags = [node.tag for node in above]
     threshold = min(node.density for node in above)
-    depth = next((i for i, node in enumerate(above) if node.tag == "article"), 0)
-    around, inside = set(above[1:depth + 1]), {best}
+    top = next((tags.index(tag) for tag in ("article", "main") if tag in tags), len(above) - 1)
+    around, inside = set(above[1:top + 1]), {best}
     for node in nodes:
-        if not node.hidden and (node.parent in inside or node.parent in around and node not in around
-                                and (not node.links or node.density >= threshold)):
+        if not node.hidden and (node.parent in inside or node.parent in around and node not in around and (
+                "article" in tags or node.links <= MOST_LINKS * node.chars or node.density >= threshold)):
             inside.add(node)
     return inside | around
 

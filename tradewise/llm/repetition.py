@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tradewise.llm.suffixes import common_prefixes, covered, maximal_repeats, occurrences, suffix_order
+from tradewise.llm.suffixes import common_prefixes, covered, longest_repeats, maximal_repeats, suffix_order
 from tradewise.llm.texts import BYTE_CODES, Rolling, Texts, groups, mix, pieces
 
 MIN_WORDS = 50
@@ -65,10 +65,10 @@ def figures(column: pa.Array, repeat_words: int = REPEAT_WORDS, max_covered: flo
     order = suffix_order(codes)
     left = np.concatenate([np.zeros(1, np.uint64), codes[:-1]]) if n else codes
     repeats = maximal_repeats(order, common_prefixes(order, words, repeat_words), left)
-    at, length = occurrences(repeats, order)
-    out["covered_words"] = texts.per_text(owner[covered(at, length, n)])
+    length = longest_repeats(repeats, n)
+    out["covered_words"] = texts.per_text(owner[covered(order, length, n)])
     longest = np.zeros(texts.n, np.int64)
-    np.maximum.at(longest, owner[at], length)
+    np.maximum.at(longest, owner[order], length)
     out["longest_repeat"] = longest
 
     out["base_failed"] = (out["n_words"] < MIN_WORDS) \
@@ -82,7 +82,8 @@ def repetition_report(docs: DataFrame) -> DataFrame:
     """Quality figures and verdict for each row of ``doc_id, text``.
 
     A NULL or empty text has no words and is rejected; repeated rows are each
-    reported; other columns are ignored; an empty table gives no rows.
+    reported; other columns are ignored; an empty table gives no rows. Memory and time
+    grow in proportion to a text's length, also where it repeats one word throughout.
     """
     names = [part.split()[0] for part in FIGURES.split(", ")]
 

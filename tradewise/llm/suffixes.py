@@ -6,6 +6,8 @@ that still tie, so sequences without long repeats are done after few steps.
 
 from __future__ import annotations
 
+from array import array
+
 import numpy as np
 
 from tradewise.llm.texts import Rolling
@@ -84,7 +86,7 @@ def maximal_repeats(order: np.ndarray, shared: np.ndarray, left: np.ndarray) ->
     edges = np.flatnonzero(np.diff(np.concatenate([[False], joined, [False]]).astype(np.int8)))
     starts, ends = edges[::2] - 1, edges[1::2]
     various = turns[ends - 1] > turns[starts]
-    found = []
+    found = array("q")  # up to one repeat for each symbol
     for start, end in zip(starts[various].tolist(), ends[various].tolist()):
         stack: list[tuple[int, int]] = []
         for slot, length in enumerate([*shared[start + 1:end].tolist(), 0], start + 1):
@@ -92,7 +94,7 @@ def maximal_repeats(order: np.ndarray, shared: np.ndarray, left: np.ndarray) ->
             while stack and stack[-1][0] > length:
                 depth, low = stack.pop()
                 if turns[slot - 1] > turns[low]:
-                    found.append((depth, low, slot))
+                    found.extend((depth, low, slot))
             if length and (not stack or stack[-1][0] < length):
                 stack.append((length, low))
     return np.array(found, np.int64).reshape(-1, 3)
@@ -106,11 +108,27 @@ def occurrences(repeats: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def longest_repeats(repeats: np.ndarray, n: int) -> np.ndarray:
-    """Length of the longest given repeat that starts at each slot, without listing nested occurrences."""
-    longest = np.zeros(n, np.int64)
-    for length, low, high in repeats[np.argsort(repeats[:, 0], kind="stable")].tolist():
-        longest[low:high] = length
-    return longest
+    """Length of the longest given repeat that starts at each slot, without listing nested occurrences.
+
+    Repeats lie inside each other or apart, so one pass from left to right sees the innermost change.
+    """
+    slots, lengths = array("q", [0]), array("q", [0])
+    around: list[tuple[int, int]] = []
+
+    def close(until: int) -> None:
+        while around and around[-1][0] <= until:
+            slots.append(around.pop()[0])
+            lengths.append(around[-1][1] if around else 0)
+
+    for row in np.lexsort((repeats[:, 0], -repeats[:, 2], repeats[:, 1])):
+        length, low, high = repeats[row].tolist()
+        close(low)
+        around.append((high, length))
+        slots.append(low)
+        lengths.append(length)
+    close(n)
+    starts = np.array(slots)
+    return np.repeat(np.array(lengths), np.diff(np.append(starts, n)))
 
 
 def covered(starts: np.ndarray, lengths: np.ndarray, n: int) -> np.ndarray:
