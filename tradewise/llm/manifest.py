@@ -29,7 +29,7 @@ FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
 MEMBERS = "members array<struct<rank:long,digest:string,doc_id:{kind},received:string>>"
 BLOCK = f"branch string, total long, block long, nodes binary, root string, {MEMBERS}"
-PATH = "path array<struct<before:string,after:string>>"
+PATH = "subroot string, path array<struct<before:string,after:string>>"
 
 
 def combined(digests: str) -> str:
@@ -147,12 +147,13 @@ def extend_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ranks = [member["rank"] for member in row["members"]]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([row["branch"]] * len(ranks)), pa.array(ranks, pa.int64()),
+                 pa.array([row["subroot"]] * len(ranks), pa.string()),
                  pa.array(paths, pa.list_(pa.struct([("before", pa.string()), ("after", pa.string())])))],
-                ["branch", "block", "path"])
+                ["branch", "block", "subroot", "path"])
 
 
 def with_paths(found: list[DataFrame], tops: DataFrame) -> DataFrame:
-    """The lowest blocks, each with the way up from its root; ``tops`` has the way up from each branch."""
+    """The lowest blocks, each with the way up from its root; ``tops`` has each branch's root and way up."""
     blocks = found[0]
     placed = blocks.where(f"total <= {WIDTH}").join(tops, "branch")
     if len(found) == 1:
@@ -208,11 +209,11 @@ def verified_rows(docs: DataFrame) -> DataFrame:
     whole = tiers(languages)
     root = branch_roots(whole).first()
     root = root and root["root"]
-    start = whole[0].select("branch").distinct().withColumn("path", F.array().cast(PATH.split(" ", 1)[1]))
+    start = whole[0].select("branch").distinct().withColumns({
+        "subroot": F.lit(None).cast("string"), "path": F.array().cast(PATH.split(" path ")[1])})
     upper = with_paths(whole, start).mapInArrow(extend_paths, f"branch string, block long, {PATH}")
     tops = (languages.join(upper.select(F.col("block").alias("rank"), "path"), "rank")
-            .select(F.col("language").alias("branch"), "path"))
-    blocks = with_paths(documents, tops).join(subroots.withColumnRenamed("root", "subroot"), "branch")
+            .select(F.col("language").alias("branch"), F.col("digest").alias("subroot"), "path"))
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -232,7 +233,7 @@ def verified_rows(docs: DataFrame) -> DataFrame:
                      pa.array([f == root for f in folded])],
                     ["doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified"])
 
-    return blocks.mapInArrow(
+    return with_paths(documents, tops).mapInArrow(
         check, f"doc_id {kind}, leaf string, subroot string, root string, proof_sha256 string, "
                "folded_root string, verified boolean")
 
