@@ -21,22 +21,17 @@ from tradewise.operators.documents import currencies, header_lines, headers, pro
 from tradewise.schema import TradeTables
 
 
-def on_hand(t: TradeTables, product_id: int | None = None) -> DataFrame:
+def on_hand(t: TradeTables) -> DataFrame:
     """Stock on hand per product: the sum of its positive warehouse balances."""
-    stock = t.stock
-    if product_id is not None:
-        stock = stock.filter(F.col("product_id") == F.lit(product_id))
-    return (stock.filter(F.col("bal_qty") > 0)
-                 .groupBy("product_id")
-                 .agg(F.sum("bal_qty").alias("bal_qty")))
+    return (t.stock.filter(F.col("bal_qty") > 0)
+                   .groupBy("product_id")
+                   .agg(F.sum("bal_qty").alias("bal_qty")))
 
 
-def purchase_layers(t: TradeTables, product_id: int | None = None) -> DataFrame:
+def purchase_layers(t: TradeTables) -> DataFrame:
     """Distinct purchase-invoice lines (any state) with a known product and currency."""
     hdr = headers(t, "PI", cols=("invoice_id", "invoice_date", "currency_id"))
     layers = header_lines(hdr, t, line_cols=("invoice_detail_id", "product_id", "qty", "amount"))
-    if product_id is not None:
-        layers = layers.filter(F.col("product_id") == F.lit(product_id))
     return (layers.join(products(t).select("product_id", "product_name"), "product_id")
                   .join(currencies(t), "currency_id")
                   .select("invoice_detail_id", "invoice_id", "product_id", "product_name",
@@ -97,15 +92,15 @@ def running_layers(layers: DataFrame) -> DataFrame:
                      "_amt_later", "_n_later"))
 
 
-def retained_layers(t: TradeTables, product_id: int | None = None) -> DataFrame:
+def retained_layers(t: TradeTables) -> DataFrame:
     """Layers still on hand, with bal_qty, running totals, row_num and last_invoice_date.
 
     A layer is kept when ``(running_qty - qty < bal_qty or running_qty <= bal_qty)
     and (bal_qty > 1 or row_num = 1)``. Products without positive stock have no
     layers; the join to stock on hand comes first so they are never windowed.
     """
-    stock = on_hand(t, product_id)
-    layers = purchase_layers(t, product_id).join(stock, "product_id")
+    stock = on_hand(t)
+    layers = purchase_layers(t).join(stock, "product_id")
     ran = running_layers(layers)
     keep = (((F.col("running_qty") - F.col("qty")) < F.col("bal_qty"))
             | (F.col("running_qty") <= F.col("bal_qty"))) & (

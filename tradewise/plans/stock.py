@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradewise.functions.dates import age_bucket, days_until, report_window, started_window
@@ -118,8 +120,14 @@ def stock_aging(t: TradeTables, as_of="2024-12-31", start=None, end=None,
 
 
 def stock_aging_search(t: TradeTables, as_of="2024-12-31", start=None, end=None, product="breaker") -> DataFrame:
-    """:func:`stock_aging` for product names containing ``product``."""
-    return _stock_aging(t, as_of, start, end).filter(contains("product_name", product))
+    """:func:`stock_aging` for product names containing ``product``.
+
+    The products are picked first, so only their lines are joined and layered.
+    """
+    named = t.products.filter(contains("product_name", product))
+    of_these = {name: getattr(t, name).join(named.select("product_id"), "product_id", "left_semi")
+                for name in ("invoice_lines", "stock")}
+    return _stock_aging(replace(t, products=named, **of_these), as_of, start, end)
 
 
 def stock_layers(t: TradeTables, product_id=7000000, as_of="2024-12-31",
@@ -129,16 +137,16 @@ def stock_layers(t: TradeTables, product_id=7000000, as_of="2024-12-31",
     The cost per unit is the mean over all retained layers of running amount
     over stock on hand, the same on every row.
     """
-    kept = retained_layers(t, int(product_id))
+    one = F.col("product_id") == F.lit(int(product_id))
+    kept = retained_layers(replace(t, invoice_lines=t.invoice_lines.filter(one), stock=t.stock.filter(one)))
     # bal_qty is the same on every layer of a product, so the mean of
     # running_amount / bal_qty is the exact decimal mean of running_amount over
     # bal_qty: one division, and no dependence on the order rows are summed in.
-    mean = kept.groupBy("product_id").agg(
-        unit_cost(F.avg("running_amount"), F.first("bal_qty")).alias("average_running_amount_by_bal_qty"))
+    mean = unit_cost(F.avg("running_amount").over(Window.partitionBy("product_id")), "bal_qty")
     days = days_until("last_invoice_date", as_of)
-    out = kept.join(mean, "product_id").select(
+    out = kept.select(
         "invoice_detail_id", "product_id", "product_name", "bal_qty", "currency", "running_amount",
-        "average_running_amount_by_bal_qty", "last_invoice_date",
+        mean.alias("average_running_amount_by_bal_qty"), "last_invoice_date",
         days.alias("days_since_last_transaction"), age_bucket(days).alias("days_category"),
         "qty", "invoice_date", "running_qty", "amount")
     out = conform(out, "invoice_detail_id bigint, product_id bigint, product_name string, "
