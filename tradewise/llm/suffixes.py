@@ -120,12 +120,13 @@ def longest_repeats(repeats: np.ndarray, n: int) -> np.ndarray:
             slots.append(around.pop()[0])
             lengths.append(around[-1][1] if around else 0)
 
-    for row in np.lexsort((repeats[:, 0], -repeats[:, 2], repeats[:, 1])):
-        length, low, high = repeats[row].tolist()
-        close(low)
-        around.append((high, length))
-        slots.append(low)
-        lengths.append(length)
+    order = np.lexsort((repeats[:, 0], -repeats[:, 2], repeats[:, 1]))
+    for part in range(0, len(order), 1 << 16):
+        for length, low, high in repeats[order[part:part + (1 << 16)]].tolist():
+            close(low)
+            around.append((high, length))
+            slots.append(low)
+            lengths.append(length)
     close(n)
     starts = np.array(slots)
     return np.repeat(np.array(lengths), np.diff(np.append(starts, n)))
