@@ -61,24 +61,26 @@ def strongest(odds: np.ndarray, bucket: np.ndarray) -> np.ndarray:
 
 
 def passages(before: list[float], after: list[float]) -> list[tuple[int, int, float]]:
-    """All maximal scoring passages (first item, last item, score).
+    """All maximal scoring passages (first item, last item, score), in linear time.
 
     Items are a text's words with positive log-odds; ``before`` and ``after``
-    are the running sums over all its words at either side of each item.
+    are the running sums over all its words at either side of each item. Each
+    passage found is linked to the last one before it that starts at a lower sum,
+    so no search looks at a passage twice.
     """
-    found: list[tuple[int, int, float, float]] = []
+    found: list[tuple[int, int, float, float, int]] = []
     for i, (low, high) in enumerate(zip(before, after)):
-        first = i
-        while True:
-            j = len(found) - 1
-            while j >= 0 and found[j][2] >= low:
-                j -= 1
-            if j < 0 or found[j][3] >= high:
-                found.append((first, i, low, high))
-                break
-            first, low = found[j][0], found[j][2]
-            del found[j:]
-    return [(first, last, high - low) for first, last, low, high in found]
+        first, j = i, len(found) - 1
+        while j >= 0:
+            start, _, lower, top, link = found[j]
+            if lower < low:
+                if top >= high:
+                    break
+                first, low = start, lower
+                del found[j:]
+            j = link
+        found.append((first, i, low, high, j))
+    return [(first, last, high - low) for first, last, low, high, _ in found]
 
 
 def evidence(column: pa.Array, odds: np.ndarray, rate: float) -> np.ndarray:
