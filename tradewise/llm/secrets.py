@@ -1,8 +1,9 @@
 """Secret scan: credentials by their pattern, random strings by their token efficiency.
 
 A byte-pair vocabulary spends few tokens on words and many on random characters.
-A long mixed string with few characters per token is therefore taken as random,
-unless it has the form of a digest or of a common identifier.
+A long string with few characters per token is therefore taken as random. Words,
+numbers, dates, digests and common identifiers inside it part it first, so that
+only the random stretch of a path or an address counts.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tradewise.llm.texts import pieces
 
 CHARS_PER_TOKEN = 2.0
+WORD_CHARS_PER_TOKEN = 2.5
+SHORTEST_RANDOM = 20
 MASK = "<secret>"
 VOCABULARY = "byte_bpe_50k.tiktoken"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -31,9 +34,14 @@ ASSIGN = re.compile(r"""(?i:(?:password|passwd|secret|token|api_?key))["']?\x20*
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 MIXED = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-# Hexadecimal digests (MD5, SHA-1, SHA-2), UUIDs, and plain numbers: random by design, but no secrets.
-KNOWN = re.compile(r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}"
-                   r"|[0-9a-fA-F]{128}|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9+/_=-]+)\Z")
+# UUIDs, hexadecimal digests (MD5, SHA-1, SHA-2), dates with or without a time, and plain numbers: no secrets.
+KNOWN = (r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
+         r"[0-9a-fA-F]{128}|[0-9a-fA-F]{96}|[0-9a-fA-F]{64}|[0-9a-fA-F]{56}|[0-9a-fA-F]{40}|[0-9a-fA-F]{32}",
+         r"[0-9]{4}([/-]?)[0-9]{2}\2[0-9]{2}(?:T[0-9]{2,6}Z?)?", r"[0-9]{4,}")
+# What may part a long string: a known form, or letters and digits that may be a word.
+PART = re.compile(rf"(?<![A-Za-z0-9])(?:({'|'.join(KNOWN)})|[A-Za-z0-9]{{4,}})(?![A-Za-z0-9])")
+# Short words and separators around a random stretch, read from outside inwards.
+EDGE = re.compile(r"(?:[a-z]{0,3}[/_-])*")
 
 
 @lru_cache(2)
@@ -53,6 +61,25 @@ def covered(at: int, to: int, spans: list[tuple[int, int, int]]) -> bool:
     return at >= to
 
 
+def random_stretches(text: str, tokens: tiktoken.Encoding, chars_per_token: float) -> Iterator[tuple[int, int]]:
+    """Start and end of each long stretch with few characters per token, without known forms and words at its sides."""
+    def size(part: str) -> int:
+        return len(tokens.encode_ordinary(part))
+
+    for m in MIXED.finditer(text):
+        if size(m[0]) * chars_per_token <= SHORTEST_RANDOM:
+            continue
+        at = m.start()
+        ordinary = [p.span() for p in PART.finditer(text, *m.span())
+                    if p[1] or len(p[0]) >= WORD_CHARS_PER_TOKEN * size(p[0])]
+        for start, end in [*ordinary, (m.end(), m.end())]:
+            if start - at >= SHORTEST_RANDOM:
+                low, high = EDGE.match(text, at, start).end(), start - EDGE.match(text[at:start][::-1]).end()
+                if high - low >= SHORTEST_RANDOM and high - low < chars_per_token * size(text[low:high]):
+                    yield low, high
+            at = end
+
+
 def find(text: str, tokens: tiktoken.Encoding, chars_per_token: float = CHARS_PER_TOKEN) -> list[tuple[int, int, int]]:
     """Spans (start, kind, end) in code points, in order.
 
@@ -62,13 +89,8 @@ def find(text: str, tokens: tiktoken.Encoding, chars_per_token: float = CHARS_PE
     spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     spans.sort()
-    fresh = []
-    for m in MIXED.finditer(text):
-        found = m[0]
-        if any(c.isdigit() for c in found) and not KNOWN.match(found) \
-                and len(found) < chars_per_token * len(tokens.encode_ordinary(found)) \
-                and not covered(m.start(), m.end(), spans):
-            fresh.append((m.start(), 3, m.end()))
+    fresh = [(start, 3, end) for start, end in random_stretches(text, tokens, chars_per_token)
+             if not covered(start, end, spans)]
     return sorted(spans + fresh)
 
 
