@@ -8,9 +8,9 @@
 4. A candidate counts if its longest common word subsequence with the passage is
    long enough, and most words of the answer occur.
 
-The benchmark is a stated query set. It is compared in blocks of BLOCK passages,
-so what a task holds does not depend on its size. A block's space has a direction
-for each of its passages, so none is lost.
+The benchmark is a stated query set. Passages with the same text count once. One
+scan of the texts compares up to BLOCK of them, so what a task holds does not
+depend on the benchmark's size.
 """
 
 from __future__ import annotations
@@ -29,12 +29,13 @@ from tradewise.llm.licenses import SEPARATORS
 from tradewise.llm.texts import BYTE_CODES, Rolling, Texts, mix, pieces
 
 BUCKETS = 1 << 17
-RANK = 256
+RANK = 128
 POWER_STEPS = 2
-BLOCK = 200
+BLOCK = 2000
 WORDS_IN_ROW = 6
 STEP = 32
 STEPS_AT_ONCE = 512
+WINDOWS_AT_ONCE = 4096
 LEAST_COSINE = 0.45
 LEAST_COMMON = 0.6
 LEAST_ANSWER = 0.5
@@ -42,9 +43,9 @@ ANSWER_SHARE = 0.2
 
 
 class Item(NamedTuple):
-    """A benchmark passage: id, the codes of its words in order, and those that make its answer."""
+    """A benchmark passage: its number, the codes of its words in order, and those that make its answer."""
 
-    item_id: object
+    passage: int
     words: tuple[int, ...]
     answer: frozenset[int]
 
@@ -128,7 +129,7 @@ def latent_space(passages: DataFrame, weights: np.ndarray) -> Space | None:
     active = np.unique(bucket_of(codes))
     if not len(active):
         return None
-    basis = latent_basis(passages, weights, active, min(max(RANK, len(rows)), len(active)))
+    basis = latent_basis(passages, weights, active, min(RANK, len(active)))
     items, vectors = [], []
     for i, row in enumerate(rows):
         own = codes[owner == i]
@@ -140,7 +141,7 @@ def latent_space(passages: DataFrame, weights: np.ndarray) -> Space | None:
                 rare = np.unique(own)
                 rare = rare[np.argsort(-weights[bucket_of(rare)], kind="stable")]
                 answer = rare[:math.ceil(ANSWER_SHARE * len(rare))]
-            items.append(Item(row.item_id, tuple(own.tolist()), frozenset(answer.tolist())))
+            items.append(Item(row.passage, tuple(own.tolist()), frozenset(answer.tolist())))
             vectors.append(vector / max(np.linalg.norm(vector), 1e-30))
     places = np.full(BUCKETS, -1, np.int32)
     places[active] = np.arange(len(active))
@@ -256,12 +257,13 @@ def search(space: Space):
                 inner[(begin + steps - 1)[steps > 0]] = False
                 inner = np.flatnonzero(inner)
                 windows[inner] += windows[inner + 1]
-                near = windows @ s.vectors.T
-                near /= np.maximum(np.linalg.norm(windows, axis=1), 1e-30)[:, None]
-                close = near >= LEAST_COSINE
-                for word, item in same_rows(codes, owner, rows):
-                    close[begin[owner[word]] + (word - first[owner[word]]) // STEP, item] = True
-                window, item = np.nonzero(close)
+                windows /= np.maximum(np.linalg.norm(windows, axis=1), 1e-30)[:, None]
+                word, item = map(np.concatenate, zip(*same_rows(codes, owner, rows)))
+                close = [(begin[owner[word]] + (word - first[owner[word]]) // STEP) * len(s.items) + item]
+                for low in range(0, len(windows), WINDOWS_AT_ONCE):
+                    near = windows[low:low + WINDOWS_AT_ONCE] @ s.vectors.T
+                    close.append(np.flatnonzero(near >= LEAST_COSINE) + low * len(s.items))
+                window, item = np.divmod(np.unique(np.concatenate(close)), len(s.items))
                 text = np.searchsorted(begin + steps, window, "right")
                 start = (window - begin[text]) * STEP
                 low = first[text] + np.maximum(start - sizes[item], 0)
@@ -271,14 +273,14 @@ def search(space: Space):
                     common = common_words(masks[i], int(sizes[i]), codes[low[case]:high[case]].tolist()) / int(sizes[i])
                     if common >= LEAST_COMMON:
                         found[key] = max(found.get(key, (0.0, 0.0, 0)),
-                                         (common, float(near[window[case], i]), -int(start[case])))
+                                         (common, float(windows[window[case]] @ s.vectors[i]), -int(start[case])))
             keys = list(found)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array([t for t, _ in keys], pa.int64())),
-                 pa.array([s.items[i].item_id for _, i in keys], pa.int64()),
+                 pa.array([s.items[i].passage for _, i in keys], pa.int64()),
                  pa.array([found[k][0] for k in keys], pa.float64()), pa.array([found[k][1] for k in keys], pa.float64()),
                  pa.array([-found[k][2] for k in keys], pa.int64())],
-                ["doc_id", "item_id", "common", "cosine", "near_word"])
+                ["doc_id", "passage", "common", "cosine", "near_word"])
 
     return scan
 
@@ -293,21 +295,27 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, item_id long, common double, cosine double, near_word long"
+    schema = f"doc_id {kind}, passage long, common double, cosine double, near_word long"
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None).cast("string")
-    passages = benchmark.where("trim(text) <> ''").select(F.col("item_id").cast("long"), "text", answer.alias("answer"))
+    items = benchmark.where("trim(text) <> ''").select(F.col("item_id").cast("long"), "text", answer.alias("answer"))
+    items = items.withColumn("passage", F.xxhash64("text", "answer"))
+    passages = items.dropDuplicates(["passage"]).drop("item_id")
     blocks = -(-passages.count() // BLOCK)
     weights = word_weights(docs) if blocks else None
     found = docs.sparkSession.createDataFrame([], schema)
     for block in range(blocks):
-        space = latent_space(passages.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block), weights)
+        space = latent_space(passages.where(F.pmod("passage", F.lit(blocks)) == block), weights)
         if space is not None and space.items:
             found = found.union(docs.mapInArrow(search(docs.sparkSession.sparkContext.broadcast(space)), schema))
-    return found
+    return found.join(items.select("passage", "item_id"), "passage").select(
+        "doc_id", "item_id", "common", "cosine", "near_word")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Only the rows whose text holds no benchmark passage, with all their columns."""
+    """Only the rows whose text holds no benchmark passage, with all their columns.
+
+    Rows are dropped by ``doc_id``; one without an id is always kept.
+    """
     return docs.join(leaked_passages(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(
         docs.columns)
 
