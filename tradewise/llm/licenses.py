@@ -61,7 +61,7 @@ def creative_commons_templates() -> Iterator[tuple[str, str]]:
                 yield label, f"creative commons attribution {name} {end}"
 
 
-# Public license notices: (label, template).
+# Public license notices and texts: (label, template). Holders' names are replaceable.
 TEMPLATES = (
     ("mit", "[[released]] under the [[terms of the]] mit license"),
     ("mit", """permission is hereby granted free of charge to any person obtaining a copy of this software and
@@ -70,17 +70,29 @@ TEMPLATES = (
         software and to permit persons to whom the software is furnished to do so subject to the following
         conditions the above copyright notice and this permission notice [[including the next paragraph]] shall be
         included in all copies or substantial portions of the software"""),
+    ("mit", """without warranty of any kind express or implied including but not limited to the warranties of
+        merchantability fitness for a particular purpose and noninfringement in no event shall {{15}} be liable for any
+        claim damages or other liability whether in an action of contract tort or otherwise arising from out of or in
+        connection with the software or the use or other dealings in the software"""),
     ("isc", """permission to use copy modify and [[or]] distribute this software for any purpose with or without fee
         is hereby granted provided that the above copyright notice and this permission notice appear in all
         copies"""),
     ("bsd", """redistribution and use in source and binary forms with or without modification are permitted provided
         that the following conditions are met [[1]] redistributions of source code must retain the above copyright
         notice this list of conditions and the following disclaimer"""),
+    ("bsd", """redistributions in binary form must reproduce the above copyright notice this list of conditions and the
+        following disclaimer in the documentation and or other materials provided with the distribution [[3]] [[4]]
+        neither the name of {{15}} nor the names of [[its]] [[their]] contributors may be used to endorse or promote
+        products derived from this software without specific prior written permission"""),
+    ("bsd", """all advertising materials mentioning features or use of this software must display the following
+        acknowledgement this product includes software developed by {{15}} neither the name of"""),
     ("bsd", "under [[a]] [[the]] bsd license"),
     ("bsd", "bsd 2 clause"),
     ("bsd", "bsd 3 clause"),
     ("apache-2", "apache license [[version]] 2 [[0]] [[the license]]"),
     ("apache-2", "apache 2 0 license"),
+    ("apache-2", """copyright {{15}} licensed under the apache license version 2 0 the license you may not use this file
+        except in compliance with the license"""),
     ("mpl-1.1", "mozilla public license [[version]] 1 1"),
     ("mpl-2", "mozilla public license [[version]] [[v]] 2 [[0]]"),
     ("mpl-2", "mozilla public license v2 [[0]]"),
@@ -88,6 +100,13 @@ TEMPLATES = (
     ("epl-2", "eclipse public license [[version]] [[v]] 2 [[0]]"),
     ("boost-1", "boost software license [[version]] 1 0"),
     ("unlicense", "this is free and unencumbered software released into the public domain"),
+    ("zlib", """this software is provided as is without any express or implied warranty in no event will {{15}} be held
+        liable for any damages arising from the use of this software"""),
+    ("hpnd", """permission notice appear in supporting documentation and that the name of {{15}} not be used in advertising
+        or publicity pertaining to distribution of the software without specific [[written]] prior [[written]]
+        permission"""),
+    ("postgresql", """and this paragraph and the following two paragraphs appear in all copies in no event shall {{15}} be
+        liable to any party for direct indirect special incidental or consequential damages"""),
     ("zlib", """permission is granted to anyone to use this software for any purpose including commercial applications
         and to alter it and redistribute it freely"""),
     ("cc0", "creative commons [[cc0]] [[1 0]] [[universal]] public domain dedication"),
