@@ -1,5 +1,6 @@
 """Jobs that write: curation, incremental merges, JSON export, snapshots, histories, streams."""
 
+import dataclasses
 import datetime as dt
 import json
 import os
@@ -134,12 +135,28 @@ def test_snapshot_reuses_fresh_rows_and_keys_on_every_parameter(spark, hand, scr
 
 
 def test_history_rerun_recomputes_only_the_range(spark, hand, scratch):
-    path = f"{scratch}/history"
-    dashboards.write_daily_kpi_history(hand, path)
-    full = sorted_rows(spark.read.parquet(path).drop("month"))
-    dashboards.write_daily_kpi_history(hand, path, "2024-01-10", "2024-01-10")
-    assert sorted_rows(spark.read.parquet(path).drop("month")) == full
-    assert sorted(os.listdir(path))[:1] == ["_SUCCESS"] or any(p.startswith("month=") for p in os.listdir(path))
+    read = lambda: sorted_rows(dashboards.stored_daily_kpi_history(spark, scratch).drop("month"))
+    assert dashboards.stored_daily_kpi_history(spark, scratch) is None
+    dashboards.write_daily_kpi_history(hand, scratch)
+    full = read()
+    dashboards.write_daily_kpi_history(hand, scratch, "2024-01-10", "2024-01-10")
+    assert read() == full
+    fewer = dataclasses.replace(hand, invoices=hand.invoices.where("invoice_id = 102"))
+    dashboards.write_daily_kpi_history(fewer, scratch, "2024-01-01", "2024-01-31")
+    assert read() == [day for day in full if day[0] > dt.date(2024, 1, 31)]
+
+
+def test_a_stopped_history_run_leaves_the_previous_one(spark, hand, scratch, monkeypatch):
+    dashboards.write_daily_kpi_history(hand, scratch)
+    full = sorted_rows(dashboards.stored_daily_kpi_history(spark, scratch))
+
+    def stop(*_):
+        raise RuntimeError("stopped before the new version is in force")
+
+    monkeypatch.setattr(dashboards, "publish", stop)
+    with pytest.raises(RuntimeError):
+        dashboards.write_daily_kpi_history(dataclasses.replace(hand, invoices=hand.invoices.limit(0)), scratch)
+    assert sorted_rows(dashboards.stored_daily_kpi_history(spark, scratch)) == full
 
 
 def _drop(spark, df, folder, name, part):

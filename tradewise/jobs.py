@@ -173,7 +173,7 @@ def daily_kpi_history(spark: SparkSession, path: str, start=None, end=None) -> D
     """Backfill the daily dashboard history (one partition per month) and return it."""
     out = new_output_dir(spark, "daily_kpi_history")
     dashboards.write_daily_kpi_history(TradeTables.load(spark, path), out, start, end)
-    return spark.read.parquet(out).drop("month")
+    return dashboards.stored_daily_kpi_history(spark, out).drop("month")
 
 
 def load_trade_tables(spark: SparkSession, path: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewise.functions.dates import date_lit, midnight_window, on_or_before, parse_day
@@ -10,9 +10,11 @@ from tradewise.operators import documents as docs
 from tradewise.operators.credits import first_pair_per_invoice, with_credits, zero_if_null
 from tradewise.operators.paging import conform
 from tradewise.schema import TradeTables
+from tradewise.sources.publish import latest, new_folder, publish
 
 DAILY_ROWS = ("sales_day date, total_invoices bigint, total_products bigint, "
               "total_net_amount decimal(29,2), total_receivables_amount decimal(30,2)")
+RECOMPUTED = "first_day string, last_day string"
 
 
 def daily_kpi_history(t: TradeTables, start=None, end=None) -> DataFrame:
@@ -54,35 +56,33 @@ def daily_kpi_history(t: TradeTables, start=None, end=None) -> DataFrame:
     return conform(out, DAILY_ROWS)
 
 
-def write_daily_kpi_history(t: TradeTables, path: str, start=None, end=None) -> None:
-    """Write the history table at ``path``, one partition per month.
+def write_daily_kpi_history(t: TradeTables, target: str, start=None, end=None) -> None:
+    """Store the history under ``target``, one partition per month, and put it in force.
 
     With ``start``/``end`` only those days are recomputed and the stored days
-    outside the range are kept. The table has one row per day, so it is written
-    anew as a whole: days and months that no longer have sales disappear. The
-    rows are checkpointed first, because they are read from the table about to
-    be overwritten.
+    outside the range are kept. The table has one row per day, so each run writes
+    a whole new version: days and months that no longer have sales disappear, and
+    a run that stops half-way leaves the previous version in force.
     """
-    spark = t.spark
     fresh = daily_kpi_history(t, start, end).withColumn("month", F.date_format("sales_day", "yyyy-MM"))
-    if (start is not None or end is not None) and _exists(spark, path):
-        lo, hi = parse_day(start), parse_day(end)
+    first, last = parse_day(start), parse_day(end)
+    before = stored_daily_kpi_history(t.spark, target)
+    if before is not None and (first or last):
         outside = F.lit(False)
-        if lo is not None:
-            outside = outside | (F.col("sales_day") < date_lit(lo))
-        if hi is not None:
-            outside = outside | (F.col("sales_day") > date_lit(hi))
-        stored = spark.read.parquet(path).filter(outside).select(*fresh.columns)
-        fresh = fresh.unionByName(stored).checkpoint(eager=True)
-    (fresh.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "static")
-          .partitionBy("month").parquet(path))
-
-
-def _exists(spark, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+        if first:
+            outside = outside | (F.col("sales_day") < date_lit(first))
+        if last:
+            outside = outside | (F.col("sales_day") > date_lit(last))
+        fresh = fresh.unionByName(before.filter(outside))
+    folder = new_folder()
+    fresh.repartition("month").write.partitionBy("month").parquet(f"{target}/{folder}")
+    publish(t.spark, target, folder, [(first and str(first), last and str(last))], RECOMPUTED)
+
+
+def stored_daily_kpi_history(spark: SparkSession, target: str) -> DataFrame | None:
+    """The history in force, with its ``month``; None before the first run."""
+    version = latest(spark, target, RECOMPUTED).first()
+    return version and spark.read.schema(f"{DAILY_ROWS}, month string").parquet(f"{target}/{version.folder}")
 
 
 def _sales_lines(t: TradeTables) -> DataFrame:
