@@ -2,11 +2,13 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 
-from tradewise import TradeTables
+from tradewise import TradeTables, schema
 from tradewise.plans.registry import REPORTS
+from tradewise.sources.files import stored_bytes
 
 
 def plan_text(df):
@@ -45,6 +47,16 @@ def test_fifo_windows_spread_a_product_over_days(tables):
     assert "REPARTITION_BY_COL" in text
 
 
+def test_large_line_tables_are_dealt_over_more_tasks(spark, tables, data_dir, monkeypatch):
+    monkeypatch.setattr(schema, "LINE_BYTES_PER_TASK", 1000)
+    large = TradeTables.load(spark, f"{data_dir}/sf0.001")
+    assert large.line_tasks == stored_bytes(spark, f"{data_dir}/sf0.001/invoice_lines.parquet") // 1000 > 16
+    report = REPORTS["stock_idle_by_warehouse"]
+    text = plan_text(report(large))
+    assert len(re.findall(rf"hashpartitioning\(invoice_id#\d+L, {large.line_tasks}\), REPARTITION_BY_NUM", text)) == 2
+    assert sorted(map(str, report(large).collect())) == sorted(map(str, report(tables).collect()))
+
+
 def test_first_pair_is_an_aggregate_not_a_sorted_window(tables):
     text = plan_text(REPORTS["receivables_total"](tables))
     assert "min_by" in text and "row_number" not in text
