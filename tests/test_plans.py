@@ -57,6 +57,11 @@ def test_large_line_tables_are_dealt_over_more_tasks(spark, tables, data_dir, mo
     assert sorted(map(str, report(large).collect())) == sorted(map(str, report(tables).collect()))
 
 
+def test_equal_stock_rows_merge_before_they_meet_product_names(tables):
+    keys = re.findall(r"Keys \[\d+\]: \[.*", plan_text(REPORTS["stock_idle_by_segment"](tables)))
+    assert any("bal_qty" in k for k in keys) and not any("product_name" in k for k in keys)
+
+
 def test_first_pair_is_an_aggregate_not_a_sorted_window(tables):
     text = plan_text(REPORTS["receivables_total"](tables))
     assert "min_by" in text and "row_number" not in text

@@ -169,30 +169,31 @@ def fifo_layers_all_products(t: TradeTables, as_of="2024-12-31") -> DataFrame:
                         "currency string, unit_cost double, days_since_last_transaction int")
 
 
-def _idle_lines(t: TradeTables, start, end) -> DataFrame:
+def _idle_lines(t: TradeTables, start, end, product_cols=("product_id", "product_name", "product_modified")) -> DataFrame:
     """Latest document date per active, working product and known segment in the window."""
     df = _window_lines(t, start, end, window=report_window, hdr_cols=("invoice_id", "invoice_date"),
                        line_cols=("invoice_detail_id", "product_id", "segment_id"))
-    prod = docs.products(t).filter(F.col("product_active") & F.col("is_working"))
+    prod = docs.products(t).filter(F.col("product_active") & F.col("is_working")).select(*product_cols)
     latest = df.groupBy("product_id", "segment_id").agg(F.max("invoice_date").alias("last_invoice_date"))
-    return (latest.join(prod.select("product_id", "product_name", "product_modified"), "product_id")
-                  .join(docs.segments(t), "segment_id"))
+    return latest.join(prod, "product_id").join(docs.segments(t), "segment_id")
 
 
 def stock_idle_by_segment(t: TradeTables, as_of="2024-12-31", start=None, end=None, product="",
                           warehouse="") -> DataFrame:
     """Days since the last document per active, working product and segment, beside its
-    positive stock figures; stock rows with equal figures merge."""
-    latest = _idle_lines(t, start, end).filter(contains("product_name", product)
-                                                & contains("segment", warehouse))
-    stock = t.stock.filter(F.col("bal_qty") > 0).select("product_id", "in_qty", "out_qty", "bal_qty")
+    positive stock figures; stock rows with equal figures merge.
+
+    They merge before the join: stock is far smaller than the products' segments with their names.
+    """
+    latest = _idle_lines(t, start, end, ("product_id", "product_name")).filter(
+        contains("product_name", product) & contains("segment", warehouse))
+    stock = t.stock.filter(F.col("bal_qty") > 0).select("product_id", "in_qty", "out_qty", "bal_qty").distinct()
     out = (latest.join(stock, "product_id")
                  .select("product_id", "product_name", "segment_id", F.col("segment").alias("description"),
                          "last_invoice_date",
                          days_until("last_invoice_date", as_of).alias("days_since_last_transaction"),
                          F.col("in_qty").alias("total_in_qty"), F.col("out_qty").alias("total_out_qty"),
-                         F.col("bal_qty").alias("total_bal_qty"))
-                 .distinct())
+                         F.col("bal_qty").alias("total_bal_qty")))
     return conform(out, "product_id bigint, product_name string, segment_id bigint, description string, "
                         "last_invoice_date timestamp_ntz, days_since_last_transaction int, "
                         "total_in_qty decimal(18,2), total_out_qty decimal(18,2), total_bal_qty decimal(18,2)")
