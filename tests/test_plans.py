@@ -7,6 +7,7 @@ import re
 import pytest
 
 from tradewise import TradeTables, schema
+from tradewise.plans import stock
 from tradewise.plans.registry import REPORTS
 from tradewise.sources.files import stored_bytes
 
@@ -62,6 +63,14 @@ def test_equal_stock_rows_merge_before_they_meet_product_names(tables):
     assert any("bal_qty" in k for k in keys) and not any("product_name" in k for k in keys)
 
 
+def test_a_partys_invoices_are_paired_in_shares(hand, monkeypatch):
+    whole = stock.stock_movements(hand, 10).collect()
+    monkeypatch.setattr(stock, "INVOICES_PER_SHARE", 1)
+    shares = stock.stock_movements(hand, 10)
+    assert whole and sorted(map(str, shares.collect())) == sorted(map(str, whole))
+    assert re.search(r"keys \[\d+\]: \[vendor_id#\d+L, share#\d+L\]", plan_text(shares))
+
+
 def test_first_pair_is_an_aggregate_not_a_sorted_window(tables):
     text = plan_text(REPORTS["receivables_total"](tables))
     assert "min_by" in text and "row_number" not in text

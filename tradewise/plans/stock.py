@@ -219,13 +219,18 @@ def stock_idle_by_warehouse(t: TradeTables, as_of="2024-12-31", start=None, end=
     return paginate(out, [("last_invoice_date", False)], page, page_size)
 
 
+# A party's invoices are paired with its ledger totals in shares of about this many.
+INVOICES_PER_SHARE = 10_000
+
+
 def stock_movements(t: TradeTables, product_id=7000000, customer="", warehouse="") -> DataFrame:
     """One product's ledger totals per party, warehouse and movement type, repeated on
     each of that party's document lines (of any product).
 
     The ledger is filtered to the product and summed first; only then is it
     paired with the party's lines, so the pairing multiplies summaries, not
-    ledger rows.
+    ledger rows. A party with many invoices is dealt over several tasks, each of
+    which pairs its share of the invoices with all of the party's totals.
     """
     pid = int(product_id)
     ledger = t.stock_ledger.filter(F.col("product_id") == F.lit(pid))
@@ -236,15 +241,19 @@ def stock_movements(t: TradeTables, product_id=7000000, customer="", warehouse="
                     .agg(F.sum("qty").alias("total_in_qty"), F.sum("amount").alias("total_amount"))
                     .join(prod, "product_id")
                     .join(party.select("vendor_id", "vendor_name", "vendor_type"), "vendor_id"))
+    shares = t.invoices.groupBy("vendor_id").agg(F.expr(f"count(*) DIV {INVOICES_PER_SHARE} + 1").alias("shares"))
+    totals = totals.join(shares, "vendor_id")
     hdr = docs.headers(t, None, cols=("invoice_id", "vendor_id", "invoice_date", "transaction_type_id"))
-    hdr = hdr.join(totals.select("vendor_id").distinct(), "vendor_id", "left_semi")
+    hdr = (hdr.join(totals.select("vendor_id", "shares").distinct(), "vendor_id")
+              .withColumn("share", F.pmod(F.xxhash64("invoice_id"), "shares")).drop("shares"))
+    totals = totals.withColumn("share", F.explode(F.expr("sequence(0L, shares - 1)")))
     lines = docs.header_lines(hdr, t, line_cols=("invoice_detail_id", "segment_id"))
     lines = (lines.join(docs.transaction_types(t), "transaction_type_id")
                   .join(docs.segments(t), "segment_id")
                   .filter(contains("segment", warehouse))
-                  .select("vendor_id", "invoice_detail_id", "invoice_date",
+                  .select("vendor_id", "share", "invoice_detail_id", "invoice_date",
                           F.col("type_description").alias("description")))
-    out = lines.join(totals, "vendor_id").select(
+    out = lines.join(totals, ["vendor_id", "share"]).select(
         "invoice_detail_id", "vendor_id", "vendor_name", "vendor_type", "product_id", "product_name",
         "warehouse_description", F.col("movement_type").alias("stockmovementtype"), "total_in_qty",
         "invoice_date", "description", "total_amount")
