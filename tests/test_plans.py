@@ -3,6 +3,7 @@
 import contextlib
 import io
 import re
+from dataclasses import replace
 
 import pytest
 
@@ -71,6 +72,11 @@ def test_a_partys_invoices_are_paired_in_shares(hand, monkeypatch):
     assert re.search(r"keys \[\d+\]: \[vendor_id#\d+L, share#\d+L\]", plan_text(shares))
 
 
+def test_orphan_audit_deals_large_line_tables_over_more_tasks(tables):
+    text = plan_text(REPORTS["orphan_key_audit"](replace(tables, line_tasks=40)))
+    assert re.search(r"hashpartitioning\(invoice_id#\d+L, 40\), REPARTITION_BY_NUM", text)
+
+
 def test_first_pair_is_an_aggregate_not_a_sorted_window(tables):
     text = plan_text(REPORTS["receivables_total"](tables))
     assert "min_by" in text and "row_number" not in text

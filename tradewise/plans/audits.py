@@ -98,7 +98,7 @@ def orphan_key_audit(t: TradeTables) -> DataFrame:
     many rows use a key and whether it exists, so nothing is joined and a key
     held by a large share of rows is combined before the shuffle.
     """
-    tables = t.as_dict() | {"invoice_lines": docs.dedupe_lines(t.invoice_lines)}
+    tables = t.as_dict() | {"invoice_lines": docs.dedupe_lines(docs.by_invoice(t.invoice_lines, t))}
     keys = reduce(DataFrame.unionByName, [_reference_keys(df, name) for name, df in tables.items()])
     per_key = keys.groupBy("reference", "key").agg(F.sum("rows").alias("rows"), F.max("known").alias("known"))
     no_key = F.col("key").isNull()
