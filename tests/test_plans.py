@@ -8,7 +8,7 @@ from dataclasses import replace
 import pytest
 
 from tradewise import TradeTables, schema
-from tradewise.plans import stock
+from tradewise.plans import curation, stock
 from tradewise.plans.registry import REPORTS
 from tradewise.sources.files import stored_bytes
 
@@ -77,6 +77,13 @@ def test_orphan_audit_deals_large_line_tables_over_more_tasks(tables):
     assert re.search(r"hashpartitioning\(invoice_id#\d+L, 40\), REPARTITION_BY_NUM", text)
 
 
+def test_curated_lines_are_made_once(hand):
+    curated = curation.curate(hand)
+    for name in ("invoice_lines", "quarantine_lines"):
+        text = plan_text(curated[name])
+        assert "Scan parquet" in text and "Join" not in text and "Exchange" not in text
+
+
 def test_first_pair_is_an_aggregate_not_a_sorted_window(tables):
     text = plan_text(REPORTS["receivables_total"](tables))
     assert "min_by" in text and "row_number" not in text

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewise.functions.text import doc_type
+from tradewise.operators.documents import by_invoice, dedupe_lines
 from tradewise.operators.paging import conform
 from tradewise.schema import TABLE_SCHEMAS, TradeTables
+from tradewise.session import stored
 from tradewise.sources.publish import latest, new_folder, publish
 
 LOAD_ROWS = ("table_name string, rows_read bigint, rows_repeated bigint, rows_quarantined bigint, "
@@ -22,13 +24,16 @@ def curate(t: TradeTables) -> dict[str, DataFrame]:
     * repeated invoice_lines rows (same ``invoice_detail_id``) are dropped;
     * lines whose invoice is missing go to ``quarantine_lines`` with a reason;
     * everything else is kept as it is, orphan keys included.
+
+    The distinct lines are stored once, marked by whether their invoice is known; both tables of lines read them.
     """
     out = t.as_dict()
     out["invoices"] = t.invoices.withColumn("doc_type", doc_type("invoice_code"))
-    distinct = t.invoice_lines.dropDuplicates(["invoice_id", "invoice_detail_id"])
-    known = t.invoices.select("invoice_id")
-    out["invoice_lines"] = distinct.join(known, "invoice_id", "left_semi").select(*t.invoice_lines.columns)
-    out["quarantine_lines"] = (distinct.join(known, "invoice_id", "left_anti")
+    known = t.invoices.select("invoice_id", F.lit(True).alias("_known"))
+    marked = by_invoice(t.invoice_lines, t).join(by_invoice(known, t), "invoice_id", "left")
+    distinct = stored(dedupe_lines(marked), "distinct-lines")
+    out["invoice_lines"] = distinct.where("_known").select(*t.invoice_lines.columns)
+    out["quarantine_lines"] = (distinct.where("_known IS NULL").drop("_known")
                                .withColumn("reason", F.lit("invoice_id not in invoices")))
     return out
 
@@ -76,14 +81,14 @@ def merge_changes(source: DataFrame, target: str, key: str, modified: str = "las
     version = latest(spark, target, WATERMARK).first()
     if version:
         since = F.col(modified) >= F.lit(version.watermark).cast(source.schema[modified].dataType)
-        stored = spark.read.parquet(f"{target}/{version.folder}").select(source.columns)
-        batch = source.where(since).exceptAll(stored.where(since))
+        merged = spark.read.parquet(f"{target}/{version.folder}").select(source.columns)
+        batch = source.where(since).exceptAll(merged.where(since))
     new = batch.count()
     if not new:
         return 0
     rows = batch.withColumn("_new", F.lit(True))
     if version:
-        rows = rows.unionByName(stored.withColumn("_new", F.lit(False)))
+        rows = rows.unionByName(merged.withColumn("_new", F.lit(False)))
     newest = F.max_by(F.struct(*source.columns), F.struct(modified, "_new")).alias("_row")
     folder = new_folder()
     rows.groupBy(key).agg(newest).select("_row.*").write.parquet(f"{target}/{folder}")
