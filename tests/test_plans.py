@@ -8,7 +8,7 @@ from dataclasses import replace
 import pytest
 
 from tradewise import TradeTables, schema
-from tradewise.plans import curation, stock
+from tradewise.plans import curation, planning, stock
 from tradewise.plans.registry import REPORTS
 from tradewise.sources.files import stored_bytes
 
@@ -84,6 +84,11 @@ def test_curated_lines_are_made_once(hand):
         assert "Scan parquet" in text and "Join" not in text and "Exchange" not in text
 
 
+def test_pairs_of_large_line_tables_are_counted_in_more_tasks(hand):
+    text = plan_text(planning.products_bought_together(replace(hand, line_tasks=40), 1))
+    assert re.search(r"hashpartitioning\(invoice_id#\d+L, task#\d+L, 40\), REPARTITION_BY_NUM", text)
+
+
 def test_first_pair_is_an_aggregate_not_a_sorted_window(tables):
     text = plan_text(REPORTS["receivables_total"](tables))
     assert "min_by" in text and "row_number" not in text

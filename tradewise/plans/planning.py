@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradewise.functions.dates import date_lit, parse_day, ts_lit
-from tradewise.operators.documents import header_lines, headers
+from tradewise.operators.documents import by_invoice, header_lines, headers
 from tradewise.operators.paging import conform
 from tradewise.schema import TradeTables
 from tradewise.session import stored
@@ -44,6 +44,7 @@ def products_bought_together(t: TradeTables, min_invoices: int = 2) -> DataFrame
                          F.pmod(F.xxhash64("product_id"), "tasks").alias("task"))
     second = items.select("invoice_id", F.col("product_id").alias("product_b"),
                           F.explode(F.expr("sequence(0L, tasks - 1)")).alias("task"))
+    first, second = (by_invoice(side, t, "task") for side in (first, second))
     pairs = (first.join(second, ["invoice_id", "task"]).where("product_a < product_b").groupBy("product_a", "product_b")
              .agg(F.count("*").alias("invoices_together")).where(F.col("invoices_together") >= min_invoices))
     for side in ("a", "b"):
