@@ -2,7 +2,8 @@
 
 A forward pass finds the best score from the start of a string to each position.
 These scores are an exact estimate of what is left for a backward A* search, so
-the search completes segmentations in order of their scores.
+the search completes segmentations in order of their scores. The new short parts of many texts
+take their forward pass together, as arrays.
 Some characters, the space above all, never follow another one inside a piece. The
 lattice of a text falls apart before them: its N best follow from those of its parts.
 
@@ -19,9 +20,10 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice, pairwise
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +37,7 @@ BYTE_SCORE = -15 * UNIT
 NEVER = -1 << 62
 CACHED_PARTS = 300_000
 CACHED_LENGTH = 40
+PASS_PARTS = 10_000
 
 ALTERNATIVES = "array<struct<score:double,changes:array<struct<at:int,removed:int,pieces:array<int>>>>>"
 
@@ -68,6 +71,7 @@ class Pieces:
         # No piece goes on with one of these digits after another character, so parts can start there.
         first = "".join(c for c in "0123456789" if c not in inside and f" {c}" not in self.scores)
         self.parts = re.compile(f" *[^ {first}]+| +" + (f"|[{first}][^ {first}]*" if first else ""))
+        self.tree = Tree(self.scores)
         self.known = Known(self)
         self.searched: dict[str, list[tuple[int, tuple[int, ...]]]] = {}
 
@@ -100,6 +104,55 @@ class Pieces:
             ids += hit[:0:-1]
         return tuple(reversed(ids)), top[n], top[n] - second[n]
 
+    def best_of_each(self, parts: list[str]) -> Iterator[tuple[tuple[int, ...], int, int]]:
+        """What ``best`` gives for each of many short strings, from one pass over all of them."""
+        sizes = np.fromiter(map(len, parts), np.int64, len(parts))
+        ends = np.cumsum(sizes + 1) - 1  # each string is followed by one place that no piece covers
+        begins = ends - sizes
+        codes = np.frombuffer("\0".join([*parts, ""]).encode("utf-32-le"), np.uint32)
+        start, end, gain, piece = self.tree.pieces(codes, ends)
+        offset = np.arange(len(codes)) - np.repeat(begins, sizes + 1)
+        order = np.argsort(offset[start].astype(np.uint16), kind="stable")
+        start, end, gain, piece = start[order], end[order], gain[order], piece[order]
+        top, second = np.full((2, len(codes)), NEVER)
+        last = np.zeros(len(codes), np.int64)
+        top[begins] = 0
+        # Pieces that start equally far into their strings all end at different places.
+        for low, high in pairwise(np.searchsorted(offset[start], np.arange(sizes.max() + 1)).tolist()):
+            here, there, more = start[low:high], end[low:high], gain[low:high]
+            to, was = top[here] + more, top[there]
+            better = to > was
+            second[there] = np.where(better, np.maximum(was, second[here] + more), np.maximum(second[there], to))
+            top[there] = np.maximum(was, to)
+            last[there[better]] = low + np.flatnonzero(better)
+        chosen, at = [], ends
+        while len(at):
+            chosen.append(last[at])
+            at = start[chosen[-1]]
+            at = at[offset[at] > 0]
+        used = np.concatenate(chosen)
+        used = used[np.argsort(start[used])]
+        ids, cuts = piece[used].tolist(), np.searchsorted(start[used], [*begins, len(codes)]).tolist()
+        for (low, high), score, loss in zip(pairwise(cuts), top[ends].tolist(), (top - second)[ends].tolist()):
+            found = ids[low:high]
+            if min(found) < 0:
+                found = chain.from_iterable((i,) if i >= 0 else self.bytewise(chr(~i))[1:] for i in found)
+            yield tuple(found), score, loss
+
+    def encode_all(self, texts: list[str]) -> Iterator[tuple[list[int], float, list[dict]]]:
+        """What ``encode`` gives for each text; the short parts that aren't known yet are segmented together."""
+        found = list(map(self.parts.findall, texts))
+        parts = set().union(*found)
+        new = parts.difference(self.known)
+        if len(self.known) + len(new) > CACHED_PARTS:
+            self.forget()
+            new = parts
+        waiting = list(islice((part for part in new if len(part) <= CACHED_LENGTH), CACHED_PARTS))
+        for at in range(0, len(waiting), PASS_PARTS):
+            some = waiting[at:at + PASS_PARTS]
+            self.known.update(zip(some, self.best_of_each(some)))
+        return map(self.join, found)
+
     def bytewise(self, letter: str) -> tuple:
         """Score and numbers of the byte pieces that spell a character."""
         code = letter.encode()
@@ -151,17 +204,20 @@ class Pieces:
 
     def encode(self, text: str) -> tuple[list[int], float, list[dict]]:
         """The best pieces, their score, and the next best segmentations as changes to the best."""
-        parts = self.parts.findall(text)
-        ways = [self.known[part] for part in parts]
-        ids = list(chain.from_iterable(map(itemgetter(0), ways)))
+        return self.join(self.parts.findall(text))
+
+    def join(self, parts: list[str]) -> tuple[list[int], float, list[dict]]:
+        """The segmentations of a text from those of its parts."""
+        ways = list(map(self.known.__getitem__, parts))
+        segments = list(map(itemgetter(0), ways))
+        ids = list(chain.from_iterable(segments))
         score = sum(map(itemgetter(1), ways))
         # A text's next best differ from the best where that costs least: search those parts alone.
         losses = list(map(itemgetter(2), ways))
         limit = max(heapq.nsmallest(self.n_best - 1, set(losses)), default=0)
         places: dict[str, list[int]] = {}
-        for i, loss in enumerate(losses):
-            if loss <= limit:
-                places.setdefault(parts[i], []).append(i)
+        for i in [i for i, loss in enumerate(losses) if loss <= limit]:
+            places.setdefault(parts[i], []).append(i)
         single = []
         for part in heapq.nsmallest(self.n_best - 1, places, key=lambda p: (self.known[p][2], places[p][0])):
             (most, kept), *others = self.search(part)
@@ -170,7 +226,7 @@ class Pieces:
         single.sort()
         before, at, done = {}, 0, 0
         for i in sorted({way[1] for way in single}):
-            at, done = at + sum(len(way[0]) for way in ways[done:i]), i
+            at, done = at + sum(map(len, segments[done:i])), i
             before[i] = at
         out, agenda = [], [(loss[0], (i,)) for i, loss in enumerate(single[:1])]
         while agenda and len(out) < self.n_best - 1:
@@ -190,6 +246,49 @@ class Pieces:
         return b"".join(map(self.spelled.__getitem__, ids)).decode(errors="replace")
 
 
+class Tree:
+    """The beginnings of all pieces as a tree in arrays, to look up many places of a text at once."""
+
+    def __init__(self, scores: dict[str, tuple[int, int] | None]):
+        number = {"": 0} | {beginning: i for i, beginning in enumerate(scores, 1)}
+        letters = sorted({beginning[-1] for beginning in scores})
+        self.width = len(letters) + 1
+        self.letters = np.zeros(0x110000, np.uint16)
+        self.letters[list(map(ord, letters))] = np.arange(1, self.width)
+        steps = np.array([number[b[:-1]] * self.width + int(self.letters[ord(b[-1])]) for b in scores], np.int64)
+        self.first = np.zeros(self.width, np.int64)
+        self.first[steps[steps < self.width]] = np.flatnonzero(steps < self.width) + 1
+        order = np.argsort(steps)
+        self.steps, self.leads_to = np.append(steps[order], -1), order + 1
+        self.gain, self.piece = np.array([(0, -1), *(hit or (0, -1) for hit in scores.values())], np.int64).T.copy()
+
+    def pieces(self, codes: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Start, end, score and number of each piece found in code points; none covers the places ``ends``.
+
+        A character that is no piece is spelled in bytes: its number is the complement of its code point.
+        """
+        letters = self.letters[codes].astype(np.int64)
+        letters[ends] = 0
+        free = np.ones(len(codes), bool)
+        free[ends] = False
+        state = self.first[letters]
+        start, length, found = np.flatnonzero(state), 1, []
+        state = state[start]
+        free[start[self.piece[state] >= 0]] = False
+        while len(start):
+            whole = self.piece[state] >= 0
+            found.append((start[whole], start[whole] + length, self.gain[state[whole]], self.piece[state[whole]]))
+            step = state * self.width + letters[start + length]
+            at = np.searchsorted(self.steps[:-1], step)
+            on = self.steps[at] == step
+            start, state, length = start[on], self.leads_to[at[on]], length + 1
+        spelled = np.flatnonzero(free)
+        code = codes[spelled].astype(np.int64)
+        size = 1 + (code > 0x7F) + (code > 0x7FF) + (code > 0xFFFF)
+        found.append((spelled, spelled + 1, BYTE_SCORE * size, ~code))
+        return tuple(map(np.concatenate, zip(*found)))
+
+
 class Known(dict):
     """Best segmentations by part; emptied when full, so its memory is bounded."""
 
@@ -233,7 +332,7 @@ def encode_texts(docs: DataFrame, model_path: str | None = None, n_best: int = N
         vocabulary = loaded(content.value, n_best)
         for batch in cut(batches, "text"):
             texts = [t or "" for t in batch.column("text").to_pylist()]
-            ids, scores, others = zip(*map(vocabulary.encode, texts))
+            ids, scores, others = zip(*vocabulary.encode_all(texts))
             change = pa.struct([("at", pa.int32()), ("removed", pa.int32()), ("pieces", pa.list_(pa.int32()))])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(map(len, ids), pa.int64()), pa.array(ids, pa.list_(pa.int32())),
